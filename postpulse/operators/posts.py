@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.records import decode_post, decode_utf8, decode_wire, single_json_value, JSON_OPTIONS
+from postpulse.functions.records import JSON_OPTIONS, decode_post, decode_utf8, decode_wire
 from postpulse.functions.timestamps import format_utc, parse_wire_time
 from postpulse.tables import id_number
 
@@ -37,10 +37,12 @@ _BLANK = r"^[ \t\r\n]*$"
 
 
 def _valid_json(value: Column) -> Column:
-    wrapped = F.from_json(
+    # Any single JSON value, not only objects; runs on rejected lines only.
+    in_object = F.from_json(
         F.concat(F.lit('{"v":'), value, F.lit("}")), "v variant, _corrupt_record string", JSON_OPTIONS
     )
-    return single_json_value(value) & wrapped["_corrupt_record"].isNull()
+    in_array = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<variant>", JSON_OPTIONS)
+    return (F.size(in_array) == 1) & in_object["_corrupt_record"].isNull()
 
 
 def reject_lines(lines: DataFrame) -> DataFrame:
