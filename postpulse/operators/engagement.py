@@ -84,16 +84,17 @@ def _best_row() -> Column:
     return F.struct(*[F.col(c) for c in BEST_COLUMNS[1:]])
 
 
-def best_per_text(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Per exact text, the most likes with author and reposts of the earliest row having them.
+def best_per_text(rows: DataFrame, order: Sequence[Column], group: Sequence[str] = ()) -> DataFrame:
+    """Per exact text (and ``group``), the most likes with author and reposts
+    of the earliest row having them.
 
     ``rows`` need ``text, favorite_count (not null), screen_name,
     retweet_count``; ``order`` is the arrival order (earlier wins ties).
     """
     return (
-        rows.groupBy("text")
+        rows.groupBy(*group, "text")
         .agg(F.min_by(_best_row(), _best_key(order)).alias("_b"))
-        .select("text", *[F.col(f"_b.{c}").alias(c) for c in BEST_COLUMNS[1:]])
+        .select(*group, "text", *[F.col(f"_b.{c}").alias(c) for c in BEST_COLUMNS[1:]])
     )
 
 
