@@ -3,7 +3,8 @@ WITH sp AS (
 WITH latest AS (
     SELECT * FROM tweets
     QUALIFY row_number() OVER (PARTITION BY id_str
-              ORDER BY fetched_at DESC, favorite_count DESC NULLS LAST, retweet_count DESC NULLS LAST, text) = 1),
+              ORDER BY fetched_at DESC, favorite_count DESC NULLS LAST, retweet_count DESC NULLS LAST, text,
+                   created_at NULLS LAST, lang NULLS LAST) = 1),
   cand AS (
     SELECT id_str,
            coalesce(try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y'),
