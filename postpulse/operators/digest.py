@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from postpulse.operators import keywords
 from postpulse.operators.ordering import top_k_per_group
@@ -127,7 +128,7 @@ def ask_model(prompts: DataFrame, model: Callable[[Sequence[str]], Sequence[str]
     ``model`` maps a list of prompts to a list of replies.  Task retries call
     it again, so callers that pay per call should persist the result.
     """
-    schema = prompts.schema.add("reply", "string")
+    schema = StructType([*prompts.schema.fields, StructField("reply", StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
