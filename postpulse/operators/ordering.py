@@ -113,7 +113,8 @@ def largest_running_values(
     largest keys, so at most ``k*k`` rows are expanded.  Ties are broken by
     key ascending.
     """
-    leaders = top_k(counts, k, [F.col(count_col).desc(), F.col(key).asc()], rank_col="_lead")
+    positive = counts.where(F.col(count_col) > 0)
+    leaders = top_k(positive, k, [F.col(count_col).desc(), F.col(key).asc()], rank_col="_lead")
     n = F.col(count_col).cast("long")
     lowest = F.greatest(F.lit(1).cast("long"), n - k + 1)
     expanded = leaders.select(
