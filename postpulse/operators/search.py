@@ -62,44 +62,64 @@ def search_terms(searches: DataFrame) -> DataFrame:
     ).select("search_id", F.explode("_w").alias("word"), F.size("_w").alias("n_words"))
 
 
+POST_COLUMNS = ("created_at", "text", "screen_name", "location", "favorite_count", "retweet_count", "id_num")
+
+
 def matches(searches: DataFrame, posts: DataFrame) -> DataFrame:
-    """``search_id, id_str`` pairs where the post holds every word of the query."""
+    """``search_id, id_str`` and the post's columns, for posts holding every query word.
+
+    The post's columns ride along the word rows; all rows of one
+    (search, post) pair come from one input row, so the partial aggregate
+    collapses them before the shuffle.
+    """
     terms = search_terms(searches)
-    post_words = posts.select("id_str", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    post_words = posts.select(
+        "id_str", *POST_COLUMNS, F.explode(F.array_distinct(words(F.col("text")))).alias("word")
+    )
     hits = post_words.join(terms, "word")
     return (
         hits.groupBy("search_id", "id_str")
-        .agg(F.count(F.lit(1)).alias("_found"), F.first("n_words").alias("_need"))
+        .agg(F.count(F.lit(1)).alias("_found"), F.first("n_words").alias("_need"),
+             *[F.first(c).alias(c) for c in POST_COLUMNS])
         .where(F.col("_found") == F.col("_need"))
-        .select("search_id", "id_str")
+        .drop("_found", "_need")
     )
 
 
+def _ranked(searches: DataFrame, posts: DataFrame, bounded: bool) -> DataFrame:
+    req = searches.select("search_id", "query", clamp_results(F.col("max_results")).alias("_n"), "since")
+    found = matches(searches, posts).join(req, "search_id").where(
+        F.col("since").isNull() | (F.col("created_at") >= F.col("since")))
+    order = [F.col("created_at").desc(), F.col("id_num").desc()]
+    if bounded:
+        w = Window.partitionBy("search_id").orderBy(*order)
+        return (
+            found.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= MAX_RESULTS)
+            .where(F.col("rank") <= F.col("_n"))
+        )
+    return row_number_in_groups(found, ["search_id"], order)
+
+
 def search_posts(searches: DataFrame, tweets: DataFrame) -> DataFrame:
     """Per search, its newest matching posts, at most the clamped maximum.
 
-    Ranked by creation time, newest first, ties by larger id.  A search with
-    a bounded maximum keeps at most 100 rows per task before its rows meet
-    (a per-partition group limit); an unbounded one is ranked over range
-    partitions, so a search matching most of the archive is never one task.
+    Ranked by creation time, newest first, ties by larger id.  Searches with
+    a bounded maximum keep at most 100 rows per task before their rows meet
+    (a per-partition group limit); searches asking for every match are
+    ranked over range partitions, so one matching most of the archive is
+    never a single task.  The (small) search table decides which of the two
+    plans run, so the archive is scanned once in the common case.
     """
     posts = candidates(tweets)
-    req = searches.select("search_id", "query", clamp_results(F.col("max_results")).alias("_n"), "since")
-    found = (
-        matches(searches, posts)
-        .join(posts, "id_str")
-        .join(req, "search_id")
-        .where(F.col("since").isNull() | (F.col("created_at") >= F.col("since")))
-    )
-    order = [F.col("created_at").desc(), F.col("id_num").desc()]
-    bounded = found.where(F.col("_n").isNotNull())
-    w = Window.partitionBy("search_id").orderBy(*order)
-    bounded = (
-        bounded.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= MAX_RESULTS)
-        .where(F.col("rank") <= F.col("_n"))
-    )
-    unbounded = row_number_in_groups(found.where(F.col("_n").isNull()), ["search_id"], order)
-    out = bounded.unionByName(unbounded)
+    has_limit = searches.where(F.col("max_results").isNotNull())
+    no_limit = searches.where(F.col("max_results").isNull())
+    parts = []
+    if has_limit.limit(1).count():
+        parts.append(_ranked(has_limit, posts, bounded=True))
+    if no_limit.limit(1).count():
+        parts.append(_ranked(no_limit, posts, bounded=False))
+    if not parts:
+        parts.append(_ranked(searches, posts, bounded=True))
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return out.select(*[F.col(c).cast("int") if c == "rank" else F.col(c) for c in SEARCH_COLUMNS])
-
