@@ -34,12 +34,22 @@ def clamp_results(max_results) -> "F.Column":
     return F.when(max_results.isNotNull(), clamped)
 
 
-def candidates(tweets: DataFrame) -> DataFrame:
+def candidates(tweets: DataFrame, searches: DataFrame | None = None) -> DataFrame:
     """One searchable row per post: its latest fetch, if its creation time is readable.
 
     Only the columns a search returns are carried through the shuffle that
-    picks the latest fetch.
+    picks the latest fetch.  Given ``searches``, only posts with some fetch
+    holding some query word enter that shuffle: a post whose latest fetch
+    matches has such a fetch, so nothing that can match is lost.
     """
+    if searches is not None:
+        query_words = search_terms(searches).select("word").distinct()
+        hit_ids = (
+            tweets.select("id_str", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+            .join(query_words, "word", "left_semi")
+            .select("id_str").distinct()
+        )
+        tweets = tweets.join(hit_ids, "id_str", "left_semi")
     flat = tweets.select(
         "id_str", "created_at", "text",
         F.col("user.screen_name").alias("screen_name"), F.col("user.location").alias("location"),
@@ -111,7 +121,7 @@ def search_posts(searches: DataFrame, tweets: DataFrame) -> DataFrame:
     never a single task.  The (small) search table decides which of the two
     plans run, so the archive is scanned once in the common case.
     """
-    posts = candidates(tweets)
+    posts = candidates(tweets, searches)
     has_limit = searches.where(F.col("max_results").isNotNull())
     no_limit = searches.where(F.col("max_results").isNull())
     parts = []

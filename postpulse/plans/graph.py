@@ -10,9 +10,9 @@ the square of the input:
   seen in fewer rows are dropped before pairs are formed.
 
 Centrality is weighted PageRank over that graph, iterated as DataFrame
-joins until the largest change is below the tolerance.  Each iteration's
-ranks are checkpointed to the shared checkpoint folder, which cuts the
-lineage.
+joins until the largest change is below the tolerance.  Iterations run
+in rounds whose ranks are checkpointed to the shared checkpoint folder,
+which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import is_stop_word, tokens
+from postpulse.sources.storage import ensure_checkpoint_dir
 from postpulse.tables import read_table
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
+# Power-iteration steps per checkpointed round.
+STEPS_PER_ROUND = 8
 
 
 def text_keyword_sets(tweets: DataFrame) -> DataFrame:
@@ -64,30 +67,43 @@ def keyword_cooccurrence(spark: SparkSession, folder: str, min_posts: int = 5) -
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE,
-             max_iterations: int = 1000) -> DataFrame:
-    """Weighted PageRank of an undirected graph given as ``a, b, weight`` rows: ``node, score``."""
+             max_iterations: int = 1000, steps_per_round: int = STEPS_PER_ROUND) -> DataFrame:
+    """Weighted PageRank of an undirected graph given as ``a, b, weight`` rows: ``node, score``.
+
+    Power iteration in rounds of ``steps_per_round`` steps; each round is
+    one job whose result is checkpointed, and the round's last step gives
+    the largest change that decides convergence.
+    """
     spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("weight").cast("double")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), F.col("weight").cast("double")))
     out_weight = both.groupBy("src").agg(F.sum("weight").alias("_w"))
     links = both.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("share"))
     links = links.checkpoint()
-    nodes = links.select(F.col("src").alias("node")).distinct()
+    nodes = links.select(F.col("src").alias("node")).distinct().checkpoint()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
-    for i in range(max_iterations):
+
+    def step(ranks: DataFrame) -> DataFrame:
         contrib = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("share") * F.col("score")).alias("_in"))
-        new = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+        return nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
             "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
-        # Materialized to the shared checkpoint folder: cuts the lineage of
-        # the iteration and survives the loss of an executor.
-        new = new.checkpoint()
-        change = new.join(ranks.withColumnRenamed("score", "_old"), "node").agg(
-            F.max(F.abs(F.col("score") - F.col("_old")))).first()[0]
-        ranks = new
+
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
+    done = 0
+    while done < max_iterations:
+        prev = ranks
+        for _ in range(steps_per_round - 1):
+            prev = step(prev)
+        last = step(prev)
+        # Checkpointed rounds cut the lineage and survive executor loss.
+        both_steps = last.join(prev.withColumnRenamed("score", "_prev"), "node").checkpoint()
+        done += steps_per_round
+        change = both_steps.agg(F.max(F.abs(F.col("score") - F.col("_prev")))).first()[0]
+        ranks = both_steps.select("node", "score")
         if change is not None and change < tolerance:
             break
     return ranks

@@ -12,22 +12,22 @@ import os
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import STOP_WORDS, WORD_PATTERN
+from postpulse.operators import sentiment
 from postpulse.operators.posts import latest_fetches
 from postpulse.sources.storage import fresh_dir
 from postpulse.tables import read_table
 
 LABEL_NAMES = ("Positive", "Neutral", "Negative")
 FOLDS = 5
-# Largest word vocabulary the classifier keeps (model metadata).
-VOCAB_SIZE = 1 << 18
 # L2 regularization of the logistic regression.
-REG_PARAM = 0.03
+REG_PARAM = 0.01
 
 
 def _latest_texts(tweets: DataFrame) -> DataFrame:
@@ -46,11 +46,25 @@ def training_labels(post_labels: DataFrame) -> DataFrame:
     return single.where(F.col("_winners") == 1).select("id_str", F.initcap("s").alias("label"))
 
 
+FEATURES = ("positive_weight", "negative_weight")
+
+
+def text_features(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the summed positive and negative lexicon weights of each text's words.
+
+    Both come from the text alone (the lexicon maps words to weights); a
+    few dense features generalize from a small labelled set far better
+    than a sparse word vector does.
+    """
+    pos = sentiment.score_posts(texts, lexicon.where(F.col("weight") > 0)).withColumnRenamed("score", FEATURES[0])
+    both = sentiment.score_posts(pos.drop("sentiment"), lexicon.where(F.col("weight") < 0))
+    return both.withColumnRenamed("score", FEATURES[1]).drop("sentiment")
+
+
 def _pipeline() -> Pipeline:
-    """Words of the lower-cased text as binary features, then multinomial logistic regression."""
+    """Lexicon weight features, then multinomial logistic regression."""
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="_words", pattern=WORD_PATTERN, gaps=False, toLowercase=True),
-        CountVectorizer(inputCol="_words", outputCol="features", minDF=2, binary=True, vocabSize=VOCAB_SIZE),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         StringIndexer(inputCol="label", outputCol="_y", stringOrderType="alphabetAsc"),
         LogisticRegression(featuresCol="features", labelCol="_y", family="multinomial",
                            regParam=REG_PARAM, maxIter=100, tol=1e-6),
@@ -76,7 +90,7 @@ def _metrics(pred: DataFrame) -> dict:
 
 
 def _with_prediction(model: PipelineModel, df: DataFrame) -> DataFrame:
-    labels = model.stages[-2].labels
+    labels = model.stages[1].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return to_name.transform(model.transform(df))
 
@@ -101,7 +115,7 @@ def train_sentiment_classifier(spark: SparkSession, folder: str, model_dir: str
     fitted pipeline is saved under ``model_dir`` with ``metrics.json``
     holding the cross-validated accuracy and macro F1.
     """
-    texts = _latest_texts(read_table(spark, folder, "tweets"))
+    texts = text_features(_latest_texts(read_table(spark, folder, "tweets")), read_table(spark, folder, "lexicon"))
     labels = training_labels(read_table(spark, folder, "post_labels"))
     labelled = texts.join(labels, "id_str")
     metrics = cross_validate(labelled)

@@ -18,7 +18,7 @@ from postpulse.operators.ordering import top_k_per_group
 from postpulse.operators.posts import wire_value
 from postpulse.plans.archive import SUMMARY_COLUMNS
 from postpulse.sources import topic as topic_io
-from postpulse.sources.storage import fresh_dir
+from postpulse.sources.storage import fresh_dir, materialize
 from postpulse.tables import read_table
 
 
@@ -84,8 +84,11 @@ def location_counts_by_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_rankings(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
-    """Keyword, location and most-liked-text rankings computed per search."""
-    matched = search_posts(spark, folder)
+    """Keyword, location and most-liked-text rankings computed per search.
+
+    The matched posts are materialized once and feed all three sections.
+    """
+    matched = materialize(search_posts(spark, folder))
     null_str, null_long = F.lit(None).cast("string"), F.lit(None).cast("long")
     kw_counts = keywords.keyword_counts(keywords.keywords_of(matched, keep=("search_id",)), group=("search_id",))
     kw = top_k_per_group(kw_counts, k, ["search_id"], [F.col("mentions").desc(), F.col("keyword").asc()]).select(
@@ -161,14 +164,29 @@ def publish_search_results(spark: SparkSession, folder: str, topic: str = "posts
 
 def topic_digest(spark: SparkSession, folder: str, topic: str = "posts.wire", *,
                  servers: str | None = None, record_folder: str | None = None) -> DataFrame:
-    """Per search: publish its matches, then report count, corpus length, summary and sentiment."""
-    publish_search_results(spark, folder, topic, servers=servers, record_folder=record_folder)
-    matched = search_posts(spark, folder)
+    """Per search: publish its matches, then report count, corpus length, summary and sentiment.
+
+    The matched posts are materialized once; publishing, the statistics,
+    the summary and the sentiment all read that copy.
+    """
+    searches = _searches(spark, folder)
+    matched = materialize(search.search_posts(searches, read_table(spark, folder, "tweets")))
+    target = record_folder if (record_folder or servers) else fresh_dir(spark, "topic")
+    topic_io.write_records(search_messages(matched), topic, servers=servers, folder=None if servers else target)
+    stats = digest.collection_stats(matched)
     summary = digest.extractive_summary(matched)
-    overall = overall_sentiment(spark, folder)
+    labelled = sentiment.score_posts(matched, read_table(spark, folder, "lexicon"))
+    counts = sentiment.label_counts(labelled, group=("search_id",))
     return (
-        _stats(spark, folder).join(summary, "search_id", "left").join(overall, "search_id", "left")
-        .select("search_id", "query", "post_count", "corpus_length", "summary", "sentiment")
+        searches.join(stats, "search_id", "left").join(summary, "search_id", "left")
+        .join(counts, "search_id", "left")
+        .select(
+            "search_id", "query",
+            F.coalesce("post_count", F.lit(0)).cast("long").alias("post_count"),
+            F.coalesce("corpus_length", F.lit(0)).cast("long").alias("corpus_length"),
+            "summary",
+            sentiment.balance(F.coalesce("positive", F.lit(0)), F.coalesce("negative", F.lit(0))).alias("sentiment"),
+        )
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,6 +29,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point Spark's reliable checkpoints at the session's shared checkpoint folder."""
+    root = checkpoint_root(spark)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where several jobs (or several branches of one plan) consume the
+    same intermediate result: it is computed once, survives the loss of
+    an executor, and its lineage is cut.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, kind: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "postpulse", kind, uuid.uuid4().hex)

@@ -115,11 +115,13 @@ def test_cooccurrence_and_centrality(spark):
 
 
 def test_classifier_quality_and_output(spark, scratch):
-    folder = _folder("sf0.1")
-    texts = learn._latest_texts(read_table(spark, folder, "tweets"))
-    labels = learn.training_labels(read_table(spark, folder, "post_labels"))
-    m = learn.cross_validate(texts.join(labels, "id_str"))
-    assert m["macro_f1"] >= 0.60 and m["accuracy"] >= m["majority_accuracy"] + 0.15
+    for name in ("sf0.01", "sf0.1"):
+        folder = _folder(name)
+        texts = learn.text_features(learn._latest_texts(read_table(spark, folder, "tweets")),
+                                    read_table(spark, folder, "lexicon"))
+        labels = learn.training_labels(read_table(spark, folder, "post_labels"))
+        m = learn.cross_validate(texts.join(labels, "id_str"))
+        assert m["macro_f1"] >= 0.60 and m["accuracy"] >= m["majority_accuracy"] + 0.15
     out = learn.train_sentiment_classifier(spark, _folder(), model_dir=os.path.join(scratch, "model"))
     rows = out.collect()
     assert len(rows) == read_table(spark, _folder(), "tweets").select("id_str").distinct().count()
