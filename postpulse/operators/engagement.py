@@ -105,37 +105,40 @@ def top_posts(best: DataFrame, k: int = 6) -> DataFrame:
     )
 
 
-def running_best_per_text(rows: DataFrame, order: Sequence[Column], bucket: Column) -> DataFrame:
+def running_best_per_text(rows: DataFrame, order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
     """The best row so far of its text, emitted for every input row.
 
-    ``bucket`` must be non-decreasing along ``order`` (a time slice or a
-    file, for example).  Each (text, bucket) slice is replayed in its own
-    window partition; the best row of all earlier slices of the same text
-    is carried in, so one hot text is spread over many tasks.
+    Rows are range-partitioned on (text, arrival order): Spark samples the
+    keys for the boundaries, so a text holding a large share of all rows
+    spans several partitions.  Each (text, partition) run is replayed with
+    a running window, and the best row of the text's earlier partitions is
+    carried in from a small per-run aggregate.
     """
+    n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Rows tied in arrival order are replayed in the tie-break order of
     # _best_key, so the emitted rows never depend on partitioning.
     replay_order = [*order, F.bitwise_not(F.col("retweet_count")), F.col("screen_name")]
     keyed = rows.select(
-        "text", bucket.alias("_bucket"), *[o.alias(f"_o{i}") for i, o in enumerate(replay_order)],
+        "text", *[o.alias(f"_o{i}") for i, o in enumerate(replay_order)],
         F.struct(_best_key(order).alias("k"), _best_row().alias("r")).alias("_kr"),
     )
     order_cols = [F.col(f"_o{i}") for i in range(len(replay_order))]
+    ranged = keyed.repartitionByRange(n, F.col("text"), *order_cols).withColumn("_run", F.spark_partition_id())
     local_w = (
-        Window.partitionBy("text", "_bucket").orderBy(*order_cols)
+        Window.partitionBy("text", "_run").orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = keyed.withColumn("_local", F.min("_kr").over(local_w))
-    slices = keyed.groupBy("text", "_bucket").agg(F.min("_kr").alias("_slice"))
-    earlier = Window.partitionBy("text").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = slices.select("text", "_bucket", F.min("_slice").over(earlier).alias("_carry"))
+    local = ranged.withColumn("_local", F.min("_kr").over(local_w))
+    runs = ranged.groupBy("text", "_run").agg(F.min("_kr").alias("_best"))
+    earlier = Window.partitionBy("text").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    carry = runs.select("text", "_run", F.min("_best").over(earlier).alias("_carry"))
     best = F.least(F.col("_local"), F.col("_carry"))
-    return local.join(carry, ["text", "_bucket"], "left").select(
+    return local.join(carry, ["text", "_run"], "left").select(
         "text", *[best["r"][c].alias(c) for c in BEST_COLUMNS[1:]]
     )
 
 
-def top_post_updates(rows: DataFrame, order: Sequence[Column], bucket: Column, k: int = 6) -> DataFrame:
+def top_post_updates(rows: DataFrame, order: Sequence[Column], k: int = 6) -> DataFrame:
     """The ``k`` largest rows of the running best-text changelog.
 
     Every text emits its final best on its last row, so the ``k`` largest
@@ -145,7 +148,7 @@ def top_post_updates(rows: DataFrame, order: Sequence[Column], bucket: Column, k
     """
     leaders = top_posts(best_per_text(rows, order), k).select("text")
     replay = rows.join(F.broadcast(leaders), "text", "left_semi")
-    emitted = running_best_per_text(replay, order, bucket)
+    emitted = running_best_per_text(replay, order)
     return top_k(emitted, k, [F.col("favorite_count").desc(), F.col("text").asc()]).select(
         "rank", *BEST_COLUMNS
     )

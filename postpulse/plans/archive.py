@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import engagement, keywords
 from postpulse.operators.posts import arrival_order
-from postpulse.tables import archive_posts, read_table
-
-# Width of the arrival slices in which running best texts are replayed.
-REPLAY_SLICE_SECONDS = 3600
+from postpulse.tables import read_table
 
 
 def _tweets(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,10 +40,6 @@ def _order() -> list[Column]:
     return arrival_order(F.col("fetched_at"), F.col("id_str"))
 
 
-def _slice() -> Column:
-    return F.floor(F.unix_micros("fetched_at") / (REPLAY_SLICE_SECONDS * 1_000_000))
-
-
 def location_rows(tweets: DataFrame) -> DataFrame:
     return tweets.select(F.col("user.location").alias("location"))
 
@@ -129,12 +122,12 @@ def top_posts(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
 
 def running_best_per_text(spark: SparkSession, folder: str) -> DataFrame:
     """The best-text changelog: one best-so-far row per input row."""
-    return engagement.running_best_per_text(engagement_rows(_tweets(spark, folder)), _order(), _slice())
+    return engagement.running_best_per_text(engagement_rows(_tweets(spark, folder)), _order())
 
 
 def top_post_updates(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """The ``k`` largest rows of the best-text changelog."""
-    return engagement.top_post_updates(engagement_rows(_tweets(spark, folder)), _order(), _slice(), k)
+    return engagement.top_post_updates(engagement_rows(_tweets(spark, folder)), _order(), k)
 
 
 # ----------------------------------------------------------------- summary

@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.operators import engagement, keywords, posts
 from postpulse.plans.archive import summary_sections
@@ -96,12 +95,11 @@ def rank_events_changelog(spark: SparkSession, input_dir: str, k: int = 6) -> Da
     """The file rankings as a record-at-a-time job reports them.
 
     Each section holds the ``k`` largest running values of its changelog,
-    so keys and whole rows may repeat.  Lines are replayed in file order;
-    a file is the replay slice of the best-text changelog.
+    so keys and whole rows may repeat.  Lines are replayed in file order.
     """
     _, kw_counts, loc_counts, engaged = _file_sections(spark, input_dir)
     return summary_sections(
         keywords.top_keyword_updates(kw_counts, k),
         engagement.top_location_updates(loc_counts, k),
-        engagement.top_post_updates(engaged, line_io.line_order(), F.col("path"), k),
+        engagement.top_post_updates(engaged, line_io.line_order(), k),
     )
