@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.sources.storage import materialize
+
 RANK = "rank"
 
 
@@ -57,7 +59,10 @@ def row_number_in_groups(
     """
     n = num_partitions or _shuffle_partitions(df)
     group_cols = [F.col(g) for g in group]
-    ranged = (
+    # Both consumers below must see the same partitioning and row ids, so
+    # the ranged rows are computed once (range bounds come from a sample,
+    # which can differ between two evaluations of a shuffled input).
+    ranged = materialize(
         df.repartitionByRange(n, *group_cols, *order)
         .sortWithinPartitions(*group_cols, *order)
         .withColumn("_pid", F.spark_partition_id())

@@ -45,18 +45,19 @@ def score_posts(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") ->
         weights = F.transform(words(F.col(text_col)), lambda w: F.coalesce(F.try_element_at(lookup, w), F.lit(0).cast("long")))
         score = F.coalesce(F.aggregate(weights, F.lit(0).cast("long"), lambda acc, x: acc + x), F.lit(0).cast("long"))
         return posts.withColumn("score", score).withColumn("sentiment", label(F.col("score")))
-    keyed = posts.withColumn("_row", F.monotonically_increasing_id())
-    hits = (
-        keyed.select("_row", F.explode(words(F.col(text_col))).alias("word"))
-        .join(lexicon.select("word", F.col("weight").cast("long").alias("weight")), "word")
-        .groupBy("_row").agg(F.sum("weight").alias("_score"))
+    # One pass: every post carries its columns through the word join, and
+    # the per-post sum regroups them; a row id keeps repeated rows apart.
+    cols = posts.columns
+    exploded = posts.withColumn("_row", F.monotonically_increasing_id()).select(
+        "_row", F.struct(*cols).alias("_post"), F.explode_outer(words(F.col(text_col))).alias("word"),
     )
-    return (
-        keyed.join(hits, "_row", "left")
-        .withColumn("score", F.coalesce("_score", F.lit(0).cast("long")))
-        .withColumn("sentiment", label(F.col("score")))
-        .drop("_row", "_score")
+    weights = lexicon.select("word", F.col("weight").cast("long").alias("weight"))
+    scored = (
+        exploded.join(weights, "word", "left")
+        .groupBy("_row")
+        .agg(F.first("_post").alias("_post"), F.coalesce(F.sum("weight"), F.lit(0).cast("long")).alias("score"))
     )
+    return scored.select("_post.*", "score").withColumn("sentiment", label(F.col("score")))
 
 
 def label_counts(labelled: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,15 +39,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    if spark.conf.get("spark.checkpoint.dir", None):
+        return True
+    return bool(spark.sparkContext._jsc.sc().getCheckpointDir().isDefined())
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Compute ``df`` once and let every later consumer read that copy.
 
-    Used where several jobs (or several branches of one plan) consume the
-    same intermediate result: it is computed once, survives the loss of
-    an executor, and its lineage is cut.
+    Used where several jobs, or several branches of one plan, consume the
+    same intermediate result.  With a shared checkpoint folder the copy is
+    written there: it survives the loss of an executor and cuts the
+    lineage.  A session without one gets a persisted copy instead.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
+        ensure_checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fresh_dir(spark: SparkSession, kind: str) -> str:
