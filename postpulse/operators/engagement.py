@@ -112,7 +112,9 @@ def running_best_per_text(rows: DataFrame, order: Sequence[Column], num_partitio
     keys for the boundaries, so a text holding a large share of all rows
     spans several partitions.  Each (text, partition) run is replayed with
     a running window, and the best row of the text's earlier partitions is
-    carried in from a small per-run aggregate.
+    carried in from a small per-run aggregate.  Both read the same range
+    partitioning: its boundaries are sampled from ``rows`` in scan order,
+    which is fixed for a table or file scan.
     """
     n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Rows tied in arrival order are replayed in the tie-break order of

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.text import STOP_WORDS, WORD_PATTERN
 from postpulse.operators import sentiment
 from postpulse.operators.posts import latest_fetches
-from postpulse.sources.storage import fresh_dir
+from postpulse.sources.storage import ensure_checkpoint_dir, fresh_dir
 from postpulse.tables import read_table
 
 LABEL_NAMES = ("Positive", "Neutral", "Negative")
@@ -184,6 +184,7 @@ def connected_labels(members: DataFrame, max_rounds: int = MAX_PROPAGATION_ROUND
     a band holding many texts costs linear work.  Rounds stop when no label
     changes; each round is checkpointed to cut the lineage.
     """
+    ensure_checkpoint_dir(members.sparkSession)
     labels = members.select("text_id").distinct().withColumn("story_id", F.col("text_id")).checkpoint()
     for _ in range(max_rounds):
         band_min = members.join(labels, "text_id").groupBy("band_key").agg(F.min("story_id").alias("_b"))
