@@ -151,7 +151,14 @@ def summary_sections(top_kw: DataFrame, top_loc: DataFrame, top_txt: DataFrame)
     return kw.unionByName(loc).unionByName(txt)
 
 
-def event_summary(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
-    """Top keywords, locations and most-liked texts of the archive in one result."""
+def event_summary(spark: SparkSession, folder: str, k: int = 6, changelog: bool = False) -> DataFrame:
+    """Top keywords, locations and most-liked texts of the archive in one result.
+
+    With ``changelog=True`` each section ranks the running values instead,
+    as a record-at-a-time job reports them (keys and rows may repeat).
+    """
+    if changelog:
+        return summary_sections(top_keyword_updates(spark, folder, k), top_location_updates(spark, folder, k),
+                                top_post_updates(spark, folder, k))
     return summary_sections(top_keywords(spark, folder, k), top_locations(spark, folder, k),
                             top_posts(spark, folder, k))
