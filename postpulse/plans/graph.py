@@ -28,6 +28,8 @@ DAMPING = 0.85
 TOLERANCE = 1e-10
 # Power-iteration steps per checkpointed round.
 STEPS_PER_ROUND = 8
+# Largest node count whose rank vector is broadcast to every task.
+BROADCAST_NODES = 2_000_000
 
 
 def text_keyword_sets(tweets: DataFrame) -> DataFrame:
@@ -86,11 +88,17 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
 
+    # The rank vector has one row per node: broadcast it while the node
+    # count is under the bound, join it by shuffle beyond.
+    small = n <= BROADCAST_NODES
+
     def step(ranks: DataFrame) -> DataFrame:
-        contrib = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("share") * F.col("score")).alias("_in"))
-        return nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
+        side = ranks.withColumnRenamed("node", "src")
+        joined = links.join(F.broadcast(side) if small else side, "src")
+        # Every node of an undirected graph receives from its neighbours,
+        # so the contributions already hold one row per node.
+        return joined.groupBy(F.col("dst").alias("node")).agg(
+            (F.lit((1 - damping) / n) + F.lit(damping) * F.sum(F.col("share") * F.col("score"))).alias("score"))
 
     ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
     done = 0
