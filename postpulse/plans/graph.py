@@ -17,7 +17,9 @@ which cuts the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import is_stop_word, tokens
@@ -32,16 +34,27 @@ STEPS_PER_ROUND = 8
 BROADCAST_NODES = 2_000_000
 
 
-def text_keyword_sets(tweets: DataFrame) -> DataFrame:
-    """``text_rows, kw``: each distinct text with its row count and its distinct keywords."""
+def is_hashtag(token: Column) -> Column:
+    """A token starting with ``#`` and at least one more character."""
+    return token.startswith("#") & (F.length(token) >= 2)
+
+
+def text_keyword_sets(tweets: DataFrame, keep: Callable[[Column], Column] | None = None) -> DataFrame:
+    """``text_rows, kw``: each distinct text with its row count and its distinct keywords.
+
+    ``keep`` optionally narrows the keywords (for example to hashtags).
+    """
     texts = tweets.where(F.col("text").isNotNull()).groupBy("text").agg(F.count(F.lit(1)).alias("text_rows"))
-    kw = F.array_distinct(F.filter(tokens(F.col("text")), lambda t: ~is_stop_word(t)))
-    return texts.select("text", "text_rows", kw.alias("kw"))
+    if keep is None:
+        kw = F.filter(tokens(F.col("text")), lambda t: ~is_stop_word(t))
+    else:
+        kw = F.filter(tokens(F.col("text")), lambda t: ~is_stop_word(t) & keep(t))
+    return texts.select("text", "text_rows", F.array_distinct(kw).alias("kw"))
 
 
-def cooccurrence(tweets: DataFrame, min_posts: int = 5) -> DataFrame:
+def cooccurrence(tweets: DataFrame, min_posts: int = 5, keep: Callable[[Column], Column] | None = None) -> DataFrame:
     """``keyword_a, keyword_b, posts`` for pairs mentioned together in at least ``min_posts`` rows."""
-    sets = text_keyword_sets(tweets).withColumn("text_id", F.xxhash64("text"))
+    sets = text_keyword_sets(tweets, keep).withColumn("text_id", F.xxhash64("text"))
     occ = sets.select("text_id", "text_rows", F.explode("kw").alias("keyword"))
     frequent = occ.groupBy("keyword").agg(F.sum("text_rows").alias("_df")).where(F.col("_df") >= min_posts)
     kept = (
@@ -68,6 +81,11 @@ def keyword_cooccurrence(spark: SparkSession, folder: str, min_posts: int = 5) -
     return cooccurrence(read_table(spark, folder, "tweets"), min_posts)
 
 
+def hashtag_cooccurrence(spark: SparkSession, folder: str, min_posts: int = 5) -> DataFrame:
+    """Rows using each pair of distinct hashtags together (at least ``min_posts``): ``keyword_a, keyword_b, posts``."""
+    return cooccurrence(read_table(spark, folder, "tweets"), min_posts, keep=is_hashtag)
+
+
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE,
              max_iterations: int = 1000, steps_per_round: int = STEPS_PER_ROUND) -> DataFrame:
     """Weighted PageRank of an undirected graph given as ``a, b, weight`` rows: ``node, score``.

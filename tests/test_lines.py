@@ -21,7 +21,7 @@ def _raw(spark, folder):
     return [(r.path, r.line_no, r.value) for r in read_table(spark, folder, "tweet_lines").collect()]
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1", "odd"])
 def test_parse_posts_follows_the_rules(spark, name):
     folder = _folder(name)
     want = []
@@ -34,7 +34,7 @@ def test_parse_posts_follows_the_rules(spark, name):
     assert same_rows(got, want), diff(got, want)
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1", "odd"])
 def test_reject_lines_complements_parse(spark, name, scratch):
     folder = _folder(name)
     want = [(p, n, v, pyref.reason(v)) for p, n, v in _raw(spark, folder) if pyref.decode(v) is None]
