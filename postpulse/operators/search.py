@@ -17,9 +17,13 @@ from postpulse.functions.text import words
 from postpulse.operators.ordering import row_number_in_groups
 from postpulse.operators.posts import latest_fetches
 from postpulse.functions.timestamps import parse_created_at
+from postpulse.sources.storage import materialize
 from postpulse.tables import id_number
 
 MIN_RESULTS, MAX_RESULTS = 10, 100
+# Query vocabularies up to this size prefilter the archive by word overlap
+# (the words travel in the plan); larger ones search every post.
+PREFILTER_WORDS = 10_000
 
 SEARCH_COLUMNS = (
     "search_id", "query", "rank", "id_str", "created_at", "text", "screen_name", "location",
@@ -43,13 +47,12 @@ def candidates(tweets: DataFrame, searches: DataFrame | None = None) -> DataFram
     matches has such a fetch, so nothing that can match is lost.
     """
     if searches is not None:
-        query_words = search_terms(searches).select("word").distinct()
-        hit_ids = (
-            tweets.select("id_str", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-            .join(query_words, "word", "left_semi")
-            .select("id_str").distinct()
-        )
-        tweets = tweets.join(hit_ids, "id_str", "left_semi")
+        vocab = [r["word"] for r in search_terms(searches).select("word").distinct()
+                 .limit(PREFILTER_WORDS + 1).collect()]
+        if len(vocab) <= PREFILTER_WORDS:
+            any_word = F.arrays_overlap(words(F.col("text")), F.array(*[F.lit(w) for w in vocab]))
+            hit_ids = tweets.where(F.coalesce(any_word, F.lit(False))).select("id_str").distinct()
+            tweets = tweets.join(hit_ids, "id_str", "left_semi")
     flat = tweets.select(
         "id_str", "created_at", "text",
         F.col("user.screen_name").alias("screen_name"), F.col("user.location").alias("location"),
@@ -124,10 +127,14 @@ def search_posts(searches: DataFrame, tweets: DataFrame) -> DataFrame:
     posts = candidates(tweets, searches)
     has_limit = searches.where(F.col("max_results").isNotNull())
     no_limit = searches.where(F.col("max_results").isNull())
+    kinds = [bool(has_limit.limit(1).count()), bool(no_limit.limit(1).count())]
+    if all(kinds):
+        # Both plans read the candidates: compute them once.
+        posts = materialize(posts)
     parts = []
-    if has_limit.limit(1).count():
+    if kinds[0]:
         parts.append(_ranked(has_limit, posts, bounded=True))
-    if no_limit.limit(1).count():
+    if kinds[1]:
         parts.append(_ranked(no_limit, posts, bounded=False))
     if not parts:
         parts.append(_ranked(searches, posts, bounded=True))
