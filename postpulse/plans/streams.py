@@ -40,10 +40,13 @@ def _run(writer, checkpoint: str, trigger: dict | None) -> None:
         query.stop()
 
 
-def tweets_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Archived post fetches arriving as Parquet files under ``source``."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+def tweets_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                  schema=None) -> DataFrame:
+    """Archived post fetches arriving as Parquet files under ``source``.
+
+    Without ``schema`` it is read from the files already present.
+    """
+    reader = spark.readStream.schema(schema or spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
