@@ -137,11 +137,11 @@ class _RankingPublisher:
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        earlier = [v for v in self.table.versions(spark) if v < batch_id]
+        earlier = self.table.latest_before(spark, batch_id)
         cols = changed.columns
         fresh = changed.withColumn("_fresh", F.lit(1))
-        if earlier:
-            prev = spark.read.parquet(os.path.join(self.table.root, f"v={earlier[-1]}")).select(*cols)
+        if earlier is not None:
+            prev = spark.read.parquet(os.path.join(self.table.root, f"v={earlier}")).select(*cols)
             fresh = fresh.unionByName(prev.withColumn("_fresh", F.lit(0)))
         keyed = [*self.group, self.item]
         latest = (
@@ -230,8 +230,8 @@ def upsert_keyword_totals(spark: SparkSession, source: str, out_dir: str, trigge
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        versions = table.versions(s)
-        if versions and versions[-1] >= batch_id:
+        newest = table.current_version(s)
+        if newest is not None and newest >= batch_id:
             return
         counts = keywords.keyword_counts(keywords.keywords_of(batch)).withColumn("_now", F.current_timestamp())
         prev = table.read(s)

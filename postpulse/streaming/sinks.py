@@ -67,15 +67,27 @@ class VersionedTable:
         self.root = root
 
     def versions(self, spark: SparkSession) -> list[int]:
+        """Numbers of all committed snapshots, ascending."""
         out = []
         for name in list_dirs(spark, self.root):
             if name.startswith("v=") and exists(spark, os.path.join(self.root, name, "_SUCCESS")):
                 out.append(int(name[2:]))
         return sorted(out)
 
+    def latest_before(self, spark: SparkSession, limit: int | None = None) -> int | None:
+        """The newest committed snapshot numbered below ``limit`` (any, if None).
+
+        Snapshots are checked newest first, so the cost does not grow with
+        the number of older snapshots.
+        """
+        numbers = sorted((int(n[2:]) for n in list_dirs(spark, self.root) if n.startswith("v=")), reverse=True)
+        for v in numbers:
+            if (limit is None or v < limit) and exists(spark, os.path.join(self.root, f"v={v}", "_SUCCESS")):
+                return v
+        return None
+
     def current_version(self, spark: SparkSession) -> int | None:
-        v = self.versions(spark)
-        return v[-1] if v else None
+        return self.latest_before(spark)
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
         v = self.current_version(spark)
