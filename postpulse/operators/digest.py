@@ -141,16 +141,20 @@ def ask_model(prompts: DataFrame, model: Callable[[Sequence[str]], Sequence[str]
 def extractive_model(prompts: Sequence[str]) -> list[str]:
     """A local stand-in model: replies in the digest format from the prompt alone.
 
-    The summary is the longest of the first posts in the prompt, trimmed;
-    the label is always Neutral.  It exists so the digest path runs without
-    a hosted model; pass a real client's function in production.
+    The summary is the corpus's most repeated post (ties: the shorter, then
+    the smaller text), read from the whole corpus; the label is always
+    Neutral.  It exists so the digest path runs without a hosted model;
+    pass a real client's function in production.
     """
     replies = []
     for p in prompts:
-        posts = p.split("Posts: ", 1)[-1].split(";")
-        head = max(posts[:10], key=len).strip() if posts and any(posts) else ""
-        if not head:
+        posts = [t.strip() for t in p.split("Posts: ", 1)[-1].split(";") if t.strip()]
+        if not posts:
             replies.append("I could not find posts to summarize.")
-        else:
-            replies.append(f"Summary: {head[:300]}\nOverall Sentiment: Neutral")
+            continue
+        counts: dict[str, int] = {}
+        for t in posts:
+            counts[t] = counts.get(t, 0) + 1
+        head = min(counts, key=lambda t: (-counts[t], len(t), t))
+        replies.append(f"Summary: {head}\nOverall Sentiment: Neutral")
     return replies
