@@ -127,7 +127,12 @@ def search_posts(searches: DataFrame, tweets: DataFrame) -> DataFrame:
     posts = candidates(tweets, searches)
     has_limit = searches.where(F.col("max_results").isNotNull())
     no_limit = searches.where(F.col("max_results").isNull())
-    kinds = [bool(has_limit.limit(1).count()), bool(no_limit.limit(1).count())]
+    # Which ranking plans are needed: one small aggregate over the requests.
+    flags = searches.agg(
+        F.max(F.col("max_results").isNotNull().cast("int")).alias("limited"),
+        F.max(F.col("max_results").isNull().cast("int")).alias("unlimited"),
+    ).first()
+    kinds = [bool(flags["limited"]), bool(flags["unlimited"])]
     if all(kinds):
         # Both plans read the candidates: compute them once.
         posts = materialize(posts)
