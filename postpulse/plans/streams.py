@@ -309,3 +309,18 @@ def merge_post_snapshots(spark: SparkSession, fetches: DataFrame, table_dir: str
     version = (table.current_version(spark) or 0) + 1
     table.commit(merged, version)
     return table.read(spark)
+
+
+def read_lines_stream(spark: SparkSession, folder: str, out_dir: str, trigger: dict | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the files under ``folder`` as a stream of numbered lines: ``path, line_no, value``.
+
+    A file is always read whole within one micro-batch, so each batch is
+    numbered like a batch read.  Batches land under ``batch_id=N``, so a
+    replayed batch replaces its own rows.
+    """
+    data, checkpoint = _paths(out_dir)
+    sink = ChangelogSink(data, prepare=lambda batch, _: line_io.number_lines(line_io.with_read_order(batch)))
+    stream = line_io.stream_lines(spark, folder, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(sink), checkpoint, trigger)
+    return spark.read.parquet(data).select("path", "line_no", "value")

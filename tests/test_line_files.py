@@ -81,3 +81,14 @@ def test_rank_events_from_files(spark, scratch):
     assert same_rows(log, want_log), diff(log, want_log)
     archived = Counter(r.value for r in spark.read.text(archive).collect())
     assert archived == Counter(v for _, _, v in rows)
+
+
+def test_read_lines_as_a_stream(spark, scratch):
+    from postpulse.plans import streams
+
+    rows = _sf_rows(spark)
+    root = os.path.join(scratch, "lines-stream")
+    _land(rows, root)
+    got = rows_of_spark(streams.read_lines_stream(spark, root, os.path.join(scratch, "lines-stream-job"),
+                                                  max_files_per_trigger=1))
+    assert same_rows(got, rows), diff(got, rows)
