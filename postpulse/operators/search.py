@@ -24,6 +24,14 @@ MIN_RESULTS, MAX_RESULTS = 10, 100
 # Query vocabularies up to this size prefilter the archive by word overlap
 # (the words travel in the plan); larger ones search every post.
 PREFILTER_WORDS = 10_000
+# Below this planned input size one shuffle of the whole archive is cheaper
+# than the prefilter's extra scan.
+PREFILTER_MIN_BYTES = 1 << 30
+
+
+def planned_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes for a scan)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 SEARCH_COLUMNS = (
     "search_id", "query", "rank", "id_str", "created_at", "text", "screen_name", "location",
@@ -42,11 +50,12 @@ def candidates(tweets: DataFrame, searches: DataFrame | None = None) -> DataFram
     """One searchable row per post: its latest fetch, if its creation time is readable.
 
     Only the columns a search returns are carried through the shuffle that
-    picks the latest fetch.  Given ``searches``, only posts with some fetch
-    holding some query word enter that shuffle: a post whose latest fetch
-    matches has such a fetch, so nothing that can match is lost.
+    picks the latest fetch.  Given ``searches`` and an archive of at least
+    ``PREFILTER_MIN_BYTES`` (as planned), only posts with some fetch holding
+    some query word enter that shuffle: a post whose latest fetch matches
+    has such a fetch, so nothing that can match is lost.
     """
-    if searches is not None:
+    if searches is not None and planned_bytes(tweets) >= PREFILTER_MIN_BYTES:
         vocab = [r["word"] for r in search_terms(searches).select("word").distinct()
                  .limit(PREFILTER_WORDS + 1).collect()]
         if len(vocab) <= PREFILTER_WORDS:
