@@ -18,7 +18,7 @@ from postpulse.operators.ordering import row_number_in_groups
 from postpulse.operators.posts import latest_fetches
 from postpulse.functions.timestamps import parse_created_at
 from postpulse.sources.storage import materialize
-from postpulse.tables import id_number
+from postpulse.tables import id_number, planned_bytes
 
 MIN_RESULTS, MAX_RESULTS = 10, 100
 # Query vocabularies up to this size prefilter the archive by word overlap
@@ -29,10 +29,6 @@ PREFILTER_WORDS = 10_000
 PREFILTER_MIN_BYTES = 1 << 30
 
 
-def planned_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes for a scan)."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
 SEARCH_COLUMNS = (
     "search_id", "query", "rank", "id_str", "created_at", "text", "screen_name", "location",
     "favorite_count", "retweet_count",
