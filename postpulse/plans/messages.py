@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from postpulse.functions.records import decode_utf8
 from postpulse.operators import posts
 from postpulse.sources import topic as topic_io
 from postpulse.tables import archive_posts, read_table
@@ -31,5 +34,5 @@ def write_topic(spark: SparkSession, folder: str, topic: str = "posts.wire", *,
     topic_io.write_records(messages, topic, servers=servers, folder=record_folder)
     if servers:
         back = topic_io.read_records(spark, [topic], servers=servers, stream=False)
-        return back.select("topic", "key", topic_io.decode_records(back)["value"])
+        return back.select("topic", "key", decode_utf8(F.col("value")).alias("value"))
     return topic_io.read_published(spark, record_folder, topic)
