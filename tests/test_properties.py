@@ -44,3 +44,35 @@ def test_row_number_in_groups(spark, rows):
         for i, v in enumerate(sorted((v for gg, v in rows if gg == g), reverse=True), 1):
             want[(g, v)] = i
     assert got == want
+
+
+@SLOW
+@given(st.lists(st.one_of(st.none(), st.text(ALPHABET, max_size=25)), min_size=1, max_size=25), st.integers(1, 5))
+def test_keyword_counts_ignore_partitioning(spark, texts, parts):
+    from collections import Counter
+
+    from postpulse.operators import keywords
+
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    want = Counter(w for t in texts if t is not None for w in t.split()
+                   if w.lower() not in {"a", "and", "as", "at", "i", "in", "is", "of", "on", "the", "this", "to",
+                                        "who", "who's"})
+    for frame in (df, df.repartition(parts)):
+        got = {r.keyword: r.mentions for r in keywords.keyword_counts(keywords.keywords_of(frame)).collect()}
+        assert got == dict(want)
+
+
+def test_label_counts_add_up(spark):
+    import os
+
+    from conftest import data_root
+    from postpulse.plans import sentiment as jobs
+    from postpulse.tables import read_table
+
+    folder = os.path.join(data_root(), "sf0.01")
+    row = jobs.sentiment_counts(spark, folder).first()
+    assert row.positive + row.neutral + row.negative == read_table(spark, folder, "tweets").count()
+    per_location = jobs.location_sentiment_counts(spark, folder).collect()
+    located = {r.location: r.positive + r.neutral + r.negative for r in per_location}
+    from postpulse.plans import archive
+    assert located == {r.location: r.post_count for r in archive.location_counts(spark, folder).collect()}
