@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators import sentiment
+from postpulse.operators import keywords, sentiment
 from postpulse.plans import archive
 from postpulse.tables import read_table
 
@@ -46,3 +46,15 @@ def dashboard_data(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
         F.lit(None).cast("long").alias("retweet_count"), "share",
     )
     return rankings.unionByName(sent)
+
+
+def keyword_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions of each keyword in positive, neutral and negative posts.
+
+    Columns ``keyword, positive, neutral, negative`` (occurrences, as in
+    keyword counts); the three add up to the keyword's mentions.  Posts are
+    labelled first (no shuffle), then one partial-then-final aggregate
+    counts by keyword.
+    """
+    kw = keywords.keywords_of(labelled_posts(spark, folder), keep=("sentiment",))
+    return sentiment.label_counts(kw, group=("keyword",))
