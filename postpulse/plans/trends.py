@@ -64,3 +64,17 @@ def author_reach(spark: SparkSession, folder: str) -> DataFrame:
     return per.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(
         "screen_name", "rows", "posts", "likes", "reposts",
         (F.col("rows") / F.col("_all")).alias("row_share"))
+
+
+def location_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived rows per exact author location and UTC hour of creation.
+
+    Columns ``window_start, location, post_count``; rows with an unreadable
+    creation time or a null or empty location are skipped.  One
+    partial-then-final aggregate, keyed by hour and location.
+    """
+    rows = read_table(spark, folder, "tweets").select(
+        parse_created_at(F.col("created_at")).alias("_created"), F.col("user.location").alias("location"))
+    located = rows.where(F.col("_created").isNotNull() & (F.col("location") != ""))
+    return located.groupBy(hour_start(F.col("_created")).alias("window_start"), "location").agg(
+        F.count(F.lit(1)).alias("post_count"))
