@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.timestamps import hour_start, parse_created_at
-from postpulse.operators import keywords
+from postpulse.operators import engagement, keywords
+from postpulse.operators.posts import arrival_order
 from postpulse.operators.ordering import top_k_per_group
 from postpulse.tables import read_table
 
@@ -78,3 +79,24 @@ def location_trends(spark: SparkSession, folder: str) -> DataFrame:
     located = rows.where(F.col("_created").isNotNull() & (F.col("location") != ""))
     return located.groupBy(hour_start(F.col("_created")).alias("window_start"), "location").agg(
         F.count(F.lit(1)).alias("post_count"))
+
+
+def hourly_top_posts(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Per UTC hour of creation, the ``k`` most-liked distinct texts created in it.
+
+    Within an hour a text's score is its greatest like count, with the
+    author and reposts of the earliest row (by fetch, then id) having it;
+    ties by text.  Columns ``window_start, rank, text, favorite_count,
+    screen_name, retweet_count``.  Null counts read as 0; empty texts and
+    unreadable creation times are skipped.
+    """
+    tweets = read_table(spark, folder, "tweets")
+    rows = tweets.where(F.col("text") != "").select(
+        hour_start(parse_created_at(F.col("created_at"))).alias("window_start"), "text",
+        F.coalesce("favorite_count", F.lit(0)).alias("favorite_count"),
+        F.col("user.screen_name").alias("screen_name"),
+        F.coalesce("retweet_count", F.lit(0)).alias("retweet_count"), "fetched_at", "id_str",
+    ).where(F.col("window_start").isNotNull())
+    best = engagement.best_per_text(rows, arrival_order(F.col("fetched_at"), F.col("id_str")), group=("window_start",))
+    ranked = top_k_per_group(best, k, ["window_start"], [F.col("favorite_count").desc(), F.col("text").asc()])
+    return ranked.select("window_start", "rank", "text", "favorite_count", "screen_name", "retweet_count")
