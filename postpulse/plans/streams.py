@@ -32,8 +32,14 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def _run(writer, checkpoint: str, trigger: dict | None) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
-    if (trigger or AVAILABLE_NOW).get("availableNow") or (trigger or {}).get("once"):
+    """Start a query and wait for it.
+
+    A bounded trigger (``availableNow`` or ``once``) runs to its own end; any
+    other trigger processes what is available, then the query is stopped.
+    """
+    trigger = trigger or AVAILABLE_NOW
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if trigger.get("availableNow") or trigger.get("once"):
         query.awaitTermination()
     else:
         query.processAllAvailable()
