@@ -142,3 +142,15 @@ def test_reply_parser_edge_cases(spark):
     got = {r.id: tuple(r.p) for r in df.select("id", digest.parse_reply(df.kind, df.reply).alias("p")).collect()}
     assert got == {1: ("A.", None, None, None, None), 2: (None, "Negative", None, None, None),
                    3: (None, None, 1, 2, 3), 4: (None,) * 5, 5: (None,) * 5, 6: (None,) * 5}
+
+
+def test_write_topic_round_trip(spark, scratch):
+    from collections import Counter
+
+    folder = os.path.join(scratch, "write-topic")
+    back = messages.write_topic(spark, _folder(), record_folder=folder)
+    assert back.columns == ["topic", "key", "value"]
+    rows = back.collect()
+    assert {r.topic for r in rows} == {"posts.wire"} and all(r.key is None for r in rows)
+    sent = Counter(r.value for r in messages.encode_messages(spark, _folder()).collect())
+    assert Counter(r.value for r in rows) == sent
