@@ -154,3 +154,17 @@ def test_write_topic_round_trip(spark, scratch):
     assert {r.topic for r in rows} == {"posts.wire"} and all(r.key is None for r in rows)
     sent = Counter(r.value for r in messages.encode_messages(spark, _folder()).collect())
     assert Counter(r.value for r in rows) == sent
+
+
+def test_record_values_decode_like_utf8(spark):
+    table = read_table(spark, _folder("odd"), "topic_records")
+    want = []
+    for r in table.collect():
+        try:
+            text = bytes(r.value).decode("utf-8") if r.value is not None else None
+        except UnicodeDecodeError:
+            text = None
+        want.append((r.topic, r.partition, r.offset, text))
+    got = rows_of_spark(topic_io.decode_records(table).select("topic", "partition", "offset", "value"))
+    assert same_rows(got, want), diff(got, want)
+    assert any(w[3] is None for w in want)
