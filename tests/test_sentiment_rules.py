@@ -19,3 +19,15 @@ def test_scores_and_labels(spark, inline_limit, monkeypatch):
     got = sorted((r.id, r.score, r.sentiment) for r in sentiment.score_posts(posts, lex).collect())
     assert got == [(1, 2, "Positive"), (2, 4, "Positive"), (2, 4, "Positive"), (3, -1, "Negative"),
                    (4, 0, "Neutral"), (5, 0, "Neutral"), (6, 0, "Neutral")]
+
+
+def test_folded_locations(spark):
+    from postpulse.operators import engagement
+
+    # Made-up locations: case, spacing and composed versus decomposed accents.
+    rows = ["Harbor City, HC", " harbor city, hc ", "HARBOR  CITY, HC", "Harbor City,HC", "Harbor City",
+            "Caf\u00e9 Town", "Cafe\u0301 town", "   ", "", None]
+    df = spark.createDataFrame([(r,) for r in rows], "location string")
+    got = {r.location_key: (r.post_count, r.variants) for r in engagement.folded_location_counts(df).collect()}
+    assert got == {"harbor city, hc": (3, 3), "harbor city,hc": (1, 1), "harbor city": (1, 1),
+                   "caf\u00e9 town": (2, 2)}
