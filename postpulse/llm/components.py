@@ -1,0 +1,40 @@
+"""Connected components of a link table, for links of any number and shape."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postpulse.sources.storage import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``id, component`` for every id in ``links`` (``a``, ``b``); component is the smallest id reachable.
+
+    Alternates two steps until no link changes: every id hands its larger
+    neighbours to its smallest neighbour, then its smaller ones.  Each step
+    keeps what is connected and shortens the paths, so the number of steps
+    grows with the logarithm of the longest path.  An id with many links
+    costs one partial minimum a task, and its links stay spread over rows.
+    Links with a null end or from an id to itself are ignored.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    links = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
+    mark = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        larger = (both.where("b > a").join(least, "a")
+                  .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+        roots = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(roots, "a").select("a", "b", "m")
+        after = (smaller.select("a", F.col("m").alias("b"))
+                 .unionByName(smaller.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
+                 .distinct().checkpoint())
+        mark, before = after.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first(), mark
+        links = after
+        if mark == before:
+            break
+    stars = links.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "id")
+    return stars.unionByName(stars.select(F.col("component").alias("id"), "component").distinct())
