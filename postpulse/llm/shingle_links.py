@@ -28,11 +28,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.bytetext import LOWER, blocks, span_hasher, window_hashes, word_spans
 from postpulse.llm.components import connected_components
+from postpulse.llm.stored import only_ids, written
 from postpulse.sources.storage import ensure_checkpoint_dir
 
 WIDTH = 5
@@ -75,15 +76,24 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _sketch(batches):
-    """Per document: set size, a digest of the set, and its longest prefix."""
+    """Per document: set size and a digest of the set."""
     for batch in batches:
         for ids, data, bounds in blocks(batch.column(0), batch.column(1)):
             sets = list(_shingle_sets(data, bounds))
-            prefixes = [s[: len(s) - overlap_needed(len(s)) + matches_required(len(s))] for s in sets]
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(digests, pa.binary()), _lists(prefixes)], ["id", "size", "digest", "prefix"])
+                [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary())],
+                ["id", "size", "digest"])
+
+
+def _prefixes(batches):
+    """Per document: set size and the longest prefix that is looked at before whole sets are."""
+    for batch in batches:
+        for ids, data, bounds in blocks(batch.column(0), batch.column(1)):
+            sets = list(_shingle_sets(data, bounds))
+            prefixes = [s[: len(s) - overlap_needed(len(s)) + matches_required(len(s))] for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), _lists(prefixes)], ["id", "size", "prefix"])
 
 
 def _whole_sets(batches):
@@ -103,12 +113,22 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     (100 * F.col("shared") >= 80 * (F.col("na") + F.col("nb") - F.col("shared"))).alias("linked")))
 
 
-def _pairs_of_few(postings: DataFrame) -> DataFrame:
-    """Distinct pairs of sets of similar size that share a shingle which few sets hold."""
-    holders = postings.groupBy("shingle").agg(F.collect_list(F.struct("size", "id")).alias("h"))
+def _pairs_of_few(postings: DataFrame, common: DataFrame, required: Column) -> DataFrame:
+    """Pairs of sets of similar size that share enough shingles, of which one at least few sets hold.
+
+    ``common`` has the number of common shingles of a set (``id, common``); at
+    most that many matches are not seen here.  ``required`` is the least number
+    of matches of a pair, by its smaller and larger size ``low`` and ``high``.
+    """
+    holders = postings.where(F.col("holders") <= FEW).groupBy("shingle").agg(F.collect_list(F.struct("size", "id")).alias("h"))
     pairs = holders.select(F.explode("h").alias("x"), "h").select("x", F.explode("h").alias("y"))
-    return (pairs.where("x.id > y.id and 5 * x.size >= 4 * y.size and 5 * y.size >= 4 * x.size")
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    counted = (pairs.where("x.id > y.id and 5 * x.size >= 4 * y.size and 5 * y.size >= 4 * x.size")
+               .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.least("x.size", "y.size").alias("low"),
+                        F.greatest("x.size", "y.size").alias("high")).agg(F.count(F.lit(1)).alias("matches")))
+    unseen = F.least(F.coalesce("ca", F.lit(0)), F.coalesce("cb", F.lit(0)))
+    return (counted.join(common.select(F.col("id").alias("a"), F.col("common").alias("ca")), "a", "left")
+            .join(common.select(F.col("id").alias("b"), F.col("common").alias("cb")), "b", "left")
+            .where(F.col("matches") + unseen >= required).select("a", "b"))
 
 
 def _held(postings: DataFrame) -> DataFrame:
@@ -117,8 +137,11 @@ def _held(postings: DataFrame) -> DataFrame:
             .where("holders > 1"))
 
 
-def _pivot_links(postings: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    """All links between sets that share a common shingle (``shingle, id, size``), added to ``links``."""
+def _pivot_links(postings: DataFrame, known: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """All links between sets that share a common shingle (``shingle, id``), added to ``links``.
+
+    ``known`` tells how many of a set's shingles any other set has (``id, size, known``).
+    """
     seen = None
     rest = postings.select("shingle", "id").checkpoint()
     for _ in range(PIVOT_ROUNDS):
@@ -133,17 +156,19 @@ def _pivot_links(postings: DataFrame, sets: DataFrame, links: DataFrame) -> Data
         if rest.limit(1).count() == 0:
             break
     # A linked document may link to one outside the circle if that one lies near its rim.
-    group = connected_components(links).checkpoint()
-    inside = seen.where("linked").select("b", F.col("a").alias("x"), F.col("similarity").alias("sx"))
-    rim = seen.where("not linked and similarity >= 0.59").select("b", F.col("a").alias("y"), F.col("similarity").alias("sy"))
-    label = lambda name: group.select(F.col("id").alias(name), F.col("component").alias(f"c{name}"))
-    apart = "not (cx <=> cy) and x <> y"
-    circles = (rim.join(label("y"), "y", "left").join(inside.join(label("x"), "x", "left"), "b")
-               .where(f"sx - sy < 0.201 and {apart}").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")))
-    ends = rest.join(group.withColumnRenamed("component", "c"), "id", "left")
-    left = (ends.select("shingle", F.col("id").alias("x"), F.col("c").alias("cx"))
-            .join(ends.select("shingle", F.col("id").alias("y"), F.col("c").alias("cy")), "shingle")
-            .where("x > y and not (cx <=> cy and cx is not null)").select(F.col("x").alias("a"), F.col("y").alias("b")))
+    # No pair shares more than the smaller number of shingles that either has in common with any set.
+    group = connected_components(links)
+    facts = known.join(group, "id", "left").select("id", F.struct("id", "size", "known", "component").alias("f")).checkpoint()
+    about = lambda name: facts.select(F.col("id").alias(name), F.col("f").alias(f"f{name}"))
+    possible = ("fx.id <> fy.id and (fx.component is null or fy.component is null or fx.component <> fy.component)"
+                " and 9 * least(fx.known, fy.known) >= 4 * (fx.size + fy.size)")
+    pair = [F.greatest("fx.id", "fy.id").alias("a"), F.least("fx.id", "fy.id").alias("b")]
+    inside = seen.where("linked").select("b", F.col("a").alias("x"), F.col("similarity").alias("sx")).join(about("x"), "x")
+    rim = (seen.where("not linked and similarity >= 0.59")
+           .select("b", F.col("a").alias("y"), F.col("similarity").alias("sy")).join(about("y"), "y"))
+    circles = rim.join(inside, (rim["b"] == inside["b"]) & F.expr(f"sx - sy < 0.201 and {possible}")).select(*pair)
+    left = (rest.withColumnRenamed("id", "x").join(about("x"), "x")
+            .join(rest.withColumnRenamed("id", "y").join(about("y"), "y"), "shingle").where(f"x > y and {possible}").select(*pair))
     last = circles.unionByName(left).distinct().join(seen, ["a", "b"], "left_anti")
     return links.unionByName(_verified(last, sets).where("linked").select("a", "b"))
 
@@ -159,31 +184,33 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    sketches = texts.mapInArrow(_sketch, "id long, size long, digest binary, prefix array<long>").checkpoint()
-
-    firsts = (sketches.where("size > 0").groupBy("digest").agg(F.min("id").alias("first")))
-    postings = _held(sketches.where("size > 0").join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-                     .select("id", "size", F.explode("prefix").alias("shingle"))).checkpoint()
-    few = _pairs_of_few(postings.where(F.col("holders") <= FEW))
-
-    # The smallest set that can link requires this many matches; with fewer common shingles one match is rare.
-    smallest = F.expr("(4 * size + 4) div 5")
-    least = F.least(F.floor((4 * smallest + 4) / 5), 9 + F.floor(smallest / 25))
-    crowded = (postings.where(F.col("holders") > FEW).groupBy("id", "size").agg(F.count(F.lit(1)).alias("common"))
-               .where(F.col("common") >= least).select("id", "size").checkpoint())
+    sketches = texts.mapInArrow(_sketch, "id long, size long, digest binary").checkpoint()
+
+    firsts = sketches.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"))
+    postings = written(_held(texts.mapInArrow(_prefixes, "id long, size long, prefix array<long>")
+                             .join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
+                             .select("id", "size", F.explode("prefix").alias("shingle"))))
+    matches = lambda size: F.least(F.expr(f"(4 * {size} + 4) div 5"), 9 + F.expr(f"{size} div 25"))
+    common = postings.where(F.col("holders") > FEW).groupBy("id", "size").agg(F.count(F.lit(1)).alias("common")).checkpoint()
+    few = _pairs_of_few(postings, common, matches("low")).checkpoint()
+    # With fewer common shingles than the smallest partner requires matches, one match at least is rare.
+    crowded = common.where(F.col("common") >= matches("((4 * size + 4) div 5)")).select("id", "size").checkpoint()
     wanted = few.select(F.explode(F.array("a", "b")).alias("id")).unionByName(crowded.select("id")).distinct()
-    few = few.checkpoint()
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(_whole_sets, "id long, shingles array<long>").checkpoint()
+    sets = written(only_ids(texts, wanted).mapInArrow(_whole_sets, "id long, shingles array<long>"))
 
     # The longest prefix is the whole set: again only shingles that few hold bring up pairs.
-    whole = _held(crowded.join(sets, "id").select("id", "size", F.explode("shingles").alias("shingle"))).checkpoint()
-    few = few.unionByName(_pairs_of_few(whole.where(F.col("holders") <= FEW))).distinct()
+    whole = written(_held(crowded.join(sets, "id").select("id", "size", F.explode("shingles").alias("shingle"))))
+    common = whole.where(F.col("holders") > FEW).groupBy("id", "size").agg(F.count(F.lit(1)).alias("common")).checkpoint()
+    few = few.unionByName(_pairs_of_few(whole, common, F.expr("(4 * high + 4) div 5"))).distinct()
     links = _verified(few, sets).where("linked").select("a", "b").checkpoint()
-    made_of_common = (whole.where(F.col("holders") > FEW).groupBy("id", "size").agg(F.count(F.lit(1)).alias("common"))
-                      .where("5 * common >= 4 * size").select("id"))
-    common = (postings.where(F.col("holders") > FEW).join(made_of_common, "id", "left_semi")
-              .select("shingle", "id", "size"))
-    links = _pivot_links(common, sets, links)
+    # What is left are sets of common shingles. Of these the rarest come first: links share one of n - need + 1.
+    alone = F.col("size") - F.count(F.lit(1)).over(Window.partitionBy("id"))
+    place = alone + F.row_number().over(Window.partitionBy("id").orderBy("holders", "shingle"))
+    common = (whole.join(common.where("5 * common >= 4 * size").select("id"), "id", "left_semi")
+              .withColumn("place", place).where(F.col("place") <= F.expr("size - (4 * size + 4) div 5 + 1"))
+              .where(F.col("holders") > FEW).select("shingle", "id"))
+    known = whole.groupBy("id", "size").agg(F.count(F.lit(1)).alias("known"))
+    links = _pivot_links(common, known, sets, links)
 
     groups = connected_components(links)
     first = sketches.where("size > 0").select("id", "size", "digest").join(firsts, "digest")
