@@ -57,24 +57,29 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _anchor_rows(batches):
+    """The distinct anchors of each document."""
     for batch in batches:
         for ids, data, bounds in blocks(batch.column(0), batch.column(1)):
-            hashes, text, starts, counts = anchors(data, bounds)
+            hashes, text, _, _ = anchors(data, bounds)
+            order = np.lexsort((hashes, text))
+            hashes, text = hashes[order], text[order]
+            new = np.r_[True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])] if len(order) else np.zeros(0, bool)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(ids, np.int64)[text]), pa.array(hashes.view(np.int64)),
-                 pa.array(starts.astype(np.int32)), pa.array(counts.astype(np.int16))], ["id", "anchor", "start", "strings"])
+                [pa.array(np.array(ids, np.int64)[text[new]]), pa.array(hashes[new].view(np.int64))], ["id", "anchor"])
 
 
 def _passages(batches):
-    """The bytes that an anchor's strings span, cut out of the document."""
+    """The bytes that a shared anchor's strings span, cut out of the document."""
     for batch in batches:
         done = 0
         for ids, data, bounds in blocks(batch.column(0), batch.column(1)):
-            rows = batch.column(2).slice(done, len(ids))
+            shared = batch.column(2).slice(done, len(ids))
             done += len(ids)
-            places = rows.flatten()
-            text = np.repeat(np.arange(len(ids)), rows.value_lengths().to_numpy(zero_copy_only=False))
-            anchor, start, strings = (places.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+            owner = np.repeat(np.arange(len(ids)), shared.value_lengths().to_numpy(zero_copy_only=False))
+            own = lambda hashes, text: mix(hashes + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            anchor, text, start, strings = anchors(data, bounds)
+            wanted = np.isin(own(anchor, text), own(shared.flatten().to_numpy(zero_copy_only=False).view(np.uint64), owner))
+            anchor, text, start, strings = anchor[wanted].view(np.int64), text[wanted], start[wanted].astype(np.int32), strings[wanted]
             first = bounds[text] + start
             lengths = strings.astype(np.int64) + LENGTH - 1
             offsets = np.zeros(len(first) + 1, np.int64)
@@ -169,10 +174,10 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     same = Window.partitionBy("anchor")
-    shared = (texts.mapInArrow(_anchor_rows, "id long, anchor long, start int, strings short")
+    shared = (texts.mapInArrow(_anchor_rows, "id long, anchor long")
               .select("*", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
-              .where("low < high").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("places")))
-    passages = (texts.join(shared, "id").select("id", "text", "places")
+              .where("low < high").groupBy("id").agg(F.collect_list("anchor").alias("shared")))
+    passages = (texts.join(shared, "id").select("id", "text", "shared")
                 .mapInArrow(_passages, "id long, anchor long, start int, passage binary"))
     spans = (passages.repartition("anchor").sortWithinPartitions("anchor", "id")
              .mapInArrow(_repeats, "id long, first int, last int")
