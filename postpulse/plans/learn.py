@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import STOP_WORDS, WORD_PATTERN
 from postpulse.operators import sentiment
+from postpulse.operators.components import connected_components
 from postpulse.operators.posts import latest_fetches
-from postpulse.sources.storage import ensure_checkpoint_dir, fresh_dir
+from postpulse.sources.storage import fresh_dir
 from postpulse.tables import read_table
 
 LABEL_NAMES = ("Positive", "Neutral", "Negative")
@@ -163,7 +164,6 @@ def discover_topics(spark: SparkSession, folder: str, k: int = 8, max_iter: int
 # with probability 1 - (1 - J**ROWS)**BANDS for word-set Jaccard J; with
 # 8 x 4 the even-odds point is J of about 0.6.
 BANDS, ROWS = 8, 4
-MAX_PROPAGATION_ROUNDS = 50
 
 
 def _minhash_bands(texts: DataFrame) -> DataFrame:
@@ -176,28 +176,15 @@ def _minhash_bands(texts: DataFrame) -> DataFrame:
     return keyed.select("text_id", F.explode(F.array(*bands)).alias("band_key"))
 
 
-def connected_labels(members: DataFrame, max_rounds: int = MAX_PROPAGATION_ROUNDS) -> DataFrame:
+def connected_labels(members: DataFrame) -> DataFrame:
     """``text_id, story_id``: connected components of texts linked through shared bands.
 
-    Each round every band takes the smallest label of its members and every
-    text the smallest label of its bands; no band's members are paired, so
-    a band holding many texts costs linear work.  Rounds stop when no label
-    changes; each round is checkpointed to cut the lineage.
+    Every text of a band links to the band's smallest, so no band's members
+    are paired and a band holding many texts costs linear work.
     """
-    ensure_checkpoint_dir(members.sparkSession)
-    labels = members.select("text_id").distinct().withColumn("story_id", F.col("text_id")).checkpoint()
-    for _ in range(max_rounds):
-        band_min = members.join(labels, "text_id").groupBy("band_key").agg(F.min("story_id").alias("_b"))
-        proposed = members.join(band_min, "band_key").groupBy("text_id").agg(F.min("_b").alias("_p"))
-        new = labels.join(proposed, "text_id", "left").select(
-            "text_id", F.least("story_id", F.coalesce("_p", F.col("story_id"))).alias("story_id"),
-            (F.col("_p") < F.col("story_id")).alias("_changed"),
-        ).checkpoint()
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    smallest = members.groupBy("band_key").agg(F.min("text_id").alias("b"))
+    links = members.join(smallest, "band_key").select(F.col("text_id").alias("a"), "b")
+    return connected_components(links).select(F.col("id").alias("text_id"), F.col("component").alias("story_id"))
 
 
 def story_clusters(spark: SparkSession, folder: str) -> DataFrame:

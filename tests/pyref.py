@@ -45,9 +45,9 @@ def count(v, present=True):
 def parse_time(s):
     if not isinstance(s, str):
         return None
-    for fmt in ("%b %d %H:%M:%S %z %Y",):
+    for fmt in ("%b %d %H:%M:%S +0000 %Y",):
         try:
-            return datetime.strptime(s[4:], fmt).astimezone(timezone.utc).replace(tzinfo=None)
+            return datetime.strptime(s[4:], fmt)
         except ValueError:
             pass
     m = re.fullmatch(r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(\.\d{1,6})?\+00:00", s)
