@@ -88,6 +88,8 @@ def test_repeated_spans_equal_all_strings(documents, empty, texts):
     found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["kept_sha256"]) for r in remove_repeated_spans(documents).collect()}
     assert found == expected
     assert remove_repeated_spans(empty).count() == 0
+    unnamed = documents.select(F.lit(None).cast("long").alias("doc_id"), "text").where(F.length("text") > 60)
+    assert not remove_repeated_spans(unnamed.unionByName(documents.select("doc_id", "text").limit(5))).where("n_removed > 0 and doc_id is null").count()
 
 
 def test_bpe_equals_the_library(documents, empty, texts):
