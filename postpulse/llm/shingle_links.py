@@ -104,12 +104,12 @@ def _whole_sets(batches):
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, similarity`` of the distinct pairs, on whole sets."""
+    """``a, b, shared, similarity, linked`` of the distinct pairs, on whole sets."""
     shared = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
             .select("a", "b", F.size("sa").alias("na"), F.size("sb").alias("nb"), shared.alias("shared"))
-            .select("a", "b", (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("similarity"),
+            .select("a", "b", "shared", (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("similarity"),
                     (100 * F.col("shared") >= 80 * (F.col("na") + F.col("nb") - F.col("shared"))).alias("linked")))
 
 
@@ -163,10 +163,12 @@ def _pivot_links(postings: DataFrame, known: DataFrame, sets: DataFrame, links:
     possible = ("fx.id <> fy.id and (fx.component is null or fy.component is null or fx.component <> fy.component)"
                 " and 9 * least(fx.known, fy.known) >= 4 * (fx.size + fy.size)")
     pair = [F.greatest("fx.id", "fy.id").alias("a"), F.least("fx.id", "fy.id").alias("b")]
-    inside = seen.where("linked").select("b", F.col("a").alias("x"), F.col("similarity").alias("sx")).join(about("x"), "x")
-    rim = (seen.where("not linked and similarity >= 0.59")
-           .select("b", F.col("a").alias("y"), F.col("similarity").alias("sy")).join(about("y"), "y"))
-    circles = rim.join(inside, (rim["b"] == inside["b"]) & F.expr(f"sx - sy < 0.201 and {possible}")).select(*pair)
+    # What two sets share lies in the pivot or outside it, and in either part the one with less limits it.
+    enough = "9 * (least(px, py) + least(fx.known - px, fy.known - py)) >= 4 * (fx.size + fy.size)"
+    side = lambda name: [F.col("a").alias(name), F.col("similarity").alias(f"s{name}"), F.col("shared").alias(f"p{name}")]
+    inside = seen.where("linked").select("b", *side("x")).join(about("x"), "x")
+    rim = seen.where("not linked and similarity >= 0.59").select("b", *side("y")).join(about("y"), "y")
+    circles = rim.join(inside, (rim["b"] == inside["b"]) & F.expr(f"sx - sy < 0.201 and {possible} and {enough}")).select(*pair)
     left = (rest.withColumnRenamed("id", "x").join(about("x"), "x")
             .join(rest.withColumnRenamed("id", "y").join(about("y"), "y"), "shingle").where(f"x > y and {possible}").select(*pair))
     last = circles.unionByName(left).distinct().join(seen, ["a", "b"], "left_anti")
