@@ -7,12 +7,13 @@ any non-whitespace after the object rejects the line.
 
 Spark's JSON reader ignores text after the first value, so validity is
 checked twice on the JVM: the line is parsed inside an object wrapper
-``{"v": line}`` (this is also the parse that extracts the fields) and
-counted inside an array wrapper ``[line]``.  Text after the object breaks
-at least one of the two wrappers, whatever it starts with.
+``{"v": line}`` and counted inside an array wrapper ``[line]``.  Text after
+the object breaks at least one of the two wrappers, whatever it starts with.
 
 Members are read as ``VARIANT`` so their JSON types survive: a count of
-``"12.5"`` (a string) differs from ``12.7`` (a number).
+``"12.5"`` (a string) differs from ``12.7`` (a number).  A variant can't hold
+an object that repeats a member, so the author's members are read as fields,
+and whether a line is valid doesn't depend on the parse that reads variants.
 """
 
 from __future__ import annotations
@@ -30,20 +31,29 @@ JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
-POST_MEMBERS = ("id_str", "created_at", "text", "lang", "user", "favorite_count", "retweet_count")
+POST_MEMBERS = ("id_str", "created_at", "text", "lang", "favorite_count", "retweet_count")
 
 _WRAPPED_SCHEMA = (
-    "v struct<" + ", ".join(f"{m}: variant" for m in POST_MEMBERS) + ">, _corrupt_record string"
+    "v struct<" + ", ".join(f"{m}: variant" for m in POST_MEMBERS)
+    + ", user: struct<screen_name: variant, location: variant>>"
 )
 
 
-def _object_wrapped(value: Column) -> Column:
-    return F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), _WRAPPED_SCHEMA, JSON_OPTIONS)
+def _object_wrapped(value: Column, schema: str = _WRAPPED_SCHEMA) -> Column:
+    return F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), schema, JSON_OPTIONS)
+
+
+def is_json_object(value: Column) -> Column:
+    """True when ``value`` holds exactly one JSON object, whatever its members are."""
+    parsed = _object_wrapped(value, "v struct<_probe: string>, _corrupt_record string")
+    return F.coalesce(
+        parsed["_corrupt_record"].isNull() & parsed["v"].isNotNull() & single_json_value(value), F.lit(False)
+    )
 
 
 def single_json_value(value: Column) -> Column:
     """True when ``value`` holds no more than one JSON value (syntax checked)."""
-    arr = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<struct<_probe: int>>", JSON_OPTIONS)
+    arr = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<struct<_probe: string>>", JSON_OPTIONS)
     return F.coalesce(F.size(arr) == 1, F.lit(False))
 
 
@@ -68,20 +78,15 @@ def variant_count(v: Column) -> Column:
 def decode_post(value: Column) -> Column:
     """Struct ``(is_object, post_id, created_at, text, lang, screen_name,
     location, favorite_count, retweet_count)`` decoded from a JSON line."""
-    parsed = _object_wrapped(value)
-    v = parsed["v"]
-    is_object = (
-        parsed["_corrupt_record"].isNull() & v.isNotNull() & single_json_value(value)
-    )
-    user = v["user"]
+    v = _object_wrapped(value)["v"]
     return F.struct(
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
+        is_json_object(value).alias("is_object"),
         variant_string(v["id_str"]).alias("post_id"),
         parse_created_at(variant_string(v["created_at"])).alias("created_at"),
         variant_string(v["text"]).alias("text"),
         variant_string(v["lang"]).alias("lang"),
-        variant_string(F.try_variant_get(user, "$.screen_name", "variant")).alias("screen_name"),
-        variant_string(F.try_variant_get(user, "$.location", "variant")).alias("location"),
+        variant_string(v["user"]["screen_name"]).alias("screen_name"),
+        variant_string(v["user"]["location"]).alias("location"),
         variant_count(v["favorite_count"]).alias("favorite_count"),
         variant_count(v["retweet_count"]).alias("retweet_count"),
     )
@@ -89,11 +94,9 @@ def decode_post(value: Column) -> Column:
 
 def decode_wire(value: Column) -> Column:
     """Struct ``(is_object, text, created_at_text)`` of a two-field wire message."""
-    parsed = _object_wrapped(value)
-    v = parsed["v"]
-    is_object = parsed["_corrupt_record"].isNull() & v.isNotNull() & single_json_value(value)
+    v = _object_wrapped(value, "v struct<text: variant, created_at: variant>")["v"]
     return F.struct(
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
+        is_json_object(value).alias("is_object"),
         variant_string(v["text"]).alias("text"),
         variant_string(v["created_at"]).alias("created_at"),
     )

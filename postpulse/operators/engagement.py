@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import fold_location
 from postpulse.operators.ordering import expand_counts, largest_running_values, top_k
+from postpulse.sources.storage import materialize
 
 BEST_COLUMNS = ("text", "favorite_count", "screen_name", "retweet_count")
 
@@ -112,9 +113,8 @@ def running_best_per_text(rows: DataFrame, order: Sequence[Column], num_partitio
     keys for the boundaries, so a text holding a large share of all rows
     spans several partitions.  Each (text, partition) run is replayed with
     a running window, and the best row of the text's earlier partitions is
-    carried in from a small per-run aggregate.  Both read the same range
-    partitioning: its boundaries are sampled from ``rows`` in scan order,
-    which is fixed for a table or file scan.
+    carried in from a small per-run aggregate.  Both must see the same
+    boundaries, so the ranged rows are computed once and stored.
     """
     n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Rows tied in arrival order are replayed in the tie-break order of
@@ -125,7 +125,8 @@ def running_best_per_text(rows: DataFrame, order: Sequence[Column], num_partitio
         F.struct(_best_key(order).alias("k"), _best_row().alias("r")).alias("_kr"),
     )
     order_cols = [F.col(f"_o{i}") for i in range(len(replay_order))]
-    ranged = keyed.repartitionByRange(n, F.col("text"), *order_cols).withColumn("_run", F.spark_partition_id())
+    ranged = materialize(
+        keyed.repartitionByRange(n, F.col("text"), *order_cols).withColumn("_run", F.spark_partition_id()))
     local_w = (
         Window.partitionBy("text", "_run").orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

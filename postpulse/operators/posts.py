@@ -38,10 +38,11 @@ _BLANK = r"^[ \t\r\n]*$"
 
 def _valid_json(value: Column) -> Column:
     # Any single JSON value, not only objects; runs on rejected lines only.
+    # As strings, values may repeat members at any depth.
     in_object = F.from_json(
-        F.concat(F.lit('{"v":'), value, F.lit("}")), "v variant, _corrupt_record string", JSON_OPTIONS
+        F.concat(F.lit('{"v":'), value, F.lit("}")), "v string, _corrupt_record string", JSON_OPTIONS
     )
-    in_array = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<variant>", JSON_OPTIONS)
+    in_array = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", JSON_OPTIONS)
     return (F.size(in_array) == 1) & in_object["_corrupt_record"].isNull()
 
 

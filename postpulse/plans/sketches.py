@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import keywords
-from postpulse.operators.ordering import top_k
+from postpulse.operators.ordering import expand_counts, top_k
 from postpulse.tables import read_table
 
 # HyperLogLog++ relative standard deviation for distinct counts.
@@ -62,5 +62,17 @@ def approx_top_keywords(spark: SparkSession, folder: str, k: int = 20) -> DataFr
 
 
 def sample_posts(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A repeatable Bernoulli sample of archived rows: each kept with probability ``fraction``."""
-    return _tweets(spark, folder).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A repeatable Bernoulli sample of archived rows: each kept with probability ``fraction``.
+
+    A hash of the row's content, the seed and the copy's number among equal
+    rows decides, so the sample doesn't depend on how the table is split.
+    Only hashes of all rows are shuffled, and then the rows of the sample.
+    """
+    rows = _tweets(spark, folder)
+    # JSON names the members that are there, so rows with nulls in different places differ.
+    marked = rows.withColumn("_row", F.xxhash64(F.to_json(F.struct(*rows.columns))))
+    counts = marked.groupBy("_row").agg(F.count(F.lit(1)).alias("_n"))
+    draw = F.pmod(F.xxhash64("_row", "_copy", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    drawn = expand_counts(counts, ["_row"], "_n", "_copy").where(draw < fraction).groupBy("_row").agg(F.count(F.lit(1)).alias("_kept"))
+    return (marked.join(drawn, "_row").dropDuplicates()
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_kept"))).select(*rows.columns))
