@@ -173,24 +173,25 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
     Ids must be whole numbers and distinct; a document without one stays whole
     and is no other's earlier copy.
     """
-    everything = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    # All joins below read this in the same way, so Spark shuffles the texts once.
+    everything = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("content"))
+    # Both joins with the texts read them in the same way, so Spark shuffles them once.
     texts = everything.where("id is not null")
     # Of equal texts the first stands for all: whatever the others hold, it holds earlier.
-    marks = texts.select("id", F.unhex(F.md5("text")).alias("digest"), F.octet_length("text").alias("last"))
+    marks = texts.select("id", F.unhex(F.md5("content")).alias("digest"), F.octet_length("content").alias("last"))
     firsts = marks.groupBy("digest").agg(F.min("id").alias("id"))
     copies = (marks.join(firsts.withColumnRenamed("id", "earliest"), "digest")
               .where((F.col("id") > F.col("earliest")) & (F.col("last") >= LENGTH)).select("id", F.lit(0).alias("first"), "last"))
     same = Window.partitionBy("anchor")
-    shared = (texts.join(firsts.select("id"), "id", "left_semi").select("id", "text").mapInArrow(_anchor_rows, "id long, anchor long")
+    shared = (texts.mapInArrow(_anchor_rows, "id long, anchor long")
               .select("*", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
-              .where("low < high").groupBy("id").agg(F.collect_list("anchor").alias("shared")))
-    passages = (texts.join(shared, "id").select("id", "text", "shared")
+              .where("low < high").groupBy("id").agg(F.collect_list("anchor").alias("shared"))
+              .join(firsts.select("id"), "id", "left_semi"))
+    passages = (texts.join(shared, "id").select("id", "content", "shared")
                 .mapInArrow(_passages, "id long, anchor long, start int, passage binary"))
     spans = (passages.repartition("anchor").sortWithinPartitions("anchor", "id")
              .mapInArrow(_repeats, "id long, first int, last int").unionByName(copies)
              .groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    return (texts.join(spans, "id", "left").select("id", "text", "spans")
+    return (texts.join(spans, "id", "left").select("id", "content", "spans")
             .unionByName(everything.where("id is null"), allowMissingColumns=True)
             .mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
             .withColumnRenamed("id", id_column))
