@@ -122,34 +122,33 @@ def parse_topic_posts(records: DataFrame, topic: str = "posts.full") -> DataFram
     )
 
 
-def snapshot_order(fetched_at: Column, favorite_count: Column, retweet_count: Column, text: Column,
-                   created_at: Column, lang: Column) -> Column:
+#: What decides between fetches of one post made at the same time, after the counts; smaller first.
+SNAPSHOT_TIES = ("text", "created_at", "lang", "id", "user", "entities")
+
+
+def snapshot_order(columns: list[str]) -> Column:
     """Sort key whose minimum is the fetch a post table keeps.
 
-    Later ``fetched_at`` first, then greater likes, greater reposts (unknown
-    counts last) and text ascending (unknown last).  Copies that tie on all of these prefer
-    a known creation time and language, so the choice never depends on how
-    rows are partitioned.
+    Later ``fetched_at`` first, then greater likes, greater reposts, then the
+    columns of ``SNAPSHOT_TIES`` ascending, each with nulls last.  Together
+    they are the whole row, so the choice never depends on the rows' order.
     """
     max_long = F.lit(9223372036854775807)
+    ties = [c for name in SNAPSHOT_TIES if name in columns for c in (F.col(name).isNull().alias(f"{name}_null"), F.col(name))]
     return F.struct(
-        (-F.unix_micros(fetched_at)).alias("f"),
-        F.coalesce(F.bitwise_not(favorite_count), max_long).alias("l"),
-        F.coalesce(F.bitwise_not(retweet_count), max_long).alias("r"),
-        text.isNull().alias("tn"), text.alias("t"),
-        created_at.isNull().alias("cn"), created_at.alias("c"),
-        lang.isNull().alias("ln"), lang.alias("g"),
+        (-F.unix_micros("fetched_at")).alias("f"),
+        F.coalesce(F.bitwise_not("favorite_count"), max_long).alias("l"),
+        F.coalesce(F.bitwise_not("retweet_count"), max_long).alias("r"),
+        *ties,
     )
 
 
 def latest_fetches(tweets: DataFrame) -> DataFrame:
     """One row per ``id_str``: its most recent fetch, all columns unchanged."""
     cols = tweets.columns
-    key = snapshot_order(F.col("fetched_at"), F.col("favorite_count"), F.col("retweet_count"), F.col("text"),
-                         F.col("created_at"), F.col("lang") if "lang" in cols else F.lit(None).cast("string"))
     return (
         tweets.groupBy("id_str")
-        .agg(F.min_by(F.struct(*cols), key).alias("_row"))
+        .agg(F.min_by(F.struct(*cols), snapshot_order(cols)).alias("_row"))
         .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
     )
 

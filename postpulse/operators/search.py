@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import words
 from postpulse.operators.ordering import row_number_in_groups
-from postpulse.operators.posts import latest_fetches
+from postpulse.operators.posts import SNAPSHOT_TIES, latest_fetches
 from postpulse.functions.timestamps import parse_created_at
 from postpulse.sources.storage import materialize
 from postpulse.tables import id_number, planned_bytes
@@ -45,8 +45,7 @@ def clamp_results(max_results) -> "F.Column":
 def candidates(tweets: DataFrame, searches: DataFrame | None = None) -> DataFrame:
     """One searchable row per post: its latest fetch, if its creation time is readable.
 
-    Only the columns a search returns are carried through the shuffle that
-    picks the latest fetch.  Given ``searches`` and an archive of at least
+    It is the same fetch that the post table keeps.  Given ``searches`` and an archive of at least
     ``PREFILTER_MIN_BYTES`` (as planned), only posts with some fetch holding
     some query word enter that shuffle: a post whose latest fetch matches
     has such a fetch, so nothing that can match is lost.
@@ -58,15 +57,12 @@ def candidates(tweets: DataFrame, searches: DataFrame | None = None) -> DataFram
             any_word = F.arrays_overlap(words(F.col("text")), F.array(*[F.lit(w) for w in vocab]))
             hit_ids = tweets.where(F.coalesce(any_word, F.lit(False))).select("id_str").distinct()
             tweets = tweets.join(hit_ids, "id_str", "left_semi")
-    flat = tweets.select(
-        "id_str", "created_at", "text",
-        F.col("user.screen_name").alias("screen_name"), F.col("user.location").alias("location"),
-        "favorite_count", "retweet_count", "fetched_at",
-    )
-    return latest_fetches(flat).select(
+    fetches = tweets.select(
+        "id_str", "favorite_count", "retweet_count", "fetched_at", *[c for c in SNAPSHOT_TIES if c in tweets.columns])
+    return latest_fetches(fetches).select(
         "id_str",
         parse_created_at(F.col("created_at")).alias("created_at"),
-        "text", "screen_name", "location",
+        "text", F.col("user.screen_name").alias("screen_name"), F.col("user.location").alias("location"),
         F.coalesce("favorite_count", F.lit(0)).alias("favorite_count"),
         F.coalesce("retweet_count", F.lit(0)).alias("retweet_count"),
         id_number(F.col("id_str")).alias("id_num"),

@@ -3,22 +3,24 @@
 A post's score is the sum of the lexicon weights of its word occurrences
 (words of the lower-cased text, no normalization); the label is the sign.
 
-The lexicon is a lookup table.  When it is small enough (a size checked
-before use) it is turned into a map literal, so scoring is a projection
-with no shuffle at all; a larger lexicon is joined on words instead, and
-the weights are summed per post.
+The lexicon travels in the plan as a hash table: an array with about one word
+per place, found by the word's checksum.  Scoring is a projection without a
+shuffle, takes the same time for any number of words, and works on tables and
+streams alike.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import words
 
 LABELS = ("Positive", "Neutral", "Negative")
-# Above this many entries the lexicon is joined instead of inlined.
-INLINE_LEXICON_LIMIT = 20_000
 
 
 def label(score: Column) -> Column:
@@ -26,38 +28,26 @@ def label(score: Column) -> Column:
     return F.when(score > 0, "Positive").when(score < 0, "Negative").otherwise("Neutral")
 
 
-def _inline_lexicon(lexicon: DataFrame) -> Column | None:
-    small = lexicon.select("word", "weight").limit(INLINE_LEXICON_LIMIT + 1).collect()
-    if len(small) > INLINE_LEXICON_LIMIT:
-        return None
-    if not small:
-        return F.create_map().cast("map<string,bigint>")
-    entries = []
-    for row in small:
-        entries += [F.lit(row["word"]), F.lit(int(row["weight"])).cast("long")]
-    return F.create_map(*entries)
+def _word_weight(lexicon: DataFrame):
+    """A function from a word to its weight, null for words that ``lexicon`` lacks."""
+    weights: Counter[str] = Counter()
+    for word, weight in lexicon.select("word", F.col("weight").cast("long")).dropna().collect():
+        weights[word] += weight
+    places: list[dict[str, int]] = [{} for _ in range(max(1, len(weights)))]
+    for word, weight in weights.items():
+        places[zlib.crc32(word.encode()) % len(places)][word] = weight
+    table = F.from_json(F.lit(json.dumps(places)), "array<map<string,bigint>>")
+    return lambda word: F.try_element_at(F.get(table, (F.crc32(word) % len(places)).cast("int")), word)
 
 
 def score_posts(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
-    """``posts`` plus ``score`` (bigint) and ``sentiment``; one row per input row."""
-    lookup = _inline_lexicon(lexicon)
-    if lookup is not None:
-        weights = F.transform(words(F.col(text_col)), lambda w: F.coalesce(F.try_element_at(lookup, w), F.lit(0).cast("long")))
-        score = F.coalesce(F.aggregate(weights, F.lit(0).cast("long"), lambda acc, x: acc + x), F.lit(0).cast("long"))
-        return posts.withColumn("score", score).withColumn("sentiment", label(F.col("score")))
-    # One pass: every post carries its columns through the word join, and
-    # the per-post sum regroups them; a row id keeps repeated rows apart.
-    cols = posts.columns
-    exploded = posts.withColumn("_row", F.monotonically_increasing_id()).select(
-        "_row", F.struct(*cols).alias("_post"), F.explode_outer(words(F.col(text_col))).alias("word"),
-    )
-    weights = lexicon.select("word", F.col("weight").cast("long").alias("weight"))
-    scored = (
-        exploded.join(weights, "word", "left")
-        .groupBy("_row")
-        .agg(F.first("_post").alias("_post"), F.coalesce(F.sum("weight"), F.lit(0).cast("long")).alias("score"))
-    )
-    return scored.select("_post.*", "score").withColumn("sentiment", label(F.col("score")))
+    """``posts`` plus ``score`` (bigint) and ``sentiment``; one row per input row.
+
+    Weights of a word that ``lexicon`` lists twice add up.
+    """
+    weight, none = _word_weight(lexicon), F.lit(0).cast("long")
+    score = F.aggregate(words(F.col(text_col)), none, lambda total, word: total + F.coalesce(weight(word), none))
+    return posts.withColumn("score", F.coalesce(score, none)).withColumn("sentiment", label(F.col("score")))
 
 
 def label_counts(labelled: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from postpulse.operators.engagement import running_best_per_text
-from postpulse.operators.posts import decode_lines, reject_lines
+from postpulse.operators.posts import decode_lines, latest_fetches, reject_lines
 from postpulse.plans.sketches import sample_posts
+from postpulse.sources.lines import read_lines
 
 SCHEMA = "path string, line_no long, value string"
 
@@ -47,3 +48,19 @@ def test_running_best_without_exchange_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert found == sorted(expected)
+
+
+def test_byte_order_marks_at_the_start_of_files(spark, tmp_path):
+    mark = "\ufeff"
+    files = {"a": f"{mark}one\ntwo\n", "b": f"{mark}one\ntwo", "c": "one\ntwo", "d": f"one\n{mark}two\n", "e": f"{mark}{mark}\n"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    found = {(r["path"], r["line_no"]): r["value"] for r in read_lines(spark, str(tmp_path)).collect()}
+    assert found == {(n, i): line for n, text in files.items() for i, line in enumerate(text.removesuffix("\n").split("\n"), 1)}
+
+
+def test_latest_fetch_ignores_the_order_of_rows(spark):
+    rows = [("1", 5, place) for place in ("Oslo", "Lima", None)]
+    tweets = lambda order: spark.createDataFrame(order, "id_str string, favorite_count long, place string").selectExpr(
+        "id_str", "favorite_count", "1L as retweet_count", "timestamp'2026-02-14 20:00:00' as fetched_at", "named_struct('location', place) as user").coalesce(1)
+    assert latest_fetches(tweets(rows)).collect() == latest_fetches(tweets(rows[::-1])).collect()

@@ -1,4 +1,4 @@
-"""Lexicon scoring rules, on both the inlined-lexicon and the joined-lexicon paths."""
+"""Lexicon scoring rules, with small and large lexicons."""
 
 from __future__ import annotations
 
@@ -7,15 +7,15 @@ import pytest
 from postpulse.operators import sentiment
 
 
-@pytest.mark.parametrize("inline_limit", [20_000, 1])
-def test_scores_and_labels(spark, inline_limit, monkeypatch):
-    monkeypatch.setattr(sentiment, "INLINE_LEXICON_LIMIT", inline_limit)
+@pytest.mark.parametrize("more_words", [0, 25_000])
+def test_scores_and_labels(spark, more_words):
     # Made-up posts: repeated rows, case, punctuation, a null and an empty text.
     posts = spark.createDataFrame(
         [(1, "LOVE it"), (2, "love, love"), (2, "love, love"), (3, "unloved hate"), (4, None), (5, ""),
          (6, "Hate hate love")],
         "id int, text string")
-    lex = spark.createDataFrame([("love", 2), ("hate", -1)], "word string, weight int")
+    more = [(f"w\u00e9{i}", 5) for i in range(more_words)]
+    lex = spark.createDataFrame([("love", 2), ("hate", -1), (None, 3), *more], "word string, weight int")
     got = sorted((r.id, r.score, r.sentiment) for r in sentiment.score_posts(posts, lex).collect())
     assert got == [(1, 2, "Positive"), (2, 4, "Positive"), (2, 4, "Positive"), (3, -1, "Negative"),
                    (4, 0, "Neutral"), (5, 0, "Neutral"), (6, 0, "Neutral")]
