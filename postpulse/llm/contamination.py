@@ -9,6 +9,8 @@ edit distance of Myers.  Case and white space don't count.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -99,17 +101,19 @@ def find_test_items(documents: DataFrame, items: DataFrame, id_column: str = "do
                 for doc, i, j in zip(ids, bounds[:-1], bounds[1:], strict=True):
                     text = plain(bytes(data[i:j]).decode()) if places else ""
                     best: dict[int, int] = {}
-                    seen: dict[int, int] = {}
+                    looked: dict[int, list[int]] = {}
                     for end, (length, where) in automaton.iter(text) if text else ():
                         for number, start in where:
                             pattern, budget = patterns[number]
-                            first = end + 1 - length - start - budget
-                            # Pieces of one copy point to about the same place, which needs one look.
-                            if best.get(number) == 0 or seen.get(number, -1) >= first + 2 * budget + pattern.length:
+                            # Where the item would begin; with its edits a copy reaches at most ``budget`` further on both sides.
+                            begin = end + 1 - length - start
+                            # A look covers every copy that begins up to ``budget`` before or twice that after its own place.
+                            begins = looked.setdefault(number, [])
+                            near = bisect_left(begins, begin - 2 * budget)
+                            if best.get(number) == 0 or near < len(begins) and begins[near] <= begin + budget:
                                 continue
-                            last = first + 4 * budget + pattern.length
-                            edits = pattern.distance(text[max(0, first - budget) : last])
-                            seen[number] = last
+                            edits = pattern.distance(text[max(0, begin - 2 * budget) : begin + pattern.length + 3 * budget])
+                            insort(begins, begin)
                             if edits <= min(budget, best.get(number, budget)):
                                 best[number] = edits
                     for number, edits in best.items():

@@ -193,6 +193,15 @@ def test_items_are_found_with_edits(spark, documents, empty):
     assert find_test_items(documents, items.where("false")).count() == 0 == find_test_items(empty, items).count()
 
 
+def test_items_that_repeat_a_phrase_are_found_with_edits(spark):
+    phrase, end = "red foxes run", "past old barns"
+    item = phrase + phrase + end
+    texts = [f"so {phrase.replace('x', 'k')}{phrase}{end} it went", f"so {phrase}{phrase.replace('x', 'k')}{end}", f"{phrase * 3}{end}", phrase * 4]
+    found = find_test_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                            spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(0, 7, 1), (1, 7, 1), (2, 7, 0)}
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>"
             "<article><h1>Big &amp; old</h1><p>First   line<br>goes on <b>here</b>.<p>Second one, which is a bit longer.</article>"
