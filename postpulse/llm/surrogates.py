@@ -11,7 +11,8 @@ numbers their check sum, and numbers their country code.
 
 Surrogates are checked for collisions: no two values share one, and none is
 equal to a value that occurs in the corpus.  A value that loses a collision
-draws again; each draw after the third is one character longer, so this ends.
+draws again; each draw after the third is longer by one digit, or for names by
+one syllable, so this ends.
 """
 
 from __future__ import annotations
@@ -100,10 +101,13 @@ def _surrogate(key: str, attempt: int) -> Column:
     number = _same_format(value, digest, 1)
     body = F.regexp_replace(number, r"\d$", "")
     fixed = F.concat(body, (_check_sum(value) - _check_sum(F.concat(body, F.lit("0"))) + 200) % 10)
+    # Short names run out in a large corpus, so later draws have more syllables.
+    syllables = 3 + max(0, attempt - 2)
     names = F.lit(None).cast("string")
     for form, endings in _ENDINGS.items():
         script, gender = form.split()
-        made = F.initcap(F.concat(*[_pick(_SYLLABLES[script], _number(digest, i)) for i in range(3)], _pick(endings, _number(digest, 3))))
+        made = F.initcap(F.concat(*[_pick(_SYLLABLES[script], _number(digest, i)) for i in range(syllables)],
+                                  _pick(endings, _number(digest, syllables))))
         names = F.coalesce(names, F.when((kind == gender) & (value.rlike(r"\p{IsCyrillic}") == (script == "cyrillic")), made))
     drawn = (F.when(kind == "email", F.concat(_same_format(local, digest), F.lit("@"), _same_format(host, seed(domain)), top))
              .when(kind == "ip", octets).when(kind == "card", fixed)
@@ -111,7 +115,10 @@ def _surrogate(key: str, attempt: int) -> Column:
              .when(kind == "iban", _same_format(value, digest, 2)).when(kind.isin("woman", "man"), names)
              .otherwise(_same_format(value, digest)))
     extra = attempt - 2
-    return drawn if extra <= 0 else F.concat(_same_format(F.lit("7" * extra), seed(value, "more", attempt)), drawn)
+    if extra <= 0:
+        return drawn
+    longer = F.concat(_same_format(F.lit("7" * extra), seed(value, "more", attempt)), drawn)
+    return F.when(kind.isin("woman", "man"), drawn).otherwise(longer)
 
 
 def _values(pieces: Column, found: Column) -> Column:

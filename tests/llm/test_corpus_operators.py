@@ -130,6 +130,12 @@ def test_surrogates_hide_every_value_and_keep_what_belongs_together(spark, empty
     assert replace_personal_data(empty, "key").count() == 0
 
 
+def test_surrogates_of_many_names_are_names(spark):
+    values = spark.range(20_000).select(F.lit("woman").alias("kind"), F.format_string("Name%d", F.col("id")).alias("value"))
+    found = [r["surrogate"] for r in assign_surrogates(values, "key").collect()]
+    assert len(found) == 20_000 == len(set(found)) and all(re.fullmatch("[A-Z][a-z]+", name) for name in found)
+
+
 def test_surrogates_of_a_small_range_stay_distinct(spark):
     values = spark.range(900).select(F.lit("phone").alias("kind"), F.format_string("1-%03d", F.col("id")).alias("value"))
     found = assign_surrogates(values, "key").collect()
