@@ -2,7 +2,8 @@
 
 E-mail addresses, phone, card, account and social-security numbers, IP
 addresses, access secrets and names after a form of address are found by one
-pattern.  Each distinct value gets one surrogate for the whole corpus, derived
+pattern; further mentions of such a name in the same text are found by its
+words.  Each distinct value gets one surrogate for the whole corpus, derived
 from a secret key, so mentions of one person stay connected across documents
 and nobody without the key can derive the original.  A surrogate has the
 format of its original: digits for digits, letters of the same case and
@@ -27,24 +28,39 @@ MEN = "Mr|Herr|Monsieur|Señor|Sr|Signor|г-н|господин"
 _TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{WOMEN}|{MEN})\.?[ ]"
 _EDGE, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_HEX = r"[0-9A-Fa-f]{1,4}"
+_HEXES = rf"(?:{_HEX}(?::{_HEX}){{0,6}})?"
+
+#: One word of a name, or an initial; a genitive's 's is not part of it.
+_WORD = rf"{_EDGE}(?!(?:{WOMEN}|{MEN}){_END})\p{{Lu}}[\p{{L}}\p{{M}}]*(?:['’](?!s{_END})[\p{{L}}\p{{M}}]+)*"
+#: Words like "The" and "He" continue no name, and alone they mention nobody.
+_NO_NAME = (r"(?!(?i:an|and|are|as|at|but|by|for|from|had|has|have|he|her|his|how|if|in|is|it|its|my|no|not|of|on|or|our|she|so|that|the"
+            rf"|their|then|there|these|they|this|to|was|we|were|what|when|where|who|why|with|yes|you|your){_END})")
+_PARTICLE = r"(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|y)[ -]"
+_NAME = rf"{_WORD}(?:(?:(?<={_EDGE}\p{{Lu}})\.[ ]?|[ ]|-)(?:{_PARTICLE}){{0,3}}{_NO_NAME}{_WORD})*"
+#: A word that may mention somebody named elsewhere in the text.
+_MENTION = rf"{_NO_NAME}(?=\p{{Lu}}[\p{{L}}\p{{M}}'’]){_WORD}"
 
 #: What is replaced, by kind; the first pattern that a value fits names its kind.
 KINDS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}:])(?={_HEX}:|::)(?=[A-Fa-f:]{{0,39}}\d|(?:[A-Fa-f]{{1,4}}::?){{3}})"
+            rf"(?:(?:{_HEX}:){{7}}{_HEX}|{_HEXES}::{_HEXES})(?![\p{{L}}\p{{N}}:])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}"
-             r"|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
+             r"|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}|(?<![\d.,-])(?<!\d[ ])(?:\d{3}[ ]\d{3}[ ]\d{4}"
+             r"|(?=0|\(0)(?=\(?\d(?:[ )]{0,2}\d){8,12}(?![ ]?\d))(?:0\d{1,4}|\(0\d{1,4}\))(?:[ ]\d{2,8}){1,4}))(?!\d)",
     "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?!\d)",
     "iban": rf"{_EDGE}[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?{_END}",
     "secret": rf"(?:{_EDGE}(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}}|(?:AKIA|gh[pousr]_|sk-|xox[abp]-)[A-Za-z0-9_-]{{16,}}){_END}"
               r"|(?<=[\"'=: ])(?=[A-Za-z0-9+/_.=-]{8})(?<=(?i:token|secret|password|passwd|api.?key|access.?key)"
               r"[\"']?[ ]{0,3}[:=][ ]{0,3}[\"']?)[A-Za-z0-9+/_.=-]+)",
-    "name": rf"(?=\p{{Lu}})(?:(?<={_TITLE})|(?<={_TITLE}\p{{Lu}}[\p{{L}}'-]{{1,24}}[ ]))\p{{Lu}}[\p{{L}}'-]+",
+    "name": rf"(?=\p{{Lu}})(?<={_TITLE}){_NAME}",
 }
 PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
 #: Every value has one of these, and most texts have none.
-_HINT = rf"[@\d]|{WOMEN}|{MEN}|(?i:token|secret|passw|key)"
+_HINT = rf"[@\d]|::|{WOMEN}|{MEN}|(?i:token|secret|passw|key)"
 
 _SYLLABLES = {"latin": ["ba", "del", "fin", "gar", "hol", "ken", "lor", "mar", "nel", "per", "ros", "sten", "tor", "ver", "wil", "zan"],
               "cyrillic": ["бар", "вол", "гор", "дем", "зим", "кор", "лук", "мед", "нов", "пет", "рог", "сад", "тих", "ура", "фед", "юрь"]}
@@ -67,7 +83,7 @@ def _pick(values: list[str], number: Column) -> Column:
 
 def _same_format(text: Column, digest: Column, keep: Column | int = 0) -> Column:
     """Characters drawn from the digest, each of the original's class; the first ``keep`` stay."""
-    hexadecimal = text.rlike("^[0-9a-f]+$") | text.rlike("^[0-9A-F]+$")
+    hexadecimal = text.rlike("^[0-9a-f]+$") | text.rlike("^[0-9A-F]+$") | text.rlike("^[0-9A-Fa-f]*:[0-9A-Fa-f:]*$")
     classes = [("[0-9]", "0123456789"), ("[a-z]", "abcdefghijklmnopqrstuvwxyz"), ("[A-Z]", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
                (r"\p{IsCyrillic}", "абвгдежзиклмнопрстуфхцчшэюя"), (r"\p{L}", "áàâäçéèêëíìîïñóòôöúùûü")]
 
@@ -121,19 +137,43 @@ def _surrogate(key: str, attempt: int) -> Column:
     return F.when(kind.isin("woman", "man"), drawn).otherwise(longer)
 
 
-def _values(pieces: Column, found: Column) -> Column:
-    """``kind, value`` of each value found; ``pieces`` are the texts between them."""
-    def one(value: Column, i: Column) -> Column:
-        before = F.get(pieces, i)
-        title = F.when((before == " ") & (i > 0), F.get(pieces, i - 1)).otherwise(before)
-        kind = F.lit(None).cast("string")
-        for name in ("email", "ip", "ssn", "phone", "card", "iban"):
+def _initial(letter: Column, name: Column, key: str) -> Column:
+    """Another letter for an initial, the same one wherever the whole name is the same."""
+    number = _number(F.sha2(F.concat_ws("\u0000", F.lit(key), name, letter), 512), 0)
+    other = lambda letters: F.substring(F.lit(letters), (F.instr(F.lit(letters), letter) + number % (len(letters) - 1)) % len(letters) + 1, F.lit(1))
+    return F.when(letter.rlike(r"\p{IsCyrillic}"), other("АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ")).otherwise(other("ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+
+
+def _values(text: Column, key: str) -> Column:
+    """``before, kind, value`` of each value in the text, with the text before it; the last one holds the text's end only.
+
+    A name gives one value for each word.  Initials (kind ``initial``) are
+    surrogates already.  In texts with names all other capitalised words are
+    values of the kind ``word``, which may mention one of these names.
+    """
+    marked = lambda before, kind, value: F.struct(before.alias("before"), kind.alias("kind"), value.alias("value"))
+
+    def one(piece: Column, value: Column) -> Column:
+        title, kind = F.right(piece, F.lit(12)), F.lit(None).cast("string")
+        for name in ("email", "ip", "ipv6", "ssn", "phone", "card", "iban"):
             kind = F.coalesce(kind, F.when(value.rlike(f"^(?:{KINDS[name]})$"), F.lit(name)))
-        gender = F.when(F.right(title, F.lit(12)).rlike(rf"(?:{WOMEN})\.?[ ]$"), "woman").when(
-            F.right(title, F.lit(12)).rlike(rf"(?:{MEN})\.?[ ]$"), "man")
-        return F.struct(F.coalesce(kind, gender, F.lit("secret")).alias("kind"), value.alias("value"))
+        gender = F.when(title.rlike(rf"(?:{WOMEN})\.?[ ]$"), "woman").when(title.rlike(rf"(?:{MEN})\.?[ ]$"), "man")
+        return marked(piece, F.when(value.isNotNull(), F.coalesce(kind, gender, F.lit("secret"))), value)
+
+    def by_word(v: Column) -> Column:
+        before, kind, value = v["before"], v["kind"], v["value"]
+        person, pair = kind.isin("woman", "man"), lambda k, w: F.struct(k.alias("kind"), w.alias("value"))
+        words = F.transform(F.regexp_extract_all(value, F.lit(_WORD), F.lit(0)), lambda w: pair(
+            F.when(F.length(w) == 1, "initial").otherwise(kind), F.when(F.length(w) == 1, _initial(w, value, key)).otherwise(w)))
+        mentions = F.transform(F.regexp_extract_all(before, F.lit(_MENTION), F.lit(0)), lambda w: pair(F.lit("word"), w))
+        between = F.split(value, _WORD, -1)
+        rests = F.split(before, _MENTION, -1)
+        return F.zip_with(F.when(person, F.concat(rests, F.slice(between, F.lit(2), F.size(between) - 2))).otherwise(rests),
+                          F.concat(mentions, F.when(person, words).otherwise(F.array(pair(kind, value)))),
+                          lambda b, w: marked(b, w["kind"], w["value"]))
 
-    return F.transform(found, one)
+    found = F.zip_with(F.split(text, PATTERN, -1), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)), one)
+    return F.when(text.rlike(KINDS["name"]), F.flatten(F.transform(found, by_word))).otherwise(found)
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -167,17 +207,22 @@ def replace_personal_data(documents: DataFrame, key: str, text_column: str = "te
     names = [c for c in documents.columns if c != count_column]
 
     rows = documents.where(has).select(
-        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.sha2(text, 256).alias("mark"),
-        F.split(text, PATTERN, -1).alias("pieces"), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)).alias("found"))
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.sha2(text, 256).alias("mark"), _values(text, key).alias("values"))
     # Equal texts hold equal values at equal places, so copies are looked up once.
-    places = (rows.select("mark", F.posexplode(_values(F.col("pieces"), F.col("found"))).alias("place", "v"))
+    places = (rows.select("mark", F.posexplode("values").alias("place", "v")).where("v.kind is not null")
               .select("mark", "place", "v.kind", "v.value").distinct().checkpoint())
-    surrogates = assign_surrogates(places.select("kind", "value").distinct(), key)
-    by_text = (places.join(surrogates, ["kind", "value"]).groupBy("mark")
-               .agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "surrogate"))), lambda s: s["surrogate"]).alias("new")))
-    replaced = F.array_join(F.transform(F.col("pieces"), lambda piece, i: F.concat(
-        F.when(i == 0, "").otherwise(F.get(F.col("new"), i - 1)), piece)), "")
+    # A word alone stands for the person whom the text first names by it.
+    people = places.where(F.col("kind").isin("woman", "man")).groupBy("mark", "value").agg(F.min_by("kind", "place").alias("person"))
+    mentions = (places.where("kind = 'word'").join(people, ["mark", "value"], "left")
+                .select("mark", "place", F.coalesce("person", "kind").alias("kind"), "value"))
+    places = places.where("kind != 'word'").unionByName(mentions)
+    surrogates = assign_surrogates(places.where(~F.col("kind").isin("word", "initial")).select("kind", "value").distinct(), key)
+    by_text = (places.join(surrogates, ["kind", "value"], "left").groupBy("mark")
+               .agg(F.transform(F.array_sort(F.collect_list(F.struct("place", F.coalesce("surrogate", "value").alias("new")))), lambda s: s["new"]).alias("new"),
+                    F.count_if(F.col("kind") != "word").alias("replaced")))
+    replaced = F.array_join(F.transform(F.col("values"), lambda v, i: F.concat(
+        v["before"], F.coalesce(F.get(F.col("new"), i), F.lit("")))), "")
     changed = rows.join(by_text, "mark").select(
-        *[(replaced if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in names], *counted(F.size("new")))
+        *[(replaced if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in names], *counted(F.col("replaced")))
     kept = documents.where(~has).select(*[F.col(f"`{c}`") for c in names], *counted(F.lit(0)))
     return kept.unionByName(changed)

@@ -130,6 +130,23 @@ def test_surrogates_hide_every_value_and_keep_what_belongs_together(spark, empty
     assert replace_personal_data(empty, "key").count() == 0
 
 
+def test_surrogates_cover_whole_names_and_all_their_mentions(spark):
+    # All people and numbers are made up for the test.
+    rows = [(1, "Mr. John Fitzgerald Kennedy-Low met Mr. J. R. Smith. The end."), (2, "Smith? Mrs. Anna van der Smith came. Smith's dog saw Anna. The Paris dog."),
+            (3, "Smith is a trade."), (4, "Call 415 555 0132, 020 7946 0958 or (020) 7946 0958."), (5, "From 2001:db8::8a2e:370:7334 at 12:30:45, std::move, on 05 12 2024.")]
+    found = {r[0]: r for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key", count_column="n").collect()}
+    name = "([A-Z][a-z]+)"
+    assert re.fullmatch(rf"Mr\. {name} {name} {name}-{name} met Mr\. [A-Z]\. [A-Z]\. {name}\. The end\.", found[1]["text"])
+    match = re.fullmatch(rf"{name}\? Mrs\. {name} van der {name} came\. {name}'s dog saw {name}\. The Paris dog\.", found[2]["text"])
+    assert match and match[1] == match[3] == match[4] and match[2] == match[5]
+    assert not re.search("John|Fitz|Kennedy|Low|J\\.|Smith|Anna", found[1]["text"] + found[2]["text"])
+    assert found[3]["text"] == rows[2][1]
+    assert re.fullmatch(r"Call \d{3} \d{3} \d{4}, \d{3} \d{4} \d{4} or \(\d{3}\) \d{4} \d{4}\.", found[4]["text"])
+    assert not re.search("0132|0958", found[4]["text"])
+    assert re.fullmatch(r"From (?!2001)[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:\d{3}:\d{4} at 12:30:45, std::move, on 05 12 2024\.", found[5]["text"])
+    assert [found[i]["n"] for i in range(1, 6)] == [7, 5, 0, 3, 1]
+
+
 def test_surrogates_of_many_names_are_names(spark):
     values = spark.range(20_000).select(F.lit("woman").alias("kind"), F.format_string("Name%d", F.col("id")).alias("value"))
     found = [r["surrogate"] for r in assign_surrogates(values, "key").collect()]
