@@ -2,6 +2,8 @@
 
 Each stage reads what the one before it kept and returns the documents that it
 keeps, with the columns of ``documents``; the last one returns their tokens.
+The first stage numbers the rows (``row_id``), and the others tell them apart by
+that number, so a ``doc_id`` may be missing or occur several times.
 Stages are written as Parquet in between, so a lost executor costs no more than
 part of one stage.
 """
@@ -16,26 +18,35 @@ from postpulse.llm.bpe import encode_documents
 from postpulse.llm.contamination import find_test_items
 from postpulse.llm.quality_model import score_quality
 from postpulse.llm.shingle_links import near_duplicate_groups
+from postpulse.llm.stored import written
 from postpulse.llm.surrogates import replace_personal_data
 from postpulse.sources.storage import fresh_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scores = score_quality(docs, queries.table(spark, folder, "labels"))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_semi")
+    # Written first: numbers made anew for each reading could differ.
+    docs = written(docs.withColumn("row_id", F.monotonically_increasing_id()))
+    scores = score_quality(docs, queries.table(spark, folder, "labels"), row_column="row_id")
+    return docs.join(scores.where("predicted = 1").select("row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Missing ids come last, and of equal ids the first row stays.  Documents
+    without words are in no group and all stay.
+    """
+    groups = near_duplicate_groups(docs, id_column="row_id").join(docs.select("row_id", "doc_id"), "row_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    kept = groups.groupBy("component_id").agg(F.min_by("row_id", order).alias("row_id")).select("row_id")
+    return docs.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    found = find_test_items(docs, queries.table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    found = find_test_items(docs, queries.table(spark, folder, "benchmark"), id_column="row_id")
+    return docs.join(found.select("row_id").distinct(), "row_id", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

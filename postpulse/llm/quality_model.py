@@ -90,12 +90,14 @@ def train(bags: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray)
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  label_column: str = "quality", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                  label_column: str = "quality", sample_rows: int = SAMPLE_ROWS, row_column: str | None = None) -> DataFrame:
     """``id_column, held_out, score, predicted`` for every document.
 
     ``score`` is the probability of label 1.  Labels of a third of the documents
     (those with a remainder of 1 of their id's CRC-32 by 3) are held out from
-    training.  Null and empty texts are scored like any other.
+    training.  Null and empty texts are scored like any other.  Where ids may be
+    missing or repeated, ``row_column`` names a column that tells rows apart; the
+    result is then ``row_column, score, predicted``.
     """
     held_out = lambda c: F.crc32(F.col(c).cast("string").cast("binary")) % 3 == 1
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -104,7 +106,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc
               .orderBy(F.xxhash64("id"), "id").limit(sample_rows))
     sample = (texts.join(F.broadcast(chosen.select("id")), "id", "left_semi")
               .mapInArrow(_bags, "id long, bag binary, shares binary").join(F.broadcast(chosen), "id").toPandas())
-    sample = sample.sort_values("id", ignore_index=True) if len(sample) else pd.DataFrame({"bag": [], "shares": [], "label": []})
+    sample = sample.sort_values(["id", "bag"], ignore_index=True) if len(sample) else pd.DataFrame({"bag": [], "shares": [], "label": []})
     odds, bias = train([np.frombuffer(b, np.uint16) for b in sample["bag"]],
                        [np.frombuffer(b, np.float32) for b in sample["shares"]], sample["label"].to_numpy(int))
     odds = odds.astype(np.float32)
@@ -121,6 +123,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc
                 chance = 1 / (1 + np.exp(-(total / (NEUTRAL + count) + bias)))
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(chance)], ["id", "score"])
 
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    if row_column:
+        rows = documents.select(F.col(row_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+        return rows.mapInArrow(score, "id long, score double").select(F.col("id").alias(row_column), "score", predicted)
     scored = texts.mapInArrow(score, "id long, score double")
-    return scored.select(F.col("id").alias(id_column), F.coalesce(held_out("id"), F.lit(False)).alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select(F.col("id").alias(id_column), F.coalesce(held_out("id"), F.lit(False)).alias("held_out"), "score", predicted)

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postpulse.llm.bpe import WordBpe, cut, encode_documents
 from postpulse.llm.contamination import Pattern, find_test_items
 from postpulse.llm.lexicon import Lexicon, compile_lexicon
@@ -171,6 +172,19 @@ def test_quality_is_learned(spark, empty):
     assert len(scored) == 121 and score_quality(empty, labels.where("false")).count() == 0
 
 
+def test_pipeline_tells_rows_apart_without_ids(spark, tmp_path):
+    say = lambda word: " ".join(f"{word}{i}" for i in range(30))
+    rows = [(None, say("a")), (None, say("b")), (5, say("c")), (5, say("c")), (5, say("d")), (3, say("a")), (7, f"x {say('e')}"), (None, None)]
+    spark.createDataFrame([(5, 1), (3, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, say("e"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES[:3]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{i}")
+        docs = spark.read.parquet(f"{tmp_path}/{i}")
+    found = Counter((r["doc_id"], r["text"]) for r in docs.collect())
+    assert found == Counter([(None, say("b")), (5, say("c")), (5, say("d")), (3, say("a")), (None, None)])
+
+
 def test_repeats_equal_all_suffix_pairs():
     rng = random.Random(2)
     for _ in range(150):
