@@ -132,6 +132,16 @@ def train_sentiment_classifier(spark: SparkSession, folder: str, model_dir: str
 
 # ------------------------------------------------------------------ topics
 
+def topic_pipeline(k: int, max_iter: int, seed: int) -> Pipeline:
+    """Word counts over every word of the texts, then LDA in which each step draws as many texts as there are."""
+    return Pipeline(stages=[
+        RegexTokenizer(inputCol="text", outputCol="_words", pattern=WORD_PATTERN, gaps=False, toLowercase=True),
+        StopWordsRemover(inputCol="_words", outputCol="_kept", stopWords=list(STOP_WORDS)),
+        CountVectorizer(inputCol="_kept", outputCol="features", vocabSize=(1 << 31) - 1, minDF=1),
+        LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, topicDistributionCol="_dist"),
+    ])
+
+
 def discover_topics(spark: SparkSession, folder: str, k: int = 8, max_iter: int = 30, seed: int = 7) -> DataFrame:
     """Latent topics of the archive (LDA over words) and each post's main topic.
 
@@ -139,14 +149,8 @@ def discover_topics(spark: SparkSession, folder: str, k: int = 8, max_iter: int
     ``topic_terms`` are the topic's five strongest words.
     """
     texts = _latest_texts(read_table(spark, folder, "tweets"))
-    pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="_words", pattern=WORD_PATTERN, gaps=False, toLowercase=True),
-        StopWordsRemover(inputCol="_words", outputCol="_kept", stopWords=list(STOP_WORDS)),
-        CountVectorizer(inputCol="_kept", outputCol="features", vocabSize=1 << 14, minDF=3),
-        LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", topicDistributionCol="_dist"),
-    ])
-    model = pipeline.fit(texts)
-    # The vocabulary is model metadata, bounded by vocabSize.
+    model = topic_pipeline(k, max_iter, seed).fit(texts)
+    # The vocabulary is model metadata: Spark's driver holds every distinct word with its k weights.
     vocab = spark.createDataFrame(list(enumerate(model.stages[2].vocabulary)), "idx int, term string")
     described = model.stages[3].describeTopics(5).select(
         F.col("topic").cast("int").alias("topic"), F.posexplode("termIndices").alias("pos", "idx"))

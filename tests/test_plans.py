@@ -7,7 +7,7 @@ import os
 
 from conftest import data_root
 from postpulse.operators import sentiment
-from postpulse.plans import archive, topics
+from postpulse.plans import archive, learn, topics
 from postpulse.tables import read_table
 
 
@@ -47,3 +47,10 @@ def test_changelog_top_k_expands_only_leaders(spark):
     plan = _plan(archive.top_keyword_updates(spark, _folder()))
     assert "TakeOrderedAndProject" in plan
     assert "Window [row_number() windowspecdefinition(keyword" not in plan
+
+
+def test_topics_learn_from_rare_words_and_all_posts(spark):
+    texts = spark.createDataFrame([(f"alpha{i} beta{i % 10}",) for i in range(17_000)], "text string")
+    model = learn.topic_pipeline(k=2, max_iter=1, seed=7).fit(texts)
+    assert len(model.stages[2].vocabulary) == 17_010
+    assert model.stages[3].getSubsamplingRate() == 1.0
