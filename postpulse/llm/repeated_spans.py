@@ -8,11 +8,9 @@ shuffling all strings:
    equal strings have equal anchors at equal places.  Neighbouring strings
    share anchors, which leaves one row for about 18 bytes.  Only anchors that
    occur in several documents matter from there on.
-2. For these, the strings around the anchor are brought together and put in
-   suffix order (to the depth of 50 bytes, beyond which nothing is asked).  A
-   string's longest previous factor is as long as its match with the nearest
-   suffix before or after it in that order which comes from an earlier
-   document; where it reaches 50 bytes, the string is removed.
+2. For these, the strings around the anchor are brought together and sorted by
+   their hashes, so equal strings are neighbours.  Each group of equal strings
+   takes its smallest document; in all later ones the string is removed.
 """
 
 from __future__ import annotations
@@ -93,8 +91,8 @@ def _passages(batches):
 def previous_factors(strings: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """The smallest document among each string's equals.
 
-    Equal strings are neighbours in suffix order.  Among them the previous or
-    next one of a smaller document, if any, is an earlier match of full length.
+    ``strings`` are hashes; sorted with their documents, each group of equal ones
+    begins with the smallest document.
     """
     order = np.lexsort((documents, strings))
     run = np.r_[True, strings[order][1:] != strings[order][:-1]] if len(order) else np.zeros(0, bool)
