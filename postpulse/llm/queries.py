@@ -1,7 +1,8 @@
 """Jobs over a folder of corpus tables: each takes a Spark session and the folder.
 
 ``documents`` (doc_id, text), ``pages`` (page_id, url, html), ``labels``
-(doc_id, quality) and ``benchmark`` (item_id, text) lie there as Parquet.
+(doc_id, quality), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id,
+embedding) lie there as Parquet.
 Vocabulary files come from the folder in the environment variable
 ``TOKENIZER_DIR``, the key for surrogates from ``SURROGATE_KEY``.
 """
@@ -11,17 +12,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.llm.bpe import encode_documents
 from postpulse.llm.contamination import find_test_items
 from postpulse.llm.main_text import extract_main_text
 from postpulse.llm.quality_model import score_quality
+from postpulse.llm.ranked_search import rank_documents
 from postpulse.llm.repeated_spans import remove_repeated_spans
 from postpulse.llm.repetition_rules import apply_repetition_rules
 from postpulse.llm.shingle_links import near_duplicate_groups
+from postpulse.llm.source_mix import mix_sources, words_taken
 from postpulse.llm.surrogates import replace_personal_data
 from postpulse.llm.token_lengths import length_histogram, token_lengths
 from postpulse.llm.url_filter import judge_urls
+from postpulse.llm.whitening import whiten
 
 #: Sites and sections with a fixed verdict.
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
@@ -90,3 +95,19 @@ def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document length in tokens, with totals for a context limit of that length."""
     return length_histogram(token_lengths(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken")))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, size, source_size, target, taken``: how much of every document a mix of all sources takes."""
+    about = words_taken(*mix_sources(table(spark, folder, "documents")))
+    return about.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """``vec_id, component, n, deviation, whitened, explained, identity_error``: every embedding on the main components."""
+    return whiten(table(spark, folder, "embeddings"))
+
+
+def documents_by_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """``item_id, rank, doc_id, score``: the ten documents that fit each benchmark item best."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
