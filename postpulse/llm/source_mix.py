@@ -36,7 +36,7 @@ MOST_COPIES = 3
 BLOCK_WORDS = 1000
 SHARD_BLOCKS = 10_000
 #: Documents of a source are ordered in groups of about this many.
-GROUP_DOCUMENTS = 50_000
+GROUP_DOCUMENTS = 4_000
 #: Levels of the tree that are computed before its nodes are spread over more tasks.
 LEVELS_AT_ONCE = 5
 
@@ -191,7 +191,7 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", source_column:
         F.expr("cast(round(target) as bigint) div source_size").alias("copies"), F.expr("cast(round(target) as bigint) % source_size").alias("rest"))
     per_source = per_source.withColumn("quota", F.col("copies") * F.col("in_copy") + F.ceil(F.col("rest") / block_words))
     total = per_source.agg(F.sum("quota")).first()[0] or 0
-    dealt = deal_to_shards(per_source.select("source_no", "quota"), max(1, -(-total // shard_blocks)), seed)
+    dealt = deal_to_shards(per_source.select("source_no", "quota"), max(1, -(-total // shard_blocks)), seed).repartition("shard", "source_no")
     order = F.explode(F.expr("sequence(first, first + blocks - 1)")).alias("ticket")
     tickets = dealt.select("shard", "source_no", order).join(per_source, "source_no").select(
         "shard", "source_no", F.expr("ticket div in_copy").alias("copy"), F.expr("ticket % in_copy").alias("turn"), "copies", "rest", "in_copy")
@@ -208,7 +208,8 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", source_column:
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("cut"))
     local = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "copy", "source_no", "block"), "copy", "source_no", "block", "start")
-    mix = (tickets.join(pieces, ["source_no", "block"]).where(end > begin)
+    # The planner takes the tickets for as small as the one row they come from and would send them to every task.
+    mix = (tickets.hint("merge").join(pieces, ["source_no", "block"]).where(end > begin)
            .withColumn("words", end - begin).withColumn("from_word", begin - F.col("start"))
            .withColumn("place", F.row_number().over(local))
            .select("shard", "place", "id", "copy", "from_word", "words", "source_no", "start"))
