@@ -10,6 +10,7 @@ Vocabulary files come from the folder in the environment variable
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ def vocabulary(name: str) -> str:
 
 
 def surrogate_key() -> str:
-    """The secret that surrogates are derived from; without one of your own they can be recomputed by anyone."""
-    return os.environ.get("SURROGATE_KEY", "postpulse")
+    """The secret that surrogates are derived from; without one of your own, each run draws another."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.stored import written
 from postpulse.sources.storage import ensure_checkpoint_dir
 
 WOMEN = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|г-жа|госпожа"
@@ -206,8 +207,9 @@ def replace_personal_data(documents: DataFrame, key: str, text_column: str = "te
     counted = lambda n: [n.cast("int").alias(count_column)] if count_column else []
     names = [c for c in documents.columns if c != count_column]
 
-    rows = documents.where(has).select(
-        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.sha2(text, 256).alias("mark"), _values(text, key).alias("values"))
+    # Stored, so that values are found once although two joins read them.
+    rows = written(documents.where(has).select(
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.sha2(text, 256).alias("mark"), _values(text, key).alias("values")))
     # Equal texts hold equal values at equal places, so copies are looked up once.
     places = (rows.select("mark", F.posexplode("values").alias("place", "v")).where("v.kind is not null")
               .select("mark", "place", "v.kind", "v.value").distinct().checkpoint())
