@@ -51,10 +51,13 @@ def is_json_object(value: Column) -> Column:
     )
 
 
+def _in_array(value: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<struct<user: string>>", JSON_OPTIONS)
+
+
 def single_json_value(value: Column) -> Column:
     """True when ``value`` holds no more than one JSON value (syntax checked)."""
-    arr = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<struct<_probe: string>>", JSON_OPTIONS)
-    return F.coalesce(F.size(arr) == 1, F.lit(False))
+    return F.coalesce(F.size(_in_array(value)) == 1, F.lit(False))
 
 
 def variant_string(v: Column) -> Column:
@@ -79,14 +82,16 @@ def decode_post(value: Column) -> Column:
     """Struct ``(is_object, post_id, created_at, text, lang, screen_name,
     location, favorite_count, retweet_count)`` decoded from a JSON line."""
     v = _object_wrapped(value)["v"]
+    # Where a later ``user`` is no object, the fields still hold those of an earlier one; its text tells.
+    has_user = F.get(_in_array(value), 0)["user"].startswith("{")
     return F.struct(
         is_json_object(value).alias("is_object"),
         variant_string(v["id_str"]).alias("post_id"),
         parse_created_at(variant_string(v["created_at"])).alias("created_at"),
         variant_string(v["text"]).alias("text"),
         variant_string(v["lang"]).alias("lang"),
-        variant_string(v["user"]["screen_name"]).alias("screen_name"),
-        variant_string(v["user"]["location"]).alias("location"),
+        F.when(has_user, variant_string(v["user"]["screen_name"])).alias("screen_name"),
+        F.when(has_user, variant_string(v["user"]["location"])).alias("location"),
         variant_count(v["favorite_count"]).alias("favorite_count"),
         variant_count(v["retweet_count"]).alias("retweet_count"),
     )

@@ -10,6 +10,8 @@ language model instead and parses its reply.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -34,10 +36,18 @@ DIGEST_PROMPT = (
     "Posts: "
 )
 
+#: Asks for the numbers of positive, neutral and negative posts; the posts' texts go in the middle.
+COUNTS_PROMPT = (
+    "Analyze the following collection of tweets. Perform a sentiment analysis on each tweet given. "
+    "Return a count of positive, neutral, and negative tweets.\n    Tweets:\n    ",
+    "\n    \n    Response format:\n    <number of positive tweets>, <number of neutral tweets>, <number of negative tweets>\n    ",
+)
+POSTS_PER_PROMPT = 100
+
 
-def corpus(matched: DataFrame, group: str = "search_id") -> DataFrame:
+def corpus(matched: DataFrame, *group: str) -> DataFrame:
     """``group, corpus``: texts in rank order joined with ``;`` (no escaping)."""
-    return matched.groupBy(group).agg(
+    return matched.groupBy(*(group or ("search_id",))).agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("rank", "text"))), lambda x: x["text"]), ";"
         ).alias("corpus")
@@ -106,22 +116,50 @@ def parse_reply(kind: Column, reply: Column) -> Column:
     label_text = F.lower(F.regexp_replace(_after_prefix(lines, "overall sentiment:"), r"\.+$", ""))
     sentiment = F.when(label_text == "positive", "Positive").when(label_text == "neutral", "Neutral") \
         .when(label_text == "negative", "Negative")
-    number = r"[ \t]*([+-]?[0-9]+)[ \t]*"
+    number = " *([+-]?[0-9]+) *"
     pattern = rf"^{number},{number},{number}$"
     trimmed = F.regexp_replace(reply, r"^\s+|\s+$", "")
-    ok = trimmed.rlike(pattern)
+    numbers = [F.regexp_extract(trimmed, pattern, i + 1).try_cast("bigint") for i in range(len(LABELS))]
     is_digest = kind == "digest"
-    is_counts = (kind == "counts") & ok
+    is_counts = (kind == "counts") & numbers[0].isNotNull() & numbers[1].isNotNull() & numbers[2].isNotNull()
     return F.struct(
         F.when(is_digest, summary).alias("summary"),
         F.when(is_digest, sentiment).alias("sentiment"),
         *[
-            F.when(is_counts, F.regexp_extract(trimmed, pattern, i + 1).try_cast("bigint")).alias(name.lower())
-            for i, name in enumerate(LABELS)
+            F.when(is_counts, number).alias(name.lower())
+            for name, number in zip(LABELS, numbers, strict=True)
         ],
     )
 
 
+def latest_usable(replies: DataFrame) -> DataFrame:
+    """Per search the newest usable reply of each kind; ``replies`` have ``search_id, kind, reply, reply_id, received_at``.
+
+    A digest is usable with a summary and a label, a count with its three numbers.
+    Columns ``search_id, summary, sentiment, digest_at, positive, neutral,
+    negative, counts_at``, null where no reply of that kind is usable.
+    """
+    parsed = replies.select("search_id", "received_at", "reply_id", parse_reply(F.col("kind"), F.col("reply")).alias("r"))
+    digests, counts = F.col("r.summary").isNotNull() & F.col("r.sentiment").isNotNull(), F.col("r.positive").isNotNull()
+    newest = lambda usable: F.max(F.when(usable, F.struct("received_at", "reply_id", "r")))
+    best = parsed.groupBy("search_id").agg(newest(digests).alias("d"), newest(counts).alias("c"))
+    return best.select("search_id", "d.r.summary", "d.r.sentiment", F.col("d.received_at").alias("digest_at"),
+                       "c.r.positive", "c.r.neutral", "c.r.negative", F.col("c.received_at").alias("counts_at"))
+
+
+def counts_prompts(searches: DataFrame, matched: DataFrame, size: int = POSTS_PER_PROMPT) -> DataFrame:
+    """``search_id, batch, posts, prompt``: each search's posts in rank order, ``size`` to a prompt.
+
+    A search without posts has one prompt without posts.
+    """
+    dealt = matched.select("search_id", ((F.col("rank") - 1) / size).cast("int").alias("_b"), "rank", "text")
+    texts = corpus(dealt, "search_id", "_b").join(dealt.groupBy("search_id", "_b").agg(F.count(F.lit(1)).alias("posts")), ["search_id", "_b"])
+    before, after = COUNTS_PROMPT
+    return searches.select("search_id").join(texts, "search_id", "left").select(
+        "search_id", (F.coalesce("_b", F.lit(0)) + 1).alias("batch"), F.coalesce("posts", F.lit(0)).cast("long").alias("posts"),
+        F.concat(F.lit(before), F.coalesce("corpus", F.lit("")), F.lit(after)).alias("prompt"))
+
+
 def ask_model(prompts: DataFrame, model: Callable[[Sequence[str]], Sequence[str]]) -> DataFrame:
     """Add ``reply``: ``model`` applied to Arrow batches of the ``prompt`` column.
 
@@ -138,23 +176,29 @@ def ask_model(prompts: DataFrame, model: Callable[[Sequence[str]], Sequence[str]
     return prompts.mapInPandas(run, schema)
 
 
-def extractive_model(prompts: Sequence[str]) -> list[str]:
-    """A local stand-in model: replies in the digest format from the prompt alone.
+def lexicon_model(lexicon: DataFrame) -> Callable[[Sequence[str]], list[str]]:
+    """A local stand-in for a language model, which answers both prompts from their posts and a word list.
 
-    The summary is the corpus's most repeated post (ties: the shorter, then
-    the smaller text), read from the whole corpus; the label is always
-    Neutral.  It exists so the digest path runs without a hosted model;
-    pass a real client's function in production.
+    The summary is the most repeated post (ties: the shorter, then the smaller
+    text); labels are the signs of the posts' summed word weights.  Pass a real
+    client's function in production.
     """
-    replies = []
-    for p in prompts:
-        posts = [t.strip() for t in p.split("Posts: ", 1)[-1].split(";") if t.strip()]
+    weights = {r["word"]: r["weight"] for r in lexicon.select("word", "weight").dropna().collect()}
+
+    def reply(prompt: str) -> str:
+        before, after = COUNTS_PROMPT
+        counting = prompt.startswith(before)
+        texts = prompt[len(before) : -len(after)] if counting else prompt.split("Posts: ", 1)[-1]
+        posts = [t.strip() for t in texts.split(";") if t.strip()]
+        scores = [sum(weights.get(w, 0) for w in re.findall(r"\w+", post.lower())) for post in posts]
+        positive, negative = sum(s > 0 for s in scores), sum(s < 0 for s in scores)
+        if counting:
+            return f"{positive}, {len(posts) - positive - negative}, {negative}"
         if not posts:
-            replies.append("I could not find posts to summarize.")
-            continue
-        counts: dict[str, int] = {}
-        for t in posts:
-            counts[t] = counts.get(t, 0) + 1
-        head = min(counts, key=lambda t: (-counts[t], len(t), t))
-        replies.append(f"Summary: {head}\nOverall Sentiment: Neutral")
-    return replies
+            return "I could not find posts to summarize."
+        repeats = Counter(posts)
+        head = min(repeats, key=lambda t: (-repeats[t], len(t), t))
+        label = "Positive" if positive > negative else "Negative" if negative > positive else "Neutral"
+        return f"Summary: {' '.join(head.split())}\nOverall Sentiment: {label}"
+
+    return lambda prompts: [reply(p) for p in prompts]

@@ -71,12 +71,13 @@ def running_counts(counts: DataFrame, key: str, count_col: str) -> DataFrame:
 def _best_key(order: Sequence[Column]) -> Column:
     # Smallest key = most likes, then earliest arrival; rows that tie on
     # both (one fetch stored twice) prefer more reposts, then the author
-    # name, so the choice never depends on partitioning.  bitwise_not is an
+    # name (a missing one last), so the choice never depends on partitioning.  bitwise_not is an
     # order-reversing bijection on 64-bit integers, so it never overflows.
     return F.struct(
         F.bitwise_not(F.col("favorite_count")).alias("_l"),
         *[o.alias(f"_a{i}") for i, o in enumerate(order)],
         F.bitwise_not(F.col("retweet_count")).alias("_r"),
+        F.col("screen_name").isNull().alias("_n"),
         F.col("screen_name").alias("_s"),
     )
 
@@ -117,9 +118,10 @@ def running_best_per_text(rows: DataFrame, order: Sequence[Column], num_partitio
     boundaries, so the ranged rows are computed once and stored.
     """
     n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Rows tied in arrival order are replayed in the tie-break order of
-    # _best_key, so the emitted rows never depend on partitioning.
-    replay_order = [*order, F.bitwise_not(F.col("retweet_count")), F.col("screen_name")]
+    # Rows tied in arrival order are replayed best first, so the emitted
+    # rows never depend on partitioning.
+    replay_order = [*order, F.bitwise_not(F.col("favorite_count")), F.bitwise_not(F.col("retweet_count")),
+                    F.col("screen_name").isNull(), F.col("screen_name")]
     keyed = rows.select(
         "text", *[o.alias(f"_o{i}") for i, o in enumerate(replay_order)],
         F.struct(_best_key(order).alias("k"), _best_row().alias("r")).alias("_kr"),

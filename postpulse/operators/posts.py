@@ -46,6 +46,17 @@ def _valid_json(value: Column) -> Column:
     return (F.size(in_array) == 1) & in_object["_corrupt_record"].isNull()
 
 
+def rejected(decoded: DataFrame) -> DataFrame:
+    """``path, line_no, value, reason`` of the lines in ``decode_lines`` output that hold no post (see ``reject_lines``)."""
+    value = F.col("value")
+    reason = (
+        F.when(value.rlike(_BLANK), "empty")
+        .when(~F.coalesce(_valid_json(value), F.lit(False)), "not_json")
+        .otherwise("not_object")
+    )
+    return decoded.where(~F.col("is_object")).select("path", "line_no", "value", reason.alias("reason"))
+
+
 def reject_lines(lines: DataFrame) -> DataFrame:
     """Lines that ``parse_posts`` drops, with the reason.
 
@@ -53,14 +64,7 @@ def reject_lines(lines: DataFrame) -> DataFrame:
     value) or ``not_object`` (valid JSON that is not an object).  Together
     with ``parse_posts`` every line appears exactly once.
     """
-    value = F.col("value")
-    rejected = decode_lines(lines).where(~F.col("is_object"))
-    reason = (
-        F.when(value.rlike(_BLANK), "empty")
-        .when(~F.coalesce(_valid_json(value), F.lit(False)), "not_json")
-        .otherwise("not_object")
-    )
-    return rejected.select("path", "line_no", "value", reason.alias("reason"))
+    return rejected(decode_lines(lines))
 
 
 def post_texts(posts: DataFrame, keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
@@ -111,9 +115,9 @@ def parse_wire_messages(records: DataFrame, topic: str = "posts.wire") -> DataFr
     )
 
 
-def parse_topic_posts(records: DataFrame, topic: str = "posts.full") -> DataFrame:
-    """Full posts carried by ``topic``: ``partition, offset, published_at`` and the post fields."""
-    decoded = records.where(F.col("topic") == topic).select(
+def parse_topic_posts(records: DataFrame, topic: str | None = "posts.full") -> DataFrame:
+    """Posts carried by ``topic`` (by every topic, if None): ``partition, offset, published_at`` and the post fields."""
+    decoded = (records if topic is None else records.where(F.col("topic") == topic)).select(
         "partition", "offset", F.col("timestamp").alias("published_at"),
         decode_post(decode_utf8(F.col("value"))).alias("_p"),
     )

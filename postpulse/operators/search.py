@@ -2,32 +2,24 @@
 
 A post matches a search when its text holds every word of the query
 (words are runs of letters, numbers or ``_`` in lower-cased text).
-Matching is an equi-join on words: each candidate post contributes its
-distinct words once, the join keeps the words some query uses, and a
-(search, post) pair matches when all of the query's words were found.  No
-search is compared with every post.
+Matching is an equi-join on one word of each query, its longest: only posts
+holding that word meet the search, and the join's condition checks the other
+words.  No search is compared with every post, and the same join serves tables
+and streams.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import words
+from postpulse.functions.timestamps import parse_created_at
 from postpulse.operators.ordering import row_number_in_groups
 from postpulse.operators.posts import SNAPSHOT_TIES, latest_fetches
-from postpulse.functions.timestamps import parse_created_at
-from postpulse.sources.storage import materialize
-from postpulse.tables import id_number, planned_bytes
+from postpulse.tables import id_number
 
 MIN_RESULTS, MAX_RESULTS = 10, 100
-# Query vocabularies up to this size prefilter the archive by word overlap
-# (the words travel in the plan); larger ones search every post.
-PREFILTER_WORDS = 10_000
-# Below this planned input size one shuffle of the whole archive is cheaper
-# than the prefilter's extra scan.
-PREFILTER_MIN_BYTES = 1 << 30
-
 
 SEARCH_COLUMNS = (
     "search_id", "query", "rank", "id_str", "created_at", "text", "screen_name", "location",
@@ -42,107 +34,49 @@ def clamp_results(max_results) -> "F.Column":
     return F.when(max_results.isNotNull(), clamped)
 
 
-def candidates(tweets: DataFrame, searches: DataFrame | None = None) -> DataFrame:
-    """One searchable row per post: its latest fetch, if its creation time is readable.
+def matches(searches: DataFrame, posts: DataFrame) -> DataFrame:
+    """``posts`` with ``search_id`` of each search whose words are all in ``text``, and the search's other columns."""
+    asked = searches.withColumn("_need", F.array_distinct(words(F.col("query")))).where(F.size("_need") > 0)
+    longest = F.array_max(F.transform("_need", lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))["w"]
+    held = posts.withColumn("_held", F.array_distinct(words(F.col("text"))))
+    found = held.withColumn("_word", F.explode("_held")).join(asked.withColumn("_word", longest), "_word")
+    return found.where(F.size(F.array_except("_need", "_held")) == 0).drop("_word", "_need", "_held")
+
+
+def is_since(created_at, since) -> "F.Column":
+    """Whether a post's time is known and not before the search's bound, if it has one."""
+    return created_at.isNotNull() & (since.isNull() | (created_at >= since))
+
+
+def latest_matches(searches: DataFrame, tweets: DataFrame) -> DataFrame:
+    """Each search with the posts that match it, by the fetch that a post table keeps.
 
-    It is the same fetch that the post table keeps.  Given ``searches`` and an archive of at least
-    ``PREFILTER_MIN_BYTES`` (as planned), only posts with some fetch holding
-    some query word enter that shuffle: a post whose latest fetch matches
-    has such a fetch, so nothing that can match is lost.
+    A post whose latest fetch matches has a fetch that matches, so only posts
+    with one are looked up and shuffled.
     """
-    if searches is not None and planned_bytes(tweets) >= PREFILTER_MIN_BYTES:
-        vocab = [r["word"] for r in search_terms(searches).select("word").distinct()
-                 .limit(PREFILTER_WORDS + 1).collect()]
-        if len(vocab) <= PREFILTER_WORDS:
-            any_word = F.arrays_overlap(words(F.col("text")), F.array(*[F.lit(w) for w in vocab]))
-            hit_ids = tweets.where(F.coalesce(any_word, F.lit(False))).select("id_str").distinct()
-            tweets = tweets.join(hit_ids, "id_str", "left_semi")
-    fetches = tweets.select(
+    matched = matches(searches.select("query"), tweets.select("id_str", "text")).select("id_str").distinct()
+    fetches = tweets.join(matched, "id_str", "left_semi").select(
         "id_str", "favorite_count", "retweet_count", "fetched_at", *[c for c in SNAPSHOT_TIES if c in tweets.columns])
-    return latest_fetches(fetches).select(
+    posts = latest_fetches(fetches).select(
         "id_str",
         parse_created_at(F.col("created_at")).alias("created_at"),
         "text", F.col("user.screen_name").alias("screen_name"), F.col("user.location").alias("location"),
         F.coalesce("favorite_count", F.lit(0)).alias("favorite_count"),
         F.coalesce("retweet_count", F.lit(0)).alias("retweet_count"),
-        id_number(F.col("id_str")).alias("id_num"),
-    ).where(F.col("created_at").isNotNull())
-
-
-def search_terms(searches: DataFrame) -> DataFrame:
-    """``search_id, word, n_words`` for every distinct word of every query."""
-    return searches.select(
-        "search_id", F.array_distinct(words(F.col("query"))).alias("_w")
-    ).select("search_id", F.explode("_w").alias("word"), F.size("_w").alias("n_words"))
-
-
-POST_COLUMNS = ("created_at", "text", "screen_name", "location", "favorite_count", "retweet_count", "id_num")
-
-
-def matches(searches: DataFrame, posts: DataFrame) -> DataFrame:
-    """``search_id, id_str`` and the post's columns, for posts holding every query word.
-
-    The post's columns ride along the word rows; all rows of one
-    (search, post) pair come from one input row, so the partial aggregate
-    collapses them before the shuffle.
-    """
-    terms = search_terms(searches)
-    post_words = posts.select(
-        "id_str", *POST_COLUMNS, F.explode(F.array_distinct(words(F.col("text")))).alias("word")
-    )
-    hits = post_words.join(terms, "word")
-    return (
-        hits.groupBy("search_id", "id_str")
-        .agg(F.count(F.lit(1)).alias("_found"), F.first("n_words").alias("_need"),
-             *[F.first(c).alias(c) for c in POST_COLUMNS])
-        .where(F.col("_found") == F.col("_need"))
-        .drop("_found", "_need")
     )
-
-
-def _ranked(searches: DataFrame, posts: DataFrame, bounded: bool) -> DataFrame:
-    req = searches.select("search_id", "query", clamp_results(F.col("max_results")).alias("_n"), "since")
-    found = matches(searches, posts).join(req, "search_id").where(
-        F.col("since").isNull() | (F.col("created_at") >= F.col("since")))
-    order = [F.col("created_at").desc(), F.col("id_num").desc()]
-    if bounded:
-        w = Window.partitionBy("search_id").orderBy(*order)
-        return (
-            found.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= MAX_RESULTS)
-            .where(F.col("rank") <= F.col("_n"))
-        )
-    return row_number_in_groups(found, ["search_id"], order)
+    return matches(searches, posts).where(is_since(F.col("created_at"), F.col("since")))
 
 
 def search_posts(searches: DataFrame, tweets: DataFrame) -> DataFrame:
     """Per search, its newest matching posts, at most the clamped maximum.
 
-    Ranked by creation time, newest first, ties by larger id.  Searches with
-    a bounded maximum keep at most 100 rows per task before their rows meet
-    (a per-partition group limit); searches asking for every match are
-    ranked over range partitions, so one matching most of the archive is
-    never a single task.  The (small) search table decides which of the two
-    plans run, so the archive is scanned once in the common case.
+    Ranked by creation time, newest first, ties by larger id.  The matches are
+    ranked over range partitions, so a search that matches most of the archive is
+    never a single task.  They are stored on the way, so that using the result
+    several times searches once.
     """
-    posts = candidates(tweets, searches)
-    has_limit = searches.where(F.col("max_results").isNotNull())
-    no_limit = searches.where(F.col("max_results").isNull())
-    # Which ranking plans are needed: one small aggregate over the requests.
-    flags = searches.agg(
-        F.max(F.col("max_results").isNotNull().cast("int")).alias("limited"),
-        F.max(F.col("max_results").isNull().cast("int")).alias("unlimited"),
-    ).first()
-    kinds = [bool(flags["limited"]), bool(flags["unlimited"])]
-    if all(kinds):
-        # Both plans read the candidates: compute them once.
-        posts = materialize(posts)
-    parts = []
-    if kinds[0]:
-        parts.append(_ranked(has_limit, posts, bounded=True))
-    if kinds[1]:
-        parts.append(_ranked(no_limit, posts, bounded=False))
-    if not parts:
-        parts.append(_ranked(searches, posts, bounded=True))
-    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return out.select(*[F.col(c).cast("int") if c == "rank" else F.col(c) for c in SEARCH_COLUMNS])
+    found = latest_matches(searches.select("search_id", "query", "max_results", "since"), tweets)
+    ranked = row_number_in_groups(found, ["search_id"], [F.col("created_at").desc(), id_number(F.col("id_str")).desc()])
+    limit = clamp_results(F.col("max_results"))
+    return ranked.where(limit.isNull() | (F.col("rank") <= limit)).select(
+        *[F.col(c).cast("int") if c == "rank" else F.col(c) for c in SEARCH_COLUMNS])

@@ -78,3 +78,28 @@ def shares(counts: DataFrame, key: str, total: Column) -> DataFrame:
         key, "_s.sentiment", "_s.post_count",
         F.try_divide(F.col("_s.post_count").cast("double"), F.col("_total").cast("double")).alias("share"),
     )
+
+
+def human_labels(labels: DataFrame) -> DataFrame:
+    """``id_str, human``: the label that most annotators gave each post; posts with a tie are left out.
+
+    Labels count whatever their case and the spaces around them; others are dropped.
+    """
+    given = F.initcap(F.trim("sentiment"))
+    votes = label_counts(labels.select("id_str", given.alias("sentiment")).where(F.col("sentiment").isin(*LABELS)), group=("id_str",))
+    most = F.greatest("positive", "neutral", "negative")
+    winners = F.filter(F.array(*[F.when(F.col(name.lower()) == most, name) for name in LABELS]), lambda x: x.isNotNull())
+    return votes.where(F.size(winners) == 1).select("id_str", winners[0].alias("human"))
+
+
+def agreement(judged: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of ``sentiment`` against ``human``: always one row per label, null where a divisor is 0."""
+    pairs = judged.groupBy("human", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+    counts = pairs.agg(F.array(*[F.struct(
+        F.lit(name).alias("sentiment"), total(F.col("human") == name).alias("labelled"), total(F.col("sentiment") == name).alias("predicted"),
+        total((F.col("human") == name) & (F.col("sentiment") == name)).alias("correct")) for name in LABELS]).alias("_rows"))
+    ratio = lambda part, whole: F.try_divide(part.cast("double"), whole.cast("double"))
+    return counts.select(F.explode("_rows").alias("r")).select("r.*").select(
+        "*", ratio(F.col("correct"), F.col("predicted")).alias("precision"), ratio(F.col("correct"), F.col("labelled")).alias("recall"),
+        ratio(F.col("correct") * 2, F.col("labelled") + F.col("predicted")).alias("f1"))

@@ -64,7 +64,7 @@ def write_lines(lines: DataFrame, out_dir: str, max_lines_per_file: int = 1_000_
 
 
 def _file_sections(spark: SparkSession, input_dir: str):
-    scanned = line_io.scan_lines(spark, input_dir)
+    scanned = line_io.with_marks(line_io.scan_lines(spark, input_dir))
     keep = ("path", "split_start", "seq_in_task")
     parsed = posts.parse_posts(scanned, keep=keep)
     kw_counts = keywords.keyword_counts(keywords.keywords_of(posts.post_texts(parsed, keep=())))

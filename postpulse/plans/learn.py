@@ -146,7 +146,8 @@ def discover_topics(spark: SparkSession, folder: str, k: int = 8, max_iter: int
     """Latent topics of the archive (LDA over words) and each post's main topic.
 
     One row per distinct post: ``id_str, topic, weight, topic_terms`` where
-    ``topic_terms`` are the topic's five strongest words.
+    ``topic_terms`` are the topic's five strongest words.  All three are null
+    for a post without words.
     """
     texts = _latest_texts(read_table(spark, folder, "tweets"))
     model = topic_pipeline(k, max_iter, seed).fit(texts)
@@ -159,6 +160,8 @@ def discover_topics(spark: SparkSession, folder: str, k: int = 8, max_iter: int
     dist = model.transform(texts).select("id_str", vector_to_array("_dist").alias("_p"))
     best = dist.select("id_str", F.array_max("_p").alias("weight"), "_p").select(
         "id_str", (F.array_position("_p", F.col("weight")) - 1).cast("int").alias("topic"), "weight")
+    # A text without words has no share in any topic.
+    best = best.select("id_str", *[F.when(F.col("weight") > 0, F.col(c)).alias(c) for c in ("topic", "weight")])
     return best.join(F.broadcast(topics), "topic", "left").select("id_str", "topic", "weight", "topic_terms")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import keywords, sentiment
+from postpulse.operators.posts import latest_fetches
 from postpulse.plans import archive
 from postpulse.tables import read_table
 
@@ -58,3 +59,13 @@ def keyword_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """
     kw = keywords.keywords_of(labelled_posts(spark, folder), keep=("sentiment",))
     return sentiment.label_counts(kw, group=("keyword",))
+
+
+def evaluate_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """How well lexicon labels agree with human ones: ``sentiment, labelled, predicted, correct, precision, recall, f1``.
+
+    Each post is judged once, by its latest fetch.
+    """
+    human = sentiment.human_labels(read_table(spark, folder, "post_labels"))
+    posts = latest_fetches(read_table(spark, folder, "tweets").join(human, "id_str", "left_semi"))
+    return sentiment.agreement(sentiment.score_posts(posts, read_table(spark, folder, "lexicon")).join(human, "id_str"))

@@ -70,7 +70,7 @@ def sample_posts(spark: SparkSession, folder: str, fraction: float = 0.01, seed:
     """
     rows = _tweets(spark, folder)
     # JSON names the members that are there, so rows with nulls in different places differ.
-    marked = rows.withColumn("_row", F.xxhash64(F.to_json(F.struct(*rows.columns))))
+    marked = rows.withColumn("_row", F.xxhash64(F.to_json(F.struct(*rows.columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})))
     counts = marked.groupBy("_row").agg(F.count(F.lit(1)).alias("_n"))
     draw = F.pmod(F.xxhash64("_row", "_copy", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     drawn = expand_counts(counts, ["_row"], "_n", "_copy").where(draw < fraction).groupBy("_row").agg(F.count(F.lit(1)).alias("_kept"))

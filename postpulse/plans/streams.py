@@ -31,7 +31,7 @@ from postpulse.streaming.sinks import ChangelogSink, VersionedTable
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _run(writer, checkpoint: str, trigger: dict | None) -> None:
+def run_stream(writer, checkpoint: str, trigger: dict | None = None) -> None:
     """Start a query and wait for it.
 
     A bounded trigger (``availableNow`` or ``once``) runs to its own end; any
@@ -65,7 +65,7 @@ def _paths(out_dir: str) -> tuple[str, str]:
 def _changelog_job(updates: DataFrame, key: Sequence[str], out_dir: str, trigger: dict | None) -> DataFrame:
     data, checkpoint = _paths(out_dir)
     sink = ChangelogSink(data)
-    _run(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
+    run_stream(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
     return sink.latest(updates.sparkSession, key)
 
 
@@ -171,7 +171,7 @@ def stream_top_keywords(spark: SparkSession, source: str, out_dir: str, k: int =
     counts = keywords.keyword_counts(keywords.keywords_of(tweets_stream(spark, source, max_files_per_trigger)))
     data, checkpoint = _paths(out_dir)
     pub = _RankingPublisher(data, [], "keyword", lambda: [F.col("mentions").desc(), F.col("keyword").asc()], k)
-    _run(counts.writeStream.outputMode("update").foreachBatch(pub), checkpoint, trigger)
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(pub), checkpoint, trigger)
     current = pub.current(spark)
     return current.select("rank", "keyword", "mentions") if current is not None else spark.createDataFrame(
         [], "rank int, keyword string, mentions bigint")
@@ -216,7 +216,7 @@ def live_event_summary(spark: SparkSession, records: DataFrame, out_dir: str, k:
     )
     data, checkpoint = _paths(out_dir)
     pub = _RankingPublisher(data, ["section"], "item", lambda: [F.col("score").desc(), F.col("item").asc()], k)
-    _run(state.writeStream.outputMode("update").foreachBatch(pub), checkpoint, trigger)
+    run_stream(state.writeStream.outputMode("update").foreachBatch(pub), checkpoint, trigger)
     current = pub.current(spark)
     if current is None:
         return spark.createDataFrame([], "section string, rank int, item string, score bigint, "
@@ -252,7 +252,7 @@ def upsert_keyword_totals(spark: SparkSession, source: str, out_dir: str, trigge
         table.commit(merged, batch_id)
 
     stream = tweets_stream(spark, source, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
+    run_stream(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
     current = table.read(spark)
     return current if current is not None else spark.createDataFrame(
         [], "keyword string, mentions bigint, updated_at timestamp")
@@ -260,9 +260,9 @@ def upsert_keyword_totals(spark: SparkSession, source: str, out_dir: str, trigge
 
 # ------------------------------------------------------- taps and ingestion
 
-def _append_files(stream: DataFrame, out_dir: str, trigger: dict | None, fmt: str = "parquet") -> str:
+def _append_files(stream: DataFrame, out_dir: str, trigger: dict | None) -> str:
     data, checkpoint = _paths(out_dir)
-    _run(stream.writeStream.format(fmt).outputMode("append").option("path", data), checkpoint, trigger)
+    run_stream(stream.writeStream.format("parquet").outputMode("append").option("path", data), checkpoint, trigger)
     return data
 
 
@@ -291,9 +291,15 @@ def ingest_topic_posts(spark: SparkSession, records: DataFrame, out_dir: str, tr
 def stream_archive_lines(spark: SparkSession, watch_dir: str, out_dir: str, trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive raw lines of files arriving under ``watch_dir`` to text part files, exactly once."""
-    values = line_io.stream_lines(spark, watch_dir, max_files_per_trigger).select("value")
-    data = _append_files(values, out_dir, trigger, fmt="text")
-    return spark.read.option("lineSep", "\n").text(data)
+    data, checkpoint = _paths(out_dir)
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        # A batch replayed after a failure replaces its own part files.
+        values = line_io.with_marks(line_io.with_read_order(batch)).select("value")
+        values.write.mode("overwrite").option("lineSep", "\n").text(os.path.join(data, f"batch_id={batch_id}"))
+
+    run_stream(line_io.stream_lines(spark, watch_dir, max_files_per_trigger).writeStream.foreachBatch(archive), checkpoint, trigger)
+    return line_io.read_values(spark, data)
 
 
 # ------------------------------------------------------------ post table
@@ -328,5 +334,5 @@ def read_lines_stream(spark: SparkSession, folder: str, out_dir: str, trigger: d
     data, checkpoint = _paths(out_dir)
     sink = ChangelogSink(data, prepare=lambda batch, _: line_io.number_lines(line_io.with_read_order(batch)))
     stream = line_io.stream_lines(spark, folder, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(sink), checkpoint, trigger)
+    run_stream(stream.writeStream.foreachBatch(sink), checkpoint, trigger)
     return spark.read.parquet(data).select("path", "line_no", "value")

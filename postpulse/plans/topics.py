@@ -18,7 +18,7 @@ from postpulse.operators.ordering import top_k_per_group
 from postpulse.operators.posts import wire_value
 from postpulse.plans.archive import SUMMARY_COLUMNS
 from postpulse.sources import topic as topic_io
-from postpulse.sources.storage import fresh_dir, materialize
+from postpulse.sources.storage import fresh_dir
 from postpulse.tables import read_table
 
 
@@ -39,8 +39,8 @@ def concat_texts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _stats(spark: SparkSession, folder: str) -> DataFrame:
-    stats = digest.collection_stats(search_posts(spark, folder))
+def _stats(spark: SparkSession, folder: str, matched: DataFrame) -> DataFrame:
+    stats = digest.collection_stats(matched)
     return _searches(spark, folder).join(stats, "search_id", "left").select(
         "search_id", "query",
         F.coalesce("post_count", F.lit(0)).cast("long").alias("post_count"),
@@ -50,7 +50,7 @@ def _stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def collection_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per search, number of matched posts and length of their joined corpus."""
-    return _stats(spark, folder)
+    return _stats(spark, folder, search_posts(spark, folder))
 
 
 def keyword_counts_by_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,9 +86,9 @@ def location_counts_by_topic(spark: SparkSession, folder: str) -> DataFrame:
 def topic_rankings(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """Keyword, location and most-liked-text rankings computed per search.
 
-    The matched posts are materialized once and feed all three sections.
+    The search stores its matches, which feed all three sections.
     """
-    matched = materialize(search_posts(spark, folder))
+    matched = search_posts(spark, folder)
     null_str, null_long = F.lit(None).cast("string"), F.lit(None).cast("long")
     kw_counts = keywords.keyword_counts(keywords.keywords_of(matched, keep=("search_id",)), group=("search_id",))
     kw = top_k_per_group(kw_counts, k, ["search_id"], [F.col("mentions").desc(), F.col("keyword").asc()]).select(
@@ -109,7 +109,7 @@ def topic_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per search, matched-post count and an extractive summary (null when nothing matched)."""
     matched = search_posts(spark, folder)
     summary = digest.extractive_summary(matched)
-    return _stats(spark, folder).join(summary, "search_id", "left").select(
+    return _stats(spark, folder, matched).join(summary, "search_id", "left").select(
         "search_id", "query", "post_count", "summary"
     )
 
@@ -166,11 +166,11 @@ def topic_digest(spark: SparkSession, folder: str, topic: str = "posts.wire", *,
                  servers: str | None = None, record_folder: str | None = None) -> DataFrame:
     """Per search: publish its matches, then report count, corpus length, summary and sentiment.
 
-    The matched posts are materialized once; publishing, the statistics,
-    the summary and the sentiment all read that copy.
+    The search stores its matches; publishing, the statistics, the summary and
+    the sentiment all read that copy.
     """
     searches = _searches(spark, folder)
-    matched = materialize(search.search_posts(searches, read_table(spark, folder, "tweets")))
+    matched = search.search_posts(searches, read_table(spark, folder, "tweets"))
     target = record_folder if (record_folder or servers) else fresh_dir(spark, "topic")
     topic_io.write_records(search_messages(matched), topic, servers=servers, folder=None if servers else target)
     stats = digest.collection_stats(matched)
@@ -200,12 +200,40 @@ def parse_model_replies(spark: SparkSession, folder: str) -> DataFrame:
     ).select("reply_id", "search_id", "kind", "_r.*")
 
 
-def model_digest(spark: SparkSession, folder: str,
-                 model: Callable[[Sequence[str]], Sequence[str]] = digest.extractive_model) -> DataFrame:
+Model = Callable[[Sequence[str]], Sequence[str]]
+
+
+def _model(spark: SparkSession, folder: str, model: Model | None) -> Model:
+    return model or digest.lexicon_model(read_table(spark, folder, "lexicon"))
+
+
+def model_digest(spark: SparkSession, folder: str, model: Model | None = None) -> DataFrame:
     """Send each search's corpus to ``model`` with the digest prompt; return reply and parsed fields."""
     corpora = concat_texts(spark, folder)
     prompts = corpora.select("search_id", F.concat(F.lit(digest.DIGEST_PROMPT), F.col("corpus")).alias("prompt"))
-    answered = digest.ask_model(prompts, model)
+    answered = digest.ask_model(prompts, _model(spark, folder, model))
     return answered.select(
         "search_id", "reply", digest.parse_reply(F.lit("digest"), F.col("reply")).alias("_r")
     ).select("search_id", "reply", "_r.summary", "_r.sentiment")
+
+
+def model_sentiment_portion(spark: SparkSession, folder: str, model: Model | None = None) -> DataFrame:
+    """Ask ``model`` how many of each search's posts are positive, neutral and negative, 100 posts to a prompt.
+
+    Columns ``search_id, batch, posts, prompt, reply, positive, neutral,
+    negative``; the numbers are null where the reply is off-format.
+    """
+    prompts = digest.counts_prompts(_searches(spark, folder), search_posts(spark, folder))
+    reply = F.regexp_replace(F.col("reply"), r"^\s+|\s+$", "")
+    answered = digest.ask_model(prompts, _model(spark, folder, model)).withColumn("reply", reply)
+    return answered.select("*", digest.parse_reply(F.lit("counts"), F.col("reply")).alias("_r")).select(
+        *prompts.columns, "reply", "_r.positive", "_r.neutral", "_r.negative")
+
+
+def latest_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search, the newest usable summary, label and counts among the model's replies, for the dashboard.
+
+    A later refusal or off-format reply never hides an earlier answer.
+    """
+    newest = digest.latest_usable(read_table(spark, folder, "model_replies"))
+    return _searches(spark, folder).select("search_id", "query").join(newest, "search_id", "left")

@@ -9,6 +9,7 @@ from postpulse.functions.timestamps import hour_start, parse_created_at
 from postpulse.operators import engagement, keywords
 from postpulse.operators.posts import arrival_order
 from postpulse.operators.ordering import top_k_per_group
+from postpulse.operators import reposts
 from postpulse.tables import read_table
 
 # Hours before each hour that form a keyword's baseline.
@@ -100,3 +101,8 @@ def hourly_top_posts(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     best = engagement.best_per_text(rows, arrival_order(F.col("fetched_at"), F.col("id_str")), group=("window_start",))
     ranked = top_k_per_group(best, k, ["window_start"], [F.col("favorite_count").desc(), F.col("text").asc()])
     return ranked.select("window_start", "rank", "text", "favorite_count", "screen_name", "retweet_count")
+
+
+def repost_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each original text spread: its reposts, the accounts behind them and their time span."""
+    return reposts.repost_spread(read_table(spark, folder, "shared_posts"))

@@ -89,8 +89,9 @@ class VersionedTable:
     def current_version(self, spark: SparkSession) -> int | None:
         return self.latest_before(spark)
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
-        v = self.current_version(spark)
+    def read(self, spark: SparkSession, schema: str | None = None, before: int | None = None) -> DataFrame | None:
+        """The newest committed snapshot (numbered below ``before``, if given), or None."""
+        v = self.latest_before(spark, before)
         if v is None:
             return None
         reader = spark.read.schema(schema) if schema else spark.read

@@ -14,7 +14,7 @@ SPREAD_MIN_BYTES = 1 << 20
 
 TABLE_NAMES = (
     "tweets", "tweet_lines", "topic_records", "searches", "lexicon",
-    "post_labels", "model_replies",
+    "post_labels", "model_replies", "shared_posts",
 )
 
 

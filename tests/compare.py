@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("tweets", "tweet_lines", "topic_records", "searches", "lexicon", "post_labels", "model_replies")
+TABLES = ("tweets", "tweet_lines", "topic_records", "searches", "lexicon", "post_labels", "model_replies", "shared_posts")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -1,4 +1,4 @@
-"""Search paths that the test tables are too small to take on their own."""
+"""Searches over posts made up for the tests."""
 
 from __future__ import annotations
 
@@ -17,14 +17,6 @@ def _inputs(spark, name="sf0.01"):
     return read_table(spark, folder, "searches"), read_table(spark, folder, "tweets")
 
 
-def test_prefiltered_search_equals_full_search(spark, monkeypatch):
-    searches, tweets = _inputs(spark)
-    full = rows_of_spark(search.search_posts(searches, tweets))
-    monkeypatch.setattr(search, "PREFILTER_MIN_BYTES", 0)
-    pre = rows_of_spark(search.search_posts(searches, tweets))
-    assert same_rows(pre, full), diff(pre, full)
-
-
 def test_only_bounded_or_only_unbounded_requests(spark):
     searches, tweets = _inputs(spark)
     both = rows_of_spark(search.search_posts(searches, tweets))
@@ -33,7 +25,7 @@ def test_only_bounded_or_only_unbounded_requests(spark):
     assert same_rows(bounded + unbounded, both)
 
 
-def test_text_change_between_fetches(spark, monkeypatch):
+def test_text_change_between_fetches(spark):
     # Made-up fetches: post 1's latest fetch no longer holds the query word.
     tweets = spark.createDataFrame(
         [("1", "Sat Feb 14 21:00:00 +0000 2026", "goal tonight", None, 1, 0, "2026-02-14 21:00:00"),
@@ -43,10 +35,8 @@ def test_text_change_between_fetches(spark, monkeypatch):
         "favorite_count long, retweet_count long, fetched_at string",
     ).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
     searches = spark.createDataFrame([(1, "goal", 10, None)], "search_id long, query string, max_results int, since timestamp")
-    for threshold in (1 << 62, 0):
-        monkeypatch.setattr(search, "PREFILTER_MIN_BYTES", threshold)
-        got = [(r.search_id, r.rank, r.id_str) for r in search.search_posts(searches, tweets).collect()]
-        assert got == [(1, 1, "2")]
+    got = [(r.search_id, r.rank, r.id_str) for r in search.search_posts(searches, tweets).collect()]
+    assert got == [(1, 1, "2")]
 
 
 def test_request_clamping_and_bounds(spark):
@@ -67,4 +57,4 @@ def test_request_clamping_and_bounds(spark):
         got.setdefault(r.search_id, []).append((r.rank, r.id_str))
     counts = {k: len(v) for k, v in got.items()}
     assert counts == {1: 10, 2: 10, 3: 100, 4: 120, 5: 25, 8: 10}
-    assert got[1][0] == (1, "1119") and sorted(got[4])[-1] == (120, "1000")
+    assert sorted(got[1])[0] == (1, "1119") and sorted(got[4])[-1] == (120, "1000")
