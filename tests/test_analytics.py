@@ -6,12 +6,14 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
 
 import pyref
 from conftest import data_root
+from postpulse.functions.text import STOP_WORDS
 from postpulse.plans import graph, learn, sketches
 from postpulse.tables import read_table
 
@@ -141,7 +143,10 @@ def test_training_labels_majority(spark):
 def test_topics_and_stories(spark):
     topics = learn.discover_topics(spark, _folder(), k=5, max_iter=10).collect()
     assert len(topics) == read_table(spark, _folder(), "tweets").select("id_str").distinct().count()
-    assert all(0 <= r.topic < 5 and r.topic_terms for r in topics)
+    texts = {r.id_str: r.text for r in learn._latest_texts(read_table(spark, _folder(), "tweets")).collect()}
+    for r in topics:
+        has_words = set(re.findall(r"\w+", (texts[r.id_str] or "").lower())) - set(STOP_WORDS)
+        assert 0 <= r.topic < 5 and r.topic_terms if has_words else r.topic is r.weight is r.topic_terms is None
     stories = learn.story_clusters(spark, _folder()).collect()
     rows = read_table(spark, _folder(), "tweets").where("text IS NOT NULL AND text <> ''").count()
     assert sum(r.posts for r in stories) == rows
