@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.bytetext import blocks
 from postpulse.llm.lexicon import Lexicon, compile_lexicon
+from postpulse.llm.stored import written
 from postpulse.sources.storage import checkpoint_root
 
 #: Frequent pieces compiled into the automaton; any number gives the same tokens.
@@ -195,8 +196,10 @@ def build_lexicon(texts: DataFrame, vocabulary: str, words: int = LEXICON_WORDS)
     spaced = texts.select(F.concat(F.col(texts.columns[0]), F.lit(" ")).alias("text"))
     counts = spaced.mapInArrow(_count_pieces, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     short = counts.where(F.length("piece").between(1, 64)).orderBy(F.desc("n"), "piece").limit(words)
+    # Stored first: collected directly, the most frequent pieces of every task would all come to the driver.
+    short = written(short.select("piece"))
     rules = WordBpe(vocabulary)
-    pieces = [r["piece"] for r in short.select("piece").collect()]
+    pieces = [r["piece"] for r in short.collect()]
     compiled = compile_lexicon({p.encode(): ids for p, ids in zip(pieces, rules.encode(pieces), strict=True)})
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     jvm = spark.sparkContext._jvm
