@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.bytetext import LOWER, blocks, span_hasher, window_hashes, word_spans
 from postpulse.operators.components import connected_components
-from postpulse.llm.stored import only_ids, written
+from postpulse.llm.stored import free_unused, only_ids, written
 from postpulse.sources.storage import ensure_checkpoint_dir
 
 WIDTH = 5
@@ -153,11 +153,13 @@ def _pivot_links(postings: DataFrame, known: DataFrame, sets: DataFrame, links:
         links = links.unionByName(new.where("linked").select("a", "b"))
         rest = (paired.join(seen, ["a", "b"]).where("not linked")
                 .select("shingle", F.col("a").alias("id")).checkpoint())
+        free_unused(rest.sparkSession)
         if rest.limit(1).count() == 0:
             break
     # A linked document may link to one outside the circle if that one lies near its rim.
     # No pair shares more than the smaller number of shingles that either has in common with any set.
     group = connected_components(links)
+    free_unused(links.sparkSession)
     facts = known.join(group, "id", "left").select("id", F.struct("id", "size", "known", "component").alias("f")).checkpoint()
     about = lambda name: facts.select(F.col("id").alias(name), F.col("f").alias(f"f{name}"))
     possible = ("fx.id <> fy.id and (fx.component is null or fy.component is null or fx.component <> fy.component)"
@@ -185,6 +187,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    free_unused(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     sketches = texts.mapInArrow(_sketch, "id long, size long, digest binary").checkpoint()
 
@@ -205,6 +208,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     common = whole.where(F.col("holders") > FEW).groupBy("id", "size").agg(F.count(F.lit(1)).alias("common")).checkpoint()
     few = few.unionByName(_pairs_of_few(whole, common, F.expr("(4 * high + 4) div 5"))).distinct()
     links = _verified(few, sets).where("linked").select("a", "b").checkpoint()
+    free_unused(spark)
     # What is left are sets of common shingles. Of these the rarest come first: links share one of n - need + 1.
     alone = F.col("size") - F.count(F.lit(1)).over(Window.partitionBy("id"))
     place = alone + F.row_number().over(Window.partitionBy("id").orderBy("holders", "shingle"))
@@ -213,6 +217,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
               .where(F.col("holders") > FEW).select("shingle", "id"))
     known = whole.groupBy("id", "size").agg(F.count(F.lit(1)).alias("known"))
     links = _pivot_links(common, known, sets, links)
+    free_unused(spark)
 
     groups = connected_components(links)
     first = sketches.where("size > 0").select("id", "size", "digest").join(firsts, "digest")

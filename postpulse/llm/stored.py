@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.sources.storage import fresh_dir
@@ -20,6 +22,16 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_unused(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints that nothing refers to any more.
+
+    It notices them when the driver's memory is collected, which may take half an
+    hour, while a job of many steps leaves new ones with every step.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def only_ids(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``texts`` (``id, text``) whose id is in ``wanted`` (``id``, distinct).
 
