@@ -1,8 +1,8 @@
 """Replace personal data in texts by realistic surrogates, with column functions only.
 
 E-mail addresses, phone, card, account and social-security numbers, IP
-addresses, access secrets and names after a form of address are found by one
-pattern; further mentions of such a name in the same text are found by its
+addresses, access secrets and names after a form of address or an introduction
+("my name is") are found by one pattern; further mentions of such a name in the same text are found by its
 words.  Each distinct value gets one surrogate for the whole corpus, derived
 from a secret key, so mentions of one person stay connected across documents
 and nobody without the key can derive the original.  A surrogate has the
@@ -26,14 +26,16 @@ from postpulse.sources.storage import ensure_checkpoint_dir
 
 WOMEN = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|г-жа|госпожа"
 MEN = "Mr|Herr|Monsieur|Señor|Sr|Signor|г-н|господин"
-_TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{WOMEN}|{MEN})\.?[ ]"
+#: Before a name, but without a gender: titles, and how people introduce themselves.
+ANYBODY = "Dr|Prof|Professor|[Mm]y name is|[Ii]ch heiße|[Mm]e llamo|[Jj]e m['’]appelle|[Мм]еня зовут"
+_TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{WOMEN}|{MEN}|{ANYBODY})\.?[ ]"
 _EDGE, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _HEX = r"[0-9A-Fa-f]{1,4}"
 _HEXES = rf"(?:{_HEX}(?::{_HEX}){{0,6}})?"
 
 #: One word of a name, or an initial; a genitive's 's is not part of it.
-_WORD = rf"{_EDGE}(?!(?:{WOMEN}|{MEN}){_END})\p{{Lu}}[\p{{L}}\p{{M}}]*(?:['’](?!s{_END})[\p{{L}}\p{{M}}]+)*"
+_WORD = rf"{_EDGE}(?!(?:{WOMEN}|{MEN}|{ANYBODY}){_END})\p{{Lu}}[\p{{L}}\p{{M}}]*(?:['’](?!s{_END})[\p{{L}}\p{{M}}]+)*"
 #: Words like "The" and "He" continue no name, and alone they mention nobody.
 _NO_NAME = (r"(?!(?i:an|and|are|as|at|but|by|for|from|had|has|have|he|her|his|how|if|in|is|it|its|my|no|not|of|on|or|our|she|so|that|the"
             rf"|their|then|there|these|they|this|to|was|we|were|what|when|where|who|why|with|yes|you|your){_END})")
@@ -61,12 +63,16 @@ KINDS = {
 }
 PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
 #: Every value has one of these, and most texts have none.
-_HINT = rf"[@\d]|::|{WOMEN}|{MEN}|(?i:token|secret|passw|key)"
+_HINT = rf"[@\d]|::|{WOMEN}|{MEN}|{ANYBODY}|(?i:token|secret|passw|key)"
 
 _SYLLABLES = {"latin": ["ba", "del", "fin", "gar", "hol", "ken", "lor", "mar", "nel", "per", "ros", "sten", "tor", "ver", "wil", "zan"],
-              "cyrillic": ["бар", "вол", "гор", "дем", "зим", "кор", "лук", "мед", "нов", "пет", "рог", "сад", "тих", "ура", "фед", "юрь"]}
+              "cyrillic": ["бар", "вол", "гор", "дем", "зим", "кор", "лук", "мед", "нов", "пет", "рог", "сад", "тих", "ура", "фед", "юрь"],
+              "greek": ["βα", "γορ", "δημ", "ζαν", "θεο", "καλ", "λαμ", "μαρ", "νικ", "παν", "ραφ", "σοφ", "ταλ", "φιλ", "χρη", "ψαρ"]}
 _ENDINGS = {"latin woman": ["a", "ia", "ina", "elle"], "latin man": ["o", "us", "ert", "in"],
-            "cyrillic woman": ["ова", "ева", "ина", "ская"], "cyrillic man": ["ов", "ев", "ин", "ский"]}
+            "latin person": ["en", "is", "or", "ey"],
+            "cyrillic woman": ["ова", "ева", "ина", "ская"], "cyrillic man": ["ов", "ев", "ин", "ский"], "cyrillic person": ["ко", "ых", "дзе", "ян"],
+            "greek woman": ["ου", "άκη", "ίδου", "έα"], "greek man": ["ος", "άκης", "ίδης", "έας"], "greek person": ["ι", "ω", "ις", "υ"]}
+PEOPLE = ("woman", "man", "person")
 
 
 def _array(values: list[str]) -> Column:
@@ -121,28 +127,30 @@ def _surrogate(key: str, attempt: int) -> Column:
     # Short names run out in a large corpus, so later draws have more syllables.
     syllables = 3 + max(0, attempt - 2)
     names = F.lit(None).cast("string")
+    written_in = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
     for form, endings in _ENDINGS.items():
         script, gender = form.split()
         made = F.initcap(F.concat(*[_pick(_SYLLABLES[script], _number(digest, i)) for i in range(syllables)],
                                   _pick(endings, _number(digest, syllables))))
-        names = F.coalesce(names, F.when((kind == gender) & (value.rlike(r"\p{IsCyrillic}") == (script == "cyrillic")), made))
+        names = F.coalesce(names, F.when((kind == gender) & (written_in == script), made))
     drawn = (F.when(kind == "email", F.concat(_same_format(local, digest), F.lit("@"), _same_format(host, seed(domain)), top))
              .when(kind == "ip", octets).when(kind == "card", fixed)
              .when(kind == "phone", _same_format(value, digest, F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|", 0))))
-             .when(kind == "iban", _same_format(value, digest, 2)).when(kind.isin("woman", "man"), names)
+             .when(kind == "iban", _same_format(value, digest, 2)).when(kind.isin(*PEOPLE), names)
              .otherwise(_same_format(value, digest)))
     extra = attempt - 2
     if extra <= 0:
         return drawn
     longer = F.concat(_same_format(F.lit("7" * extra), seed(value, "more", attempt)), drawn)
-    return F.when(kind.isin("woman", "man"), drawn).otherwise(longer)
+    return F.when(kind.isin(*PEOPLE), drawn).otherwise(longer)
 
 
 def _initial(letter: Column, name: Column, key: str) -> Column:
     """Another letter for an initial, the same one wherever the whole name is the same."""
     number = _number(F.sha2(F.concat_ws("\u0000", F.lit(key), name, letter), 512), 0)
     other = lambda letters: F.substring(F.lit(letters), (F.instr(F.lit(letters), letter) + number % (len(letters) - 1)) % len(letters) + 1, F.lit(1))
-    return F.when(letter.rlike(r"\p{IsCyrillic}"), other("АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ")).otherwise(other("ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+    return F.when(letter.rlike(r"\p{IsCyrillic}"), other("АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ")).when(
+        letter.rlike(r"\p{IsGreek}"), other("ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")).otherwise(other("ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 
 
 def _values(text: Column, key: str) -> Column:
@@ -155,15 +163,16 @@ def _values(text: Column, key: str) -> Column:
     marked = lambda before, kind, value: F.struct(before.alias("before"), kind.alias("kind"), value.alias("value"))
 
     def one(piece: Column, value: Column) -> Column:
-        title, kind = F.right(piece, F.lit(12)), F.lit(None).cast("string")
+        title, kind = F.right(piece, F.lit(16)), F.lit(None).cast("string")
         for name in ("email", "ip", "ipv6", "ssn", "phone", "card", "iban"):
             kind = F.coalesce(kind, F.when(value.rlike(f"^(?:{KINDS[name]})$"), F.lit(name)))
-        gender = F.when(title.rlike(rf"(?:{WOMEN})\.?[ ]$"), "woman").when(title.rlike(rf"(?:{MEN})\.?[ ]$"), "man")
+        gender = F.when(title.rlike(rf"(?:{WOMEN})\.?[ ]$"), "woman").when(title.rlike(rf"(?:{MEN})\.?[ ]$"), "man").when(
+            title.rlike(rf"(?:{ANYBODY})\.?[ ]$"), "person")
         return marked(piece, F.when(value.isNotNull(), F.coalesce(kind, gender, F.lit("secret"))), value)
 
     def by_word(v: Column) -> Column:
         before, kind, value = v["before"], v["kind"], v["value"]
-        person, pair = kind.isin("woman", "man"), lambda k, w: F.struct(k.alias("kind"), w.alias("value"))
+        person, pair = kind.isin(*PEOPLE), lambda k, w: F.struct(k.alias("kind"), w.alias("value"))
         words = F.transform(F.regexp_extract_all(value, F.lit(_WORD), F.lit(0)), lambda w: pair(
             F.when(F.length(w) == 1, "initial").otherwise(kind), F.when(F.length(w) == 1, _initial(w, value, key)).otherwise(w)))
         mentions = F.transform(F.regexp_extract_all(before, F.lit(_MENTION), F.lit(0)), lambda w: pair(F.lit("word"), w))
@@ -214,7 +223,7 @@ def replace_personal_data(documents: DataFrame, key: str, text_column: str = "te
     places = (rows.select("mark", F.posexplode("values").alias("place", "v")).where("v.kind is not null")
               .select("mark", "place", "v.kind", "v.value").distinct().checkpoint())
     # A word alone stands for the person whom the text first names by it.
-    people = places.where(F.col("kind").isin("woman", "man")).groupBy("mark", "value").agg(F.min_by("kind", "place").alias("person"))
+    people = places.where(F.col("kind").isin(*PEOPLE)).groupBy("mark", "value").agg(F.min_by("kind", "place").alias("person"))
     mentions = (places.where("kind = 'word'").join(people, ["mark", "value"], "left")
                 .select("mark", "place", F.coalesce("person", "kind").alias("kind"), "value"))
     places = places.where("kind != 'word'").unionByName(mentions)

@@ -269,3 +269,13 @@ def test_length_histogram(documents, empty):
         assert row["truncated_total"] == sum(min(n, row["n_tokens"]) for n in lengths)
         assert row["tokens_over"] == sum(n for n in lengths if n > row["n_tokens"])
     assert length_histogram(token_lengths(empty, ranks)).count() == 0
+
+
+def test_surrogates_of_names_without_a_gender_and_in_greek(spark):
+    """All names are made up."""
+    texts = ["Dr. John Smith and Prof. Anna Lee wrote. My name is Peter Brown. Smith left.", "Mr. Παπαδόπουλος came", "Ich heiße Max Müller.", "The Dr said so"]
+    rows = replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "key").orderBy("doc_id").collect()
+    first, greek, german, same = (r["text"] for r in rows)
+    assert not re.search("John|Smith|Anna|Lee|Peter|Brown", first) and re.search(r"^Dr. \w+ (\w+) and Prof. .* \1 left\.$", first)
+    assert re.fullmatch(r"Mr\. [\u0370-\u03ff]+ came", greek) and "Παπ" not in greek
+    assert re.fullmatch(r"Ich heiße \w+ \w+\.", german) and "Max" not in german and same == texts[3]
