@@ -187,7 +187,7 @@ def _count_pieces(batches):
 
 
 def build_lexicon(texts: DataFrame, vocabulary: str, words: int = LEXICON_WORDS) -> str:
-    """Compile the most frequent pieces of all texts and hand the file to every executor; its name is returned.
+    """Compile the most frequent pieces of all texts, at most ``words``, and hand the file to every executor; its name is returned.
 
     Executors that join later, in place of lost ones, fetch it as well.
     """
@@ -195,11 +195,16 @@ def build_lexicon(texts: DataFrame, vocabulary: str, words: int = LEXICON_WORDS)
     # A text's end is a space in a block of texts, so no piece spans two texts.
     spaced = texts.select(F.concat(F.col(texts.columns[0]), F.lit(" ")).alias("text"))
     counts = spaced.mapInArrow(_count_pieces, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    short = counts.where(F.length("piece").between(1, 64)).orderBy(F.desc("n"), "piece").limit(words)
-    # Stored first: collected directly, the most frequent pieces of every task would all come to the driver.
-    short = written(short.select("piece"))
+    # Pieces are taken by steps of frequency, as many steps as fit: that needs no sort of all pieces in one place.
+    short = written(counts.where(F.length("piece").between(1, 64)).select("piece", F.floor(F.log2("n") * 8).alias("step")))
+    steps, least = short.groupBy("step").count().collect(), None
+    for step, n in sorted(steps, reverse=True):
+        words -= n
+        if words < 0:
+            break
+        least = step
     rules = WordBpe(vocabulary)
-    pieces = [r["piece"] for r in short.collect()]
+    pieces = [r["piece"] for r in short.where(F.col("step") >= F.lit(least)).select("piece").collect()]
     compiled = compile_lexicon({p.encode(): ids for p, ids in zip(pieces, rules.encode(pieces), strict=True)})
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     jvm = spark.sparkContext._jvm
