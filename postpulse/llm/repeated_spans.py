@@ -8,9 +8,11 @@ shuffling all strings:
    equal strings have equal anchors at equal places.  Neighbouring strings
    share anchors, which leaves one row for about 18 bytes.  Only anchors that
    occur in several documents matter from there on.
-2. For these, the strings around the anchor are brought together and sorted by
-   their hashes, so equal strings are neighbours.  Each group of equal strings
-   takes its smallest document; in all later ones the string is removed.
+2. For these, the strings around the anchor are brought together and put in
+   suffix order.  The longest match of a string with an earlier document is at
+   the nearest place before or after it, in that order, that belongs to a
+   smaller document (its *longest previous factor*).  A string that matches in
+   full is a later copy and goes; the first one stays.
 """
 
 from __future__ import annotations
@@ -26,14 +28,20 @@ from postpulse.llm.bytetext import blocks, mix, span_hasher
 
 LENGTH = 50
 PIECE = 16
+#: Bits of an anchor that tell it from the others of its document.
+SHORT = (1 << 31) - 1
 _PLACE_BITS = 24
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For runs of strings with the same anchor: its hash, the text's number, the first string's start, their count."""
+def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For runs of strings with the same anchor: its hash, the text's number, the first string's start, their count.
+
+    The last array tells how far into the first string the anchor lies.  Hashes
+    have 48 bits: two that agree by chance cost a needless comparison, no more.
+    """
     size = len(data) - LENGTH + 1
     if size <= 0:
-        return (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 4
     places = np.arange(len(data) - PIECE + 1)
     hashes = span_hasher(data)(places, places + PIECE)
     # The place in the low bits makes the leftmost of equal pieces the smallest and tells where it is.
@@ -51,14 +59,14 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     starts = np.flatnonzero(first)
     counts = np.add.reduceat(whole.astype(np.int64), starts) if len(starts) else np.zeros(0, np.int64)
     # A string's place in relation to its anchor is part of what must agree.
-    return hashes[at[starts]], text[starts], starts - bounds[text[starts]], counts
+    return hashes[at[starts]] >> np.uint64(16), text[starts], starts - bounds[text[starts]], counts, at[starts] - starts
 
 
 def _anchor_rows(batches):
     """The distinct anchors of each document."""
     for batch in batches:
         for ids, data, bounds in blocks(batch.column(0), batch.column(1)):
-            hashes, text, _, _ = anchors(data, bounds)
+            hashes, text, *_ = anchors(data, bounds)
             order = np.lexsort((hashes, text))
             hashes, text = hashes[order], text[order]
             new = np.r_[True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])] if len(order) else np.zeros(0, bool)
@@ -75,9 +83,10 @@ def _passages(batches):
             done += len(ids)
             owner = np.repeat(np.arange(len(ids)), shared.value_lengths().to_numpy(zero_copy_only=False))
             own = lambda hashes, text: mix(hashes + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            anchor, text, start, strings = anchors(data, bounds)
-            wanted = np.isin(own(anchor, text), own(shared.flatten().to_numpy(zero_copy_only=False).view(np.uint64), owner))
-            anchor, text, start, strings = anchor[wanted].view(np.int64), text[wanted], start[wanted].astype(np.int32), strings[wanted]
+            anchor, text, start, strings, depth = anchors(data, bounds)
+            wanted = np.isin(own(anchor & np.uint64(SHORT), text),
+                             own(shared.flatten().to_numpy(zero_copy_only=False).astype(np.uint64), owner))
+            text, start, strings, depth = text[wanted], start[wanted].astype(np.int32), strings[wanted], depth[wanted].astype(np.int8)
             first = bounds[text] + start
             lengths = strings.astype(np.int64) + LENGTH - 1
             offsets = np.zeros(len(first) + 1, np.int64)
@@ -85,57 +94,81 @@ def _passages(batches):
             cut = data[np.repeat(first - offsets[:-1], lengths) + np.arange(offsets[-1])]
             passages = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(cut)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(ids, np.int64)[text]), pa.array(anchor), pa.array(start), passages], ["id", "anchor", "start", "passage"])
+                [pa.array(np.array(ids, np.int64)[text]), pa.array(start), pa.array(depth), passages], ["id", "start", "depth", "passage"])
+
+
+def _nearest_smaller(values: np.ndarray) -> np.ndarray:
+    """For each place the nearest one before it with a smaller value, or -1."""
+    near = np.arange(len(values)) - 1
+    unsure = np.arange(len(values))
+    while len(unsure):
+        unsure = unsure[near[unsure] >= 0]
+        unsure = unsure[values[near[unsure]] >= values[unsure]]
+        # Whatever lies between a place and the one it points to is no smaller, so it can be skipped.
+        near[unsure] = near[near[unsure]]
+    return near
 
 
 def previous_factors(strings: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """The smallest document among each string's equals.
+    """How many first bytes each string shares, at most, with a string of an earlier document.
 
-    ``strings`` are hashes; sorted with their documents, each group of equal ones
-    begins with the smallest document.
+    ``strings`` has one row of bytes for each; a smaller number in ``documents``
+    is an earlier document.
     """
-    order = np.lexsort((documents, strings))
-    run = np.r_[True, strings[order][1:] != strings[order][:-1]] if len(order) else np.zeros(0, bool)
-    smallest = np.empty_like(documents)
-    smallest[order] = documents[order][np.maximum.accumulate(np.where(run, np.arange(len(order)), 0))] if len(order) else documents
-    return smallest
+    size, width = strings.shape
+    longest = np.zeros(size, np.int64)
+    # Of equal strings the later document comes first, which keeps the search for smaller ones short.
+    later = np.argsort(-documents, kind="stable")
+    order = later[np.argsort(np.ascontiguousarray(strings[later]).view(f"S{width}").ravel(), kind="stable")]
+    text, owner = strings[order], documents[order]
+    for near in (_nearest_smaller(owner), size - 1 - _nearest_smaller(owner[::-1])[::-1]):
+        there = np.flatnonzero((near >= 0) & (near < size))
+        differs = text[there] != text[near[there]]
+        common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
+        longest[order[there]] = np.maximum(longest[order[there]], common)
+    return longest
 
 
 def _repeats(batches):
     """Spans to remove, from passages in order of anchor and document.
 
-    An anchor's rows may go on over several batches: its strings so far and
-    the smallest document of each, which is the first, are carried along.
+    An anchor's rows may go on over several batches: the first copy of each of
+    its strings so far is carried along.
     """
-    carried = (None, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    carried = (None, np.zeros((0, LENGTH), np.uint8), np.zeros(0, np.int64))
     for whole in batches:
         for k in range(0, whole.num_rows, 4_000):
             batch = whole.slice(k, 4_000)
-            ids, anchor, start = (batch.column(c).to_numpy(zero_copy_only=False) for c in range(3))
-            ids, start = ids.astype(np.int64), start.astype(np.int64)
-            rows, data, bounds = next(blocks(pa.array(np.arange(len(ids))), batch.column(3), 1 << 40))
+            ids, start, depth = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in range(3))
+            _, data, bounds = next(blocks(pa.array(np.arange(len(ids))), batch.column(3), 1 << 40))
             counts = np.diff(bounds) - LENGTH + 1
-            row = np.repeat(np.arange(len(ids)), counts)
-            at = np.arange(len(row)) + np.repeat(bounds[:-1] - np.r_[0, np.cumsum(counts)[:-1]], counts)
-            strings = mix(span_hasher(data)(at, at + LENGTH) + anchor[row].astype(np.int64).view(np.uint64))
-            documents = ids[row]
-            if carried[0] is not None and carried[0] == anchor[0]:
-                smallest = previous_factors(np.r_[carried[1], strings], np.r_[carried[2], documents])[len(carried[1]) :]
-            else:
-                smallest = previous_factors(strings, documents)
+            # Equal passages hold equal strings: only the first, which is of the earliest document, is compared.
+            kinds = batch.column(3).dictionary_encode().indices.to_numpy(zero_copy_only=False)
+            _, first, kind = np.unique(kinds, return_index=True, return_inverse=True)
+            row = np.repeat(first, counts[first])
+            begins = np.r_[0, np.cumsum(counts[first])]
+            at = np.arange(len(row)) - np.repeat(begins[:-1], counts[first]) + bounds[row]
+            strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]
+            anchor = np.lib.stride_tricks.sliding_window_view(data, PIECE)[bounds[:-1] + depth]
+            if carried[0] != anchor[0].tobytes():
                 carried = (None, carried[1][:0], carried[2][:0])
-            last = anchor[row] == anchor[-1]
-            seen, which = np.unique(np.r_[carried[1] if carried[0] == anchor[-1] else carried[1][:0], strings[last]], return_index=True)
-            owners = np.r_[carried[2] if carried[0] == anchor[-1] else carried[2][:0], smallest[last]]
-            carried = (anchor[-1], seen, owners[which])
-            gone = np.flatnonzero(smallest < documents)
+            old = len(carried[1])
+            copied = previous_factors(np.r_[carried[1], strings], np.r_[carried[2], ids[row]])[old:] == LENGTH
+            new = ~copied & (anchor[row] == anchor[-1]).all(axis=1)
+            same = carried[0] == anchor[-1].tobytes()
+            carried = (anchor[-1].tobytes(), np.r_[carried[1] if same else carried[1][:0], strings[new]],
+                       np.r_[carried[2] if same else carried[2][:0], ids[row[new]]])
+            # All strings of a passage that an earlier document has go; another one shares its first copy's fate.
+            row = np.repeat(np.arange(len(ids)), counts)
+            place = np.arange(len(row)) - np.repeat(np.r_[0, np.cumsum(counts)[:-1]], counts)
+            gone = np.flatnonzero((ids > ids[first[kind]])[row] | copied[begins[kind[row]] + place])
             if not len(gone):
                 continue
-            place = start[row[gone]] + at[gone] - bounds[row[gone]]
             new = np.r_[True, (np.diff(gone) != 1) | (row[gone][1:] != row[gone][:-1])]
             ends = np.r_[new[1:], True]
+            place = start[row[gone]] + place[gone]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(documents[gone[new]]), pa.array(place[new].astype(np.int32)), pa.array((place[ends] + LENGTH).astype(np.int32))],
+                [pa.array(ids[row[gone[new]]]), pa.array(place[new].astype(np.int32)), pa.array((place[ends] + LENGTH).astype(np.int32))],
                 ["id", "first", "last"])
 
 
@@ -180,13 +213,14 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
     copies = (marks.join(firsts.withColumnRenamed("id", "earliest"), "digest")
               .where((F.col("id") > F.col("earliest")) & (F.col("last") >= LENGTH)).select("id", F.lit(0).alias("first"), "last"))
     same = Window.partitionBy("anchor")
-    shared = (texts.mapInArrow(_anchor_rows, "id long, anchor long")
+    shared = (texts.join(firsts.select("id"), "id", "left_semi").select("id", "content")
+              .mapInArrow(_anchor_rows, "id long, anchor long")
               .select("*", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
-              .where("low < high").groupBy("id").agg(F.collect_list("anchor").alias("shared"))
-              .join(firsts.select("id"), "id", "left_semi"))
+              .where("low < high").groupBy("id").agg(F.collect_list(F.col("anchor").bitwiseAND(F.lit(SHORT)).cast("int")).alias("shared")))
     passages = (texts.join(shared, "id").select("id", "content", "shared")
-                .mapInArrow(_passages, "id long, anchor long, start int, passage binary"))
-    spans = (passages.repartition("anchor").sortWithinPartitions("anchor", "id")
+                .mapInArrow(_passages, "id long, start int, depth byte, passage binary"))
+    anchor = F.substring("passage", F.col("depth") + 1, PIECE)
+    spans = (passages.repartition(anchor).sortWithinPartitions(anchor, "id")
              .mapInArrow(_repeats, "id long, first int, last int").unionByName(copies)
              .groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     return (texts.join(spans, "id", "left").select("id", "content", "spans")

@@ -21,7 +21,7 @@ from postpulse.llm.contamination import Pattern, find_test_items
 from postpulse.llm.lexicon import Lexicon, compile_lexicon
 from postpulse.llm.main_text import _Inputs, example_page, extract_main_text, label_blocks, train_labeller
 from postpulse.llm.quality_model import score_quality
-from postpulse.llm.repeated_spans import remove_repeated_spans
+from postpulse.llm.repeated_spans import previous_factors, remove_repeated_spans
 from postpulse.llm.repetition_rules import apply_repetition_rules, repeat_lengths
 from postpulse.llm.shingle_links import near_duplicate_groups
 from postpulse.llm.surrogates import assign_surrogates, replace_personal_data
@@ -93,6 +93,29 @@ def test_repeated_spans_equal_all_strings(documents, empty, texts):
     assert not remove_repeated_spans(unnamed.unionByName(documents.select("doc_id", "text").limit(5))).where("n_removed > 0 and doc_id is null").count()
 
 
+def test_previous_factors_equal_all_comparisons():
+    generator = np.random.default_rng(3)
+    strings = generator.integers(0, 2, (300, 8)).astype(np.uint8)
+    documents = generator.integers(0, 40, 300)
+    common = lambda a, b: next((k for k in range(8) if a[k] != b[k]), 8)
+    expected = [max((common(s, t) for t, e in zip(strings, documents, strict=True) if e < d), default=0)
+                for s, d in zip(strings, documents, strict=True)]
+    assert previous_factors(strings, documents).tolist() == expected
+
+
+def test_repeated_spans_of_a_passage_in_very_many_documents(spark):
+    passage = "the same long passage stands in each of these many documents, word for word"
+    rows = [(i, f"{i} {passage} {i * i}") for i in range(9_000)]
+    found = remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    earlier: set[str] = set()
+    expected = {}
+    for i, text in rows:
+        strings = [text[k : k + 50] for k in range(len(text) - 49)]
+        expected[i] = len({k + d for k, s in enumerate(strings) if s in earlier for d in range(50)})
+        earlier.update(strings)
+    assert {r["doc_id"]: r["n_removed"] for r in found.collect()} == expected
+
+
 def test_bpe_equals_the_library(documents, empty, texts):
     from tokenizers import Tokenizer
 
