@@ -205,7 +205,8 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
     and is no other's earlier copy.
     """
     everything = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("content"))
-    # Both joins with the texts read them in the same way, so Spark shuffles them once.
+    # All three joins with the texts read them in the same way, so Spark shuffles them once.
+    # (A semi-join would be moved below the renaming of the columns and shuffle them again.)
     texts = everything.where("id is not null")
     # Of equal texts the first stands for all: whatever the others hold, it holds earlier.
     marks = texts.select("id", F.unhex(F.md5("content")).alias("digest"), F.octet_length("content").alias("last"))
@@ -213,7 +214,7 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
     copies = (marks.join(firsts.withColumnRenamed("id", "earliest"), "digest")
               .where((F.col("id") > F.col("earliest")) & (F.col("last") >= LENGTH)).select("id", F.lit(0).alias("first"), "last"))
     same = Window.partitionBy("anchor")
-    shared = (texts.join(firsts.select("id"), "id", "left_semi").select("id", "content")
+    shared = (texts.join(firsts.select("id"), "id").select("id", "content")
               .mapInArrow(_anchor_rows, "id long, anchor long")
               .select("*", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
               .where("low < high").groupBy("id").agg(F.collect_list(F.col("anchor").bitwiseAND(F.lit(SHORT)).cast("int")).alias("shared")))
