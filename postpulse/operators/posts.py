@@ -46,15 +46,18 @@ def _valid_json(value: Column) -> Column:
     return (F.size(in_array) == 1) & in_object["_corrupt_record"].isNull()
 
 
-def rejected(decoded: DataFrame) -> DataFrame:
-    """``path, line_no, value, reason`` of the lines in ``decode_lines`` output that hold no post (see ``reject_lines``)."""
-    value = F.col("value")
-    reason = (
+def reject_reason(value: Column) -> Column:
+    """Why a text that is no JSON object holds no post (see ``reject_lines``)."""
+    return (
         F.when(value.rlike(_BLANK), "empty")
         .when(~F.coalesce(_valid_json(value), F.lit(False)), "not_json")
         .otherwise("not_object")
     )
-    return decoded.where(~F.col("is_object")).select("path", "line_no", "value", reason.alias("reason"))
+
+
+def rejected(decoded: DataFrame) -> DataFrame:
+    """``path, line_no, value, reason`` of the lines in ``decode_lines`` output that hold no post (see ``reject_lines``)."""
+    return decoded.where(~F.col("is_object")).select("path", "line_no", "value", reject_reason(F.col("value")).alias("reason"))
 
 
 def reject_lines(lines: DataFrame) -> DataFrame:

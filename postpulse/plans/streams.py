@@ -19,10 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.records import decode_utf8, is_json_object
 from postpulse.functions.timestamps import hour_start, parse_created_at
 from postpulse.operators import engagement, keywords, sentiment
 from postpulse.operators.ordering import top_k, top_k_per_group
-from postpulse.operators.posts import arrival_order, parse_topic_posts
+from postpulse.operators.posts import arrival_order, parse_topic_posts, reject_reason
 from postpulse.plans.archive import SUMMARY_COLUMNS, engagement_rows
 from postpulse.sources import lines as line_io
 from postpulse.sources import topic as topic_io
@@ -273,6 +274,24 @@ def stream_tap(spark: SparkSession, records: DataFrame, out_dir: str, trigger: d
     return spark.read.parquet(data)
 
 
+def clean_topics(spark: SparkSession, records: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Pass each message on once: ``topic, key, value`` of all records that hold a JSON object, without retries.
+
+    Records equal in all three columns, byte for byte, are one message, however
+    far apart they arrive; the state store remembers every message.  The other
+    records go to ``out_dir/rejects/data`` with their reason: ``null``,
+    ``not_utf8``, ``empty``, ``not_json`` or ``not_object``.
+    """
+    value = F.col("value")
+    text = decode_utf8(value)
+    good = F.coalesce(is_json_object(text), F.lit(False))
+    reason = F.when(value.isNull(), "null").when(text.isNull(), "not_utf8").otherwise(reject_reason(text))
+    _append_files(records.where(~good).select("topic", "partition", "offset", "timestamp", "key", "value", reason.alias("reason")),
+                  os.path.join(out_dir, "rejects"), trigger)
+    messages = records.where(good).select("topic", "key", "value").dropDuplicates()
+    return spark.read.schema(messages.schema).parquet(_append_files(messages, os.path.join(out_dir, "messages"), trigger))
+
+
 def read_topic(spark: SparkSession, records: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Records with values decoded as UTF-8 text: ``topic, partition, offset, timestamp, value``."""
     data = _append_files(topic_io.decode_records(records), out_dir, trigger)

@@ -106,3 +106,8 @@ def hourly_top_posts(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 def repost_spread(spark: SparkSession, folder: str) -> DataFrame:
     """How far each original text spread: its reposts, the accounts behind them and their time span."""
     return reposts.repost_spread(read_table(spark, folder, "shared_posts"))
+
+
+def post_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each original post got, with all reposts traced back to it, also those cut short or passed on by others."""
+    return reposts.post_reach(read_table(spark, folder, "shared_posts"))
