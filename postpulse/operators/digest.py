@@ -42,6 +42,12 @@ COUNTS_PROMPT = (
     "Return a count of positive, neutral, and negative tweets.\n    Tweets:\n    ",
     "\n    \n    Response format:\n    <number of positive tweets>, <number of neutral tweets>, <number of negative tweets>\n    ",
 )
+#: Asks for a summary and a label of up to ``POSTS_PER_PROMPT`` posts or summaries, whose texts go in the middle.
+BATCH_PROMPT = (
+    "Analyze the following collection of tweets. Provide:\n    1. A concise summary explaining the key event.\n"
+    "    2. The overall sentiment (Positive, Negative, or Neutral) based on the general tone of the tweets.\n    \n    Tweets:\n    ",
+    "\n    \n    Response format:\n    Summary: <summary>\n    Overall Sentiment: <sentiment>\n    ",
+)
 POSTS_PER_PROMPT = 100
 
 
@@ -147,14 +153,16 @@ def latest_usable(replies: DataFrame) -> DataFrame:
                        "c.r.positive", "c.r.neutral", "c.r.negative", F.col("c.received_at").alias("counts_at"))
 
 
-def counts_prompts(searches: DataFrame, matched: DataFrame, size: int = POSTS_PER_PROMPT) -> DataFrame:
+def batch_prompts(searches: DataFrame, matched: DataFrame, size: int = POSTS_PER_PROMPT,
+                   prompt: tuple[str, str] = COUNTS_PROMPT) -> DataFrame:
     """``search_id, batch, posts, prompt``: each search's posts in rank order, ``size`` to a prompt.
 
-    A search without posts has one prompt without posts.
+    A search without posts has one prompt without posts.  ``prompt`` is what
+    stands before and after the texts.
     """
     dealt = matched.select("search_id", ((F.col("rank") - 1) / size).cast("int").alias("_b"), "rank", "text")
     texts = corpus(dealt, "search_id", "_b").join(dealt.groupBy("search_id", "_b").agg(F.count(F.lit(1)).alias("posts")), ["search_id", "_b"])
-    before, after = COUNTS_PROMPT
+    before, after = prompt
     return searches.select("search_id").join(texts, "search_id", "left").select(
         "search_id", (F.coalesce("_b", F.lit(0)) + 1).alias("batch"), F.coalesce("posts", F.lit(0)).cast("long").alias("posts"),
         F.concat(F.lit(before), F.coalesce("corpus", F.lit("")), F.lit(after)).alias("prompt"))
@@ -177,7 +185,7 @@ def ask_model(prompts: DataFrame, model: Callable[[Sequence[str]], Sequence[str]
 
 
 def lexicon_model(lexicon: DataFrame) -> Callable[[Sequence[str]], list[str]]:
-    """A local stand-in for a language model, which answers both prompts from their posts and a word list.
+    """A local stand-in for a language model, which answers all prompts from their posts and a word list.
 
     The summary is the most repeated post (ties: the shorter, then the smaller
     text); labels are the signs of the posts' summed word weights.  Pass a real
@@ -186,9 +194,9 @@ def lexicon_model(lexicon: DataFrame) -> Callable[[Sequence[str]], list[str]]:
     weights = {r["word"]: r["weight"] for r in lexicon.select("word", "weight").dropna().collect()}
 
     def reply(prompt: str) -> str:
-        before, after = COUNTS_PROMPT
-        counting = prompt.startswith(before)
-        texts = prompt[len(before) : -len(after)] if counting else prompt.split("Posts: ", 1)[-1]
+        counting = prompt.startswith(COUNTS_PROMPT[0])
+        form = next((f for f in (COUNTS_PROMPT, BATCH_PROMPT) if prompt.startswith(f[0])), None)
+        texts = prompt[len(form[0]) : -len(form[1])] if form else prompt.split("Posts: ", 1)[-1]
         posts = [t.strip() for t in texts.split(";") if t.strip()]
         scores = [sum(weights.get(w, 0) for w in re.findall(r"\w+", post.lower())) for post in posts]
         positive, negative = sum(s > 0 for s in scores), sum(s < 0 for s in scores)

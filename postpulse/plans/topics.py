@@ -9,6 +9,7 @@ searches without matches with zeros or nulls.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from postpulse.operators.ordering import top_k_per_group
 from postpulse.operators.posts import wire_value
 from postpulse.plans.archive import SUMMARY_COLUMNS
 from postpulse.sources import topic as topic_io
-from postpulse.sources.storage import fresh_dir
+from postpulse.sources.storage import fresh_dir, materialize
 from postpulse.tables import read_table
 
 
@@ -223,7 +224,7 @@ def model_sentiment_portion(spark: SparkSession, folder: str, model: Model | Non
     Columns ``search_id, batch, posts, prompt, reply, positive, neutral,
     negative``; the numbers are null where the reply is off-format.
     """
-    prompts = digest.counts_prompts(_searches(spark, folder), search_posts(spark, folder))
+    prompts = digest.batch_prompts(_searches(spark, folder), search_posts(spark, folder))
     reply = F.regexp_replace(F.col("reply"), r"^\s+|\s+$", "")
     answered = digest.ask_model(prompts, _model(spark, folder, model)).withColumn("reply", reply)
     return answered.select("*", digest.parse_reply(F.lit("counts"), F.col("reply")).alias("_r")).select(
@@ -237,3 +238,29 @@ def latest_digests(spark: SparkSession, folder: str) -> DataFrame:
     """
     newest = digest.latest_usable(read_table(spark, folder, "model_replies"))
     return _searches(spark, folder).select("search_id", "query").join(newest, "search_id", "left")
+
+
+def digest_all_posts(spark: SparkSession, folder: str, model: Model | None = None) -> DataFrame:
+    """Summarize all posts of each search, however many: 100 to a prompt, then the summaries in the same way.
+
+    The requested number of posts doesn't matter.  Levels go on until each search
+    has one prompt left, whose reply is the digest.  An off-format reply counts
+    as its own summary.  Every level's replies are stored, so no prompt is sent
+    again for the next.  Columns ``search_id, level, batch, texts, prompt,
+    reply, summary, sentiment``.
+    """
+    model = _model(spark, folder, model)
+    asked = _searches(spark, folder)
+    texts = search.search_posts(asked.withColumn("max_results", F.lit(None).cast("int")), read_table(spark, folder, "tweets"))
+    levels: list[DataFrame] = []
+    while True:
+        prompts = digest.batch_prompts(asked, texts, prompt=digest.BATCH_PROMPT).withColumnRenamed("posts", "texts")
+        answered = digest.ask_model(prompts, model).withColumn("reply", F.regexp_replace("reply", r"^\s+|\s+$", ""))
+        answers = materialize(answered.select("*", digest.parse_reply(F.lit("digest"), F.col("reply")).alias("_r")).select(
+            "search_id", F.lit(len(levels) + 1).alias("level"), "batch", "texts", "prompt", "reply", "_r.summary", "_r.sentiment"))
+        levels.append(answers)
+        asked = answers.where("batch = 2").select("search_id")
+        if asked.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        texts = answers.join(asked, "search_id", "left_semi").select(
+            "search_id", F.col("batch").alias("rank"), F.coalesce("summary", "reply", F.lit("")).alias("text"))

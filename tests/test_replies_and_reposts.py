@@ -50,7 +50,7 @@ def test_a_later_refusal_hides_no_answer(spark):
 
 def test_counts_prompts_hold_a_hundred_posts_in_rank_order(spark):
     matched = spark.createDataFrame([(1, i, f"p{i}") for i in range(1, 102)], "search_id long, rank int, text string")
-    prompts = digest.counts_prompts(spark.createDataFrame([(1,), (2,)], "search_id long"), matched)
+    prompts = digest.batch_prompts(spark.createDataFrame([(1,), (2,)], "search_id long"), matched)
     found = {(r["search_id"], r["batch"]): (r["posts"], r["prompt"]) for r in prompts.collect()}
     ask = ("Analyze the following collection of tweets. Perform a sentiment analysis on each tweet given. Return a count of positive, "
            "neutral, and negative tweets.\n    Tweets:\n    {}\n    \n    Response format:\n    <number of positive tweets>, "
