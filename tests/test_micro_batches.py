@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from postpulse.plans import streams
 from postpulse.sources import topic as topic_io
+from postpulse.streaming import batches
 
 FILES = 12
 
@@ -33,3 +36,39 @@ def test_live_summary_takes_many_small_files_at_once(spark):
     rows = streams.live_event_summary(spark, topic_io.read_records(spark, folder=message_files(spark)), out).collect()
     assert [(r.item, r.score) for r in rows if r.section == "keywords" and r.rank == 1] == [("goal", FILES)]
     assert micro_batches(out) == 1
+
+
+def post_files(spark) -> str:
+    """Made-up posts, one to a file."""
+    folder = new_dir()
+    spark.range(0, FILES, 1, FILES).selectExpr(
+        "cast(id as string) as id_str", "'goal' as text", "id as favorite_count", "0L as retweet_count", "timestamp_seconds(id) as fetched_at",
+        "'2026-02-08 20:00:00+00:00' as created_at", "named_struct('screen_name', 'a', 'location', 'Here') as user").write.parquet(folder)
+    return folder
+
+
+def lexicon(spark):
+    return spark.createDataFrame([("goal", 1)], "word string, weight int")
+
+
+#: Each job over posts, with the column and value that it must give for them.
+POST_JOBS = {
+    "stream_top_keywords": (streams.stream_top_keywords, "mentions", FILES),
+}
+
+
+@pytest.mark.parametrize("name", POST_JOBS)
+def test_post_streams_take_many_small_files_at_once(spark, name):
+    job, column, value = POST_JOBS[name]
+    source, out = post_files(spark), new_dir()
+    rows = (job(spark, source, lexicon(spark), out) if "sentiment" in name else job(spark, source, out)).collect()
+    assert [r[column] for r in rows] == [value]
+    assert micro_batches(out) == 1
+
+
+def test_a_large_backlog_is_split(spark, monkeypatch):
+    source, out = post_files(spark), new_dir()
+    size = sum(os.path.getsize(os.path.join(source, f)) for f in os.listdir(source) if f.endswith(".parquet"))
+    monkeypatch.setattr(batches, "BYTES_PER_PARTITION", size // 3 // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert [r.mentions for r in streams.stream_top_keywords(spark, source, out).collect()] == [FILES]
+    assert 3 <= micro_batches(out) <= 6
