@@ -54,6 +54,7 @@ def lexicon(spark):
 #: Each job over posts, with the column and value that it must give for them.
 POST_JOBS = {
     "stream_top_keywords": (streams.stream_top_keywords, "mentions", FILES),
+    "stream_sentiment_counts": (streams.stream_sentiment_counts, "post_count", FILES),
 }
 
 
