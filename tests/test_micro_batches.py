@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from postpulse.plans import streams
+from postpulse.plans import live_search, streams
 from postpulse.sources import topic as topic_io
 from postpulse.streaming import batches
 
@@ -73,3 +73,15 @@ def test_a_large_backlog_is_split(spark, monkeypatch):
     monkeypatch.setattr(batches, "BYTES_PER_PARTITION", size // 3 // int(spark.conf.get("spark.sql.shuffle.partitions")))
     assert [r.mentions for r in streams.stream_top_keywords(spark, source, out).collect()] == [FILES]
     assert 3 <= micro_batches(out) <= 6
+
+
+def test_followed_searches_take_many_small_files_at_once(spark):
+    out = new_dir()
+    searches = spark.createDataFrame([(1, "goal", None)], "search_id long, query string, since timestamp")
+    query = live_search.follow_searches(topic_io.read_records(spark, folder=message_files(spark)), searches, lexicon(spark), out)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [(r.posts, r.positive) for r in live_search.followed_searches(spark, searches, out).collect()] == [(FILES, FILES)]
+    assert micro_batches(out) == 1
