@@ -56,6 +56,7 @@ POST_JOBS = {
     "stream_top_keywords": (streams.stream_top_keywords, "mentions", FILES),
     "stream_sentiment_counts": (streams.stream_sentiment_counts, "post_count", FILES),
     "hourly_keyword_trends": (streams.hourly_keyword_trends, "mentions", FILES),
+    "stream_keyword_counts": (streams.stream_keyword_counts, "mentions", FILES),
 }
 
 
