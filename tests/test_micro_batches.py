@@ -57,6 +57,7 @@ POST_JOBS = {
     "stream_sentiment_counts": (streams.stream_sentiment_counts, "post_count", FILES),
     "hourly_keyword_trends": (streams.hourly_keyword_trends, "mentions", FILES),
     "stream_keyword_counts": (streams.stream_keyword_counts, "mentions", FILES),
+    "hourly_sentiment_counts": (streams.hourly_sentiment_counts, "post_count", FILES),
 }
 
 
