@@ -58,6 +58,7 @@ POST_JOBS = {
     "hourly_keyword_trends": (streams.hourly_keyword_trends, "mentions", FILES),
     "stream_keyword_counts": (streams.stream_keyword_counts, "mentions", FILES),
     "hourly_sentiment_counts": (streams.hourly_sentiment_counts, "post_count", FILES),
+    "stream_location_counts": (streams.stream_location_counts, "post_count", FILES),
 }
 
 
