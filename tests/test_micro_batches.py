@@ -59,6 +59,7 @@ POST_JOBS = {
     "stream_keyword_counts": (streams.stream_keyword_counts, "mentions", FILES),
     "hourly_sentiment_counts": (streams.hourly_sentiment_counts, "post_count", FILES),
     "stream_location_counts": (streams.stream_location_counts, "post_count", FILES),
+    "stream_best_per_text": (streams.stream_best_per_text, "favorite_count", FILES - 1),
 }
 
 
