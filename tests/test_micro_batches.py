@@ -90,3 +90,9 @@ def test_followed_searches_take_many_small_files_at_once(spark):
         query.stop()
     assert [(r.posts, r.positive) for r in live_search.followed_searches(spark, searches, out).collect()] == [(FILES, FILES)]
     assert micro_batches(out) == 1
+
+
+def test_clean_topics_take_many_small_files_at_once(spark):
+    out = new_dir()
+    assert streams.clean_topics(spark, topic_io.read_records(spark, folder=message_files(spark)), out).count() == FILES
+    assert micro_batches(os.path.join(out, "messages")) == micro_batches(os.path.join(out, "rejects")) == 1
