@@ -96,3 +96,10 @@ def test_clean_topics_take_many_small_files_at_once(spark):
     out = new_dir()
     assert streams.clean_topics(spark, topic_io.read_records(spark, folder=message_files(spark)), out).count() == FILES
     assert micro_batches(os.path.join(out, "messages")) == micro_batches(os.path.join(out, "rejects")) == 1
+
+
+def test_line_archive_takes_many_small_files_at_once(spark):
+    source, out = new_dir(), new_dir()
+    spark.range(0, FILES, 1, FILES).selectExpr("cast(id as string) as value").write.text(source)
+    assert sorted(int(r.value) for r in streams.stream_archive_lines(spark, source, out).collect()) == list(range(FILES))
+    assert micro_batches(out) == 1
