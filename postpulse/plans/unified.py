@@ -11,7 +11,7 @@ from postpulse.functions.records import decode_post, decode_utf8
 from postpulse.functions.timestamps import parse_created_at
 from postpulse.operators.posts import POST_COLUMNS, latest_fetches, parse_posts
 from postpulse.plans.landing import merge_lines
-from postpulse.sources.storage import fresh_dir
+from postpulse.sources.storage import fresh_dir, materialize
 from postpulse.tables import read_table
 
 #: Where posts come from; the first source that has a post decides its values.
@@ -29,8 +29,9 @@ def archived(fetches: DataFrame) -> DataFrame:
 
 def published(records: DataFrame) -> DataFrame:
     """The latest record of each post, and every record without a post id; records without a JSON object are skipped."""
-    posts = records.select(F.struct("timestamp", "topic", "partition", "offset").alias("_place"),
-                           decode_post(decode_utf8(F.col("value"))).alias("_p")).where("_p.is_object")
+    # Decoded once for both kinds.
+    posts = materialize(records.select(F.struct("timestamp", "topic", "partition", "offset").alias("_place"),
+                                       decode_post(decode_utf8(F.col("value"))).alias("_p")).where("_p.is_object"))
     last = posts.where("_p.post_id is not null").groupBy("_p.post_id").agg(F.max_by("_p", "_place").alias("_p"))
     return last.select("_p").unionByName(posts.where("_p.post_id is null").select("_p")).select(*[f"_p.{c}" for c in POST_COLUMNS])
 
@@ -46,9 +47,10 @@ def unify(sources: dict[str, DataFrame]) -> DataFrame:
         posts.select(*POST_COLUMNS, F.lit(place).alias("_source")) for place, posts in enumerate(sources.values())
     ]).withColumn("created_at", F.timestamp_seconds(F.unix_seconds("created_at")))
     held = [F.bool_or(F.col("_source") == place).alias(f"in_{name}") for place, name in enumerate(sources)]
-    named = (rows.where("post_id is not null").groupBy("post_id")
-             .agg(F.min_by(F.struct(*POST_COLUMNS[1:]), "_source").alias("_p"), *held)
-             .select("post_id", "_p.*", *[f"in_{name}" for name in sources]))
+    # Computed once, though the posts without an id are compared with it.
+    named = materialize(rows.where("post_id is not null").groupBy("post_id")
+                        .agg(F.min_by(F.struct(*POST_COLUMNS[1:]), "_source").alias("_p"), *held)
+                        .select("post_id", "_p.*", *[f"in_{name}" for name in sources]))
     unnamed = rows.where("post_id is null").groupBy("text", "created_at").agg(*held)
     known = named.select(F.col("text").alias("_text"), F.col("created_at").alias("_at")).distinct()
     unnamed = unnamed.join(known, F.col("text").eqNullSafe(F.col("_text")) & F.col("created_at").eqNullSafe(F.col("_at")), "left_anti")
@@ -60,7 +62,7 @@ def unify_posts(spark: SparkSession, folder: str, table_dir: str | None = None)
 
     Columns: those of ``POST_COLUMNS`` and ``in_archive, in_files, in_topics``.
     """
-    files = merge_lines(None, parse_posts(read_table(spark, folder, "tweet_lines")))
+    files = merge_lines(None, materialize(parse_posts(read_table(spark, folder, "tweet_lines"))))
     sources = (archived(read_table(spark, folder, "tweets")), files, published(read_table(spark, folder, "topic_records")))
     path = table_dir or fresh_dir(spark, "posts")
     unify(dict(zip(SOURCES, sources, strict=True))).write.mode("overwrite").parquet(path)

@@ -66,3 +66,13 @@ def test_messages_pass_once_also_across_a_stop(spark, tmp_path):
     assert first == ([("t", b"", b'{"a": 1}'), ("t", b"", b'{"a":1}')], [(4, "null"), (5, "not_utf8"), (6, "empty")])
     again = clean(_record(7, b'{"a":1}'), _record(8, b'{"a":1}', b"k"), _record(9, b'{"a":1}', topic="u"), _record(10, b"[1]"), _record(11, b'{"a'))
     assert again == (sorted([*first[0], ("t", b"k", b'{"a":1}'), ("u", b"", b'{"a":1}')]), [*first[1], (10, "not_object"), (11, "not_json")])
+
+
+def test_messages_are_decoded_once(spark, capsys):
+    # A made-up message; the plan reads its decoded fields and parses no JSON again.
+    row = (None, bytearray(b'{"id_str":"1","text":"goal"}'), "posts.full", 0, 0, AT)
+    records = spark.createDataFrame([row], RECORD_SCHEMA)
+    posts = published(records)
+    posts.explain()
+    assert "from_json" not in capsys.readouterr().out
+    assert [(r.post_id, r.text) for r in posts.collect()] == [("1", "goal")]
