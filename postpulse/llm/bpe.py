@@ -3,7 +3,8 @@
 Texts are cut at white space; each piece's tokens depend on nothing outside
 it.  Pieces that are frequent in the corpus are looked up in a compiled
 automaton (see ``lexicon``), all others are merged pair by pair, with the same
-result.  The vocabulary file is a ``tokenizers`` JSON file whose words are
+result.  Each distinct piece of a block of texts is encoded once, and all of
+them together.  The vocabulary file is a ``tokenizers`` JSON file whose words are
 normalised (NFC, lower case), split by its pattern and end in a suffix.
 """
 
@@ -17,6 +18,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +31,16 @@ from postpulse.sources.storage import checkpoint_root
 
 #: Frequent pieces compiled into the automaton; any number gives the same tokens.
 LEXICON_WORDS = 32_768
-#: Pieces a worker remembers before it starts anew.
-REMEMBERED = 200_000
+#: Bytes of text that a worker encodes at once.
+ENCODED_BYTES = 4 << 20
 
 #: Words of more bytes are merged one by one.
 LONG_WORD = 64
 
+#: Stands between pieces that are handled as one text; no piece holds white space.
+PIECE_END = "\n"
+SPACE = pa.scalar(" ", pa.large_string())
+
 _NEVER = 1 << 30
 _SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, not to the vocabulary's pattern
 _PIECES = regex.compile(r"[^\t-\r \x85\xa0  -     　]+")
@@ -45,6 +51,17 @@ def cut(text: str) -> list[str]:
     return _PIECES.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
 
 
+def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all strings (none null), end to end, and the length of each."""
+    data = b"".join(strings.cast(pa.large_binary()).to_pylist())
+    return np.frombuffer(data, np.uint8), pc.binary_length(strings).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def run_places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several runs, one run after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+
+
 def byte_letters() -> list[str]:
     """The printable letter that stands for each byte: itself where printable, else the next from U+0100 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -60,8 +77,9 @@ class WordBpe:
         model = rules["model"]
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         ids, end, letters = model["vocab"], model["end_of_word_suffix"], byte_letters()
-        self.tokens = {i: t for t, i in [*ids.items(), *self.special.items()]}
-        self.names = {i: str(i) for i in self.tokens}
+        tokens = {i: t for t, i in [*ids.items(), *self.special.items()]}
+        self.tokens = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)], pa.large_string())
+        self.names = pa.array([str(i) for i in range(len(self.tokens))], pa.large_string())
         self._inner = np.array([ids[c] for c in letters])
         self._final = np.array([ids[c + end] for c in letters])
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
@@ -69,67 +87,90 @@ class WordBpe:
         keys = np.array([(ids[a] << 20) | ids[b] for a, b in pairs])
         self._pair_ranks = np.argsort(keys)
         self._pairs = keys[self._pair_ranks]
-        self._split = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._split = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|" + PIECE_END)
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
         """Token ids of each piece; no piece may hold white space."""
-        words: list[bytes] = []
-        layout: list[list[int]] = []  # a piece's words as indices, its special tokens as -1 - id
-        for piece in pieces:
-            if piece.isascii() and piece.isalpha():
-                layout.append([len(words)])
-                words.append(piece.lower().encode())
-                continue
-            parts = self._specials.split(piece) if self._specials and "<" in piece else [piece]
-            places: list[int] = []
-            for part in parts:
-                if part in self.special:
-                    places.append(-1 - self.special[part])
-                elif part:
-                    # Lower case letter by letter: a final sigma is not treated apart.
-                    part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                    for word in self._split.findall(part):
-                        places.append(len(words))
-                        words.append(word.encode())
-            layout.append(places)
-        merged = self._merge(words)
-        return [merged[p[0]] if len(p) == 1 and p[0] >= 0 else [i for k in p for i in (merged[k] if k >= 0 else [-1 - k])]
-                for p in layout]
-
-    def _merge(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of the words: in each round every word merges its lowest-ranked pair, the leftmost among equals."""
-        lengths = np.array([len(w) if len(w) <= LONG_WORD else 0 for w in words], np.int64)
-        ends = np.cumsum(lengths)
-        data = np.frombuffer(b"".join(w for w in words if len(w) <= LONG_WORD), np.uint8)
+        ids, starts, sizes = self.encode_all(pieces)
+        ids = ids.tolist()
+        return [ids[i : i + n] for i, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
+
+    def encode_all(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of all pieces in one array, and where each piece's ids start and how many there are."""
+        if not pieces:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        words = pa.array([*self._words(pieces), PIECE_END], pa.large_string()).dictionary_encode()
+        ids, starts, sizes = self._merge(words.dictionary)
+        places = words.indices.to_numpy()
+        ends = np.cumsum(sizes[places])
+        bounds = np.r_[0, ends[places == words.dictionary.index(PIECE_END).as_py()]]
+        return ids[run_places(starts[places], sizes[places])], bounds[:-1], np.diff(bounds)
+
+    def _words(self, pieces: list[str]) -> list[str]:
+        """The normalised words of all pieces, with ``PIECE_END`` between pieces; a special token is one word after a space."""
+        # White space joins with no letter and parts words, so the pieces can be treated as one text.
+        text, words = PIECE_END.join(pieces), []
+        for part in self._specials.split(text) if self._specials else [text]:
+            if part in self.special:
+                words.append(" " + part)
+            else:
+                # Lower case letter by letter: a final sigma is not treated apart.
+                words += self._split.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+        return words
+
+    def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of distinct words, as in ``encode_all``; ``PIECE_END`` has none.
+
+        In each round every word merges its lowest-ranked pair, the leftmost among equals.
+        """
+        data, lengths = string_bytes(words)
+        begin = data[np.cumsum(lengths) - lengths]
+        apart = (lengths > LONG_WORD) | (begin == ord(" ")) | (begin == ord(PIECE_END))
+        done = []
+        for k in np.flatnonzero(apart).tolist():
+            word = words[k].as_py()
+            if word != PIECE_END:
+                found = [self.special[word[1:]]] if word[0] == " " else self._merge_long(word.encode())
+                done.append((np.array([k]), np.array([len(found)]), np.array(found)))
+        number, data = np.flatnonzero(~apart), data[~np.repeat(apart, lengths)]
+        sizes = lengths[number]
+        starts = np.cumsum(sizes) - sizes
+        last = starts + sizes - 1
         ids = self._inner[data]
-        ids[ends[lengths > 0] - 1] = self._final[data[ends[lengths > 0] - 1]]
-        word = np.repeat(np.arange(len(words)), lengths)
-        done_word, done_ids = [], []
-        while len(ids):
-            # A symbol's rank is that of the pair it begins; the last of a word begins none.
-            ranks = np.full(len(ids), _NEVER, np.int64)
-            inside = np.flatnonzero(word[1:] == word[:-1])
-            ranks[inside] = self._ranks(ids[inside], ids[inside + 1])
-            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            sizes = np.diff(np.r_[first, len(ids)])
+        ids[last] = self._final[data[last]]
+        # A symbol's rank is that of the pair it begins; the last of a word begins none.
+        ranks = np.full(len(ids), _NEVER, np.int64)
+        begins = np.delete(np.arange(len(ids)), last)
+        ranks[begins] = self._ranks(ids[begins], ids[begins + 1])
+        while len(number):
             # The place breaks ties, so the minimum is the leftmost of the lowest.
-            best = np.minimum.reduceat((ranks << 32) | np.arange(len(ids)), first)
+            best = np.minimum.reduceat((ranks << 32) | np.arange(len(ids)), starts)
             going = (best >> 32) < _NEVER
-            still = ~np.repeat(going, sizes)
-            done_word.append(word[still])
-            done_ids.append(ids[still])
-            at = best[going] & 0xFFFFFFFF
-            ids[at] = self._made[best[going] >> 32]
-            keep = ~still
+            at = (best & 0xFFFFFFFF) - starts
+            if not going.all():
+                moving = np.repeat(going, sizes)
+                done.append((number[~going], sizes[~going], ids[~moving]))
+                ids, ranks = ids[moving], ranks[moving]
+                number, sizes, at, best = number[going], sizes[going], at[going], best[going]
+                starts = np.cumsum(sizes) - sizes
+            at += starts
+            ids[at] = self._made[best >> 32]
+            keep = np.ones(len(ids), bool)
             keep[at + 1] = False
-            ids, word = ids[keep], word[keep]
-        word = np.concatenate([word, *done_word])
-        order = np.argsort(word, kind="stable")
-        bounds = np.searchsorted(word[order], np.arange(len(words) + 1)).tolist()
-        flat = np.concatenate([ids, *done_ids])[order].tolist()
-        return [flat[i:j] if len(w) <= LONG_WORD else self._merge_long(w)
-                for w, i, j in zip(words, bounds[:-1], bounds[1:], strict=True)]
+            ids, ranks = ids[keep], ranks[keep]
+            # Each word has lost one symbol, and only the pairs on both sides of its new one have changed.
+            earlier = np.arange(len(number))
+            at, starts, sizes = at - earlier, starts - earlier, sizes - 1
+            ranks[at] = _NEVER
+            changed = np.concatenate([at[at > starts] - 1, at[at < starts + sizes - 1]])
+            ranks[changed] = self._ranks(ids[changed], ids[changed + 1])
+        starts, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        if not done:
+            return ids, starts, sizes
+        numbers, counts, ids = (np.concatenate(parts) for parts in zip(*done, strict=True))
+        starts[numbers], sizes[numbers] = np.cumsum(counts) - counts, counts
+        return ids, starts, sizes
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = (left << 20) | right
@@ -160,22 +201,20 @@ class WordBpe:
         return [i for i in ids if i >= 0]
 
 
-class KnownPieces(dict):
-    """``piece -> (ids, tokens)``, each joined by one space, filled for all new pieces of a block at once."""
-
-    def __init__(self, rules: WordBpe, lexicon: Lexicon | None = None):
-        self._rules, self._lexicon = rules, lexicon
-
-    def learn(self, pieces: set[str]) -> None:
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = [p for p in pieces if p not in self]
-        found = self._lexicon.find([p.encode() for p in new]) if self._lexicon else [None] * len(new)
-        unseen = iter(self._rules.encode([p for p, ids in zip(new, found, strict=True) if ids is None]))
-        names, tokens = self._rules.names, self._rules.tokens
-        for piece, ids in zip(new, found, strict=True):
-            ids = next(unseen) if ids is None else ids
-            self[piece] = (" ".join([names[i] for i in ids]), " ".join([tokens[i] for i in ids]))
+def encode_texts(texts: list[str], rules: WordBpe, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts, end to end, and the bounds of each text's."""
+    cuts = [pa.array(cut(text), pa.large_string()) for text in texts]
+    pieces = pa.concat_arrays(cuts).dictionary_encode()
+    places = lexicon.places(*string_bytes(pieces.dictionary))
+    rare = places < 0
+    merged, starts, sizes = rules.encode_all(pieces.dictionary.filter(pa.array(rare)).to_pylist())
+    # The lexicon's ids come first, then those merged here.
+    ids = np.concatenate([lexicon.ids, merged])
+    first, count = lexicon.offsets[places], lexicon.offsets[places + 1] - lexicon.offsets[places]
+    first[rare], count[rare] = starts + len(lexicon.ids), sizes
+    order = pieces.indices.to_numpy()
+    ends = np.r_[0, np.cumsum(count[order])]
+    return ids[run_places(first[order], count[order])], ends[np.r_[0, np.cumsum([len(c) for c in cuts])]]
 
 
 def _count_pieces(batches):
@@ -233,21 +272,16 @@ def encode_documents(documents: DataFrame, vocabulary_path: str, id_column: str
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches):
-        known = KnownPieces(WordBpe(shared.value), Lexicon(SparkFiles.get(name)))
+        rules, lexicon = WordBpe(shared.value), Lexicon(SparkFiles.get(name))
         for batch in batches:
-            for ids, data, bounds in blocks(batch.column(0), batch.column(1)):
-                rows = []
-                texts = [cut(bytes(data[i:j]).decode()) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
-                known.learn(set().union(*texts))
-                for pieces in texts:
-                    found = [known[p] for p in pieces]
-                    encoded, decoded = " ".join([f[0] for f in found]), " ".join([f[1] for f in found])
-                    rows.append((encoded.count(" ") + 1 if found else 0, hashlib.sha256(encoded.encode()).hexdigest(),
-                                 hashlib.sha256(decoded.encode()).hexdigest(), encoded, decoded))
-                columns = list(zip(*rows, strict=True))
-                out = [pa.array(ids, pa.int64()), pa.array(columns[0], pa.int64()), pa.array(columns[1]), pa.array(columns[2])]
+            for ids, data, ends in blocks(batch.column(0), batch.column(1), ENCODED_BYTES):
+                tokens, bounds = encode_texts([bytes(data[i:j]).decode() for i, j in zip(ends[:-1], ends[1:], strict=True)], rules, lexicon)
+                encoded, decoded = (pc.binary_join(pa.LargeListArray.from_arrays(bounds, words.take(pa.array(tokens))), SPACE)
+                                    for words in (rules.names, rules.tokens))
+                hashes = [pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts]) for texts in (encoded, decoded)]
+                out = [pa.array(ids, pa.int64()), pa.array(np.diff(bounds)), *hashes]
                 if with_tokens:
-                    out += [pa.array([[int(x) for x in e.split()] for e in columns[3]], pa.list_(pa.int32())), pa.array(columns[4])]
+                    out += [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens, pa.int32())), decoded.cast(pa.string())]
                 yield pa.RecordBatch.from_arrays(out, ["id", "n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"][: len(out)])
 
     schema = "id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>, decoded string" * with_tokens

@@ -83,20 +83,22 @@ class Lexicon:
         first = take(states + 1, np.int32)
         self._targets = take(arcs, np.int32)
         self._skips = take(arcs, np.int32)
-        self._offsets = take(words + 1, np.int32)
-        self._ids = take(ids, np.int32)
+        #: The ids of all words, and where those of each word start (with a final bound).
+        self.offsets = take(words + 1, np.int32).astype(np.int64)
+        self.ids = take(ids, np.int32)
         self._final = take(states, np.uint8)
         # Arcs lie in order of state and label, so one search finds an arc.
         self._arcs = np.repeat(np.arange(states) << 8, np.diff(first)) | take(arcs, np.uint8)
 
-    def find(self, words: list[bytes]) -> list[list[int] | None]:
-        """Each word's ids, or None where the lexicon lacks it; all words take their steps together."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        data = np.frombuffer(b"".join(words), np.uint8)
+    def places(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each word's place in ``offsets``, or -1 where the lexicon lacks it; all words take their steps together.
+
+        ``data`` holds the bytes of all words, end to end.
+        """
         starts = np.cumsum(lengths) - lengths
-        states, places = np.full(len(words), self._root, np.int64), np.zeros(len(words), np.int64)
+        states, places = np.full(len(lengths), self._root, np.int64), np.zeros(len(lengths), np.int64)
         on = np.flatnonzero(lengths > 0)
-        alive = np.zeros(len(words), bool)
+        found = np.zeros(len(lengths), bool)
         step = 0
         while len(on):
             keys = (states[on] << 8) | data[starts[on] + step]
@@ -107,8 +109,12 @@ class Lexicon:
             states[on] = self._targets[arcs]
             step += 1
             ended = lengths[on] == step
-            alive[on[ended]] = self._final[states[on[ended]]] > 0
+            found[on[ended]] = self._final[states[on[ended]]] > 0
             on = on[~ended]
-        first, last = self._offsets[places].tolist(), self._offsets[np.minimum(places + 1, len(self._offsets) - 1)].tolist()
-        ids = self._ids.tolist()
-        return [ids[i:j] if found else None for i, j, found in zip(first, last, alive.tolist(), strict=True)]
+        return np.where(found, places, -1)
+
+    def find(self, words: list[bytes]) -> list[list[int] | None]:
+        """Each word's ids, or None where the lexicon lacks it."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        places = self.places(np.frombuffer(b"".join(words), np.uint8), lengths)
+        return [None if k < 0 else self.ids[self.offsets[k] : self.offsets[k + 1]].tolist() for k in places.tolist()]

@@ -132,6 +132,16 @@ def test_bpe_equals_the_library(documents, empty, texts):
         assert [i for ids in rules.encode(cut(text)) for i in ids] == library.encode(text, add_special_tokens=False).ids
 
 
+def test_a_word_is_merged_once_however_it_is_written(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        rules = WordBpe(file.read())
+    merged, merge = [], WordBpe._merge
+    monkeypatch.setattr(WordBpe, "_merge", lambda self, words: merged.extend(map(str, words)) or merge(self, words))
+    ids = rules.encode(["zyqua", "Zyqua,", "(ZYQUA)", "zyqua"])
+    assert ids[0] == ids[3] == ids[1][:-1] == ids[2][1:-1]
+    assert sum("zyqua" in word for word in merged) == 1
+
+
 def test_lexicon_finds_its_words_only(tmp_path):
     rng = random.Random(1)
     words = {bytes(rng.choices(b"abc", k=rng.randint(1, 7))): [rng.randrange(99) for _ in range(rng.randint(0, 3))] for _ in range(300)}
