@@ -11,18 +11,18 @@ import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import STOP_WORDS, WORD_PATTERN
+from postpulse.functions.text import STOP_WORDS, WORD_PATTERN, is_stop_word
+from postpulse.functions.text import words as text_words
 from postpulse.operators import sentiment
 from postpulse.operators.components import connected_components
+from postpulse.operators.ordering import top_k_per_group
 from postpulse.operators.posts import latest_fetches
-from postpulse.sources.storage import fresh_dir
+from postpulse.operators.topic_model import learn_topics
+from postpulse.sources.storage import fresh_dir, materialize
 from postpulse.tables import read_table
 
 LABEL_NAMES = ("Positive", "Neutral", "Negative")
@@ -132,16 +132,6 @@ def train_sentiment_classifier(spark: SparkSession, folder: str, model_dir: str
 
 # ------------------------------------------------------------------ topics
 
-def topic_pipeline(k: int, max_iter: int, seed: int) -> Pipeline:
-    """Word counts over every word of the texts, then LDA in which each step draws as many texts as there are."""
-    return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="_words", pattern=WORD_PATTERN, gaps=False, toLowercase=True),
-        StopWordsRemover(inputCol="_words", outputCol="_kept", stopWords=list(STOP_WORDS)),
-        CountVectorizer(inputCol="_kept", outputCol="features", vocabSize=(1 << 31) - 1, minDF=1),
-        LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, topicDistributionCol="_dist"),
-    ])
-
-
 def discover_topics(spark: SparkSession, folder: str, k: int = 8, max_iter: int = 30, seed: int = 7) -> DataFrame:
     """Latent topics of the archive (LDA over words) and each post's main topic.
 
@@ -149,20 +139,17 @@ def discover_topics(spark: SparkSession, folder: str, k: int = 8, max_iter: int
     ``topic_terms`` are the topic's five strongest words.  All three are null
     for a post without words.
     """
-    texts = _latest_texts(read_table(spark, folder, "tweets"))
-    model = topic_pipeline(k, max_iter, seed).fit(texts)
-    # The vocabulary is model metadata: Spark's driver holds every distinct word with its k weights.
-    vocab = spark.createDataFrame(list(enumerate(model.stages[2].vocabulary)), "idx int, term string")
-    described = model.stages[3].describeTopics(5).select(
-        F.col("topic").cast("int").alias("topic"), F.posexplode("termIndices").alias("pos", "idx"))
-    topics = described.join(vocab, "idx").groupBy("topic").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "term"))), lambda x: x["term"]).alias("topic_terms"))
-    dist = model.transform(texts).select("id_str", vector_to_array("_dist").alias("_p"))
-    best = dist.select("id_str", F.array_max("_p").alias("weight"), "_p").select(
-        "id_str", (F.array_position("_p", F.col("weight")) - 1).cast("int").alias("topic"), "weight")
-    # A text without words has no share in any topic.
-    best = best.select("id_str", *[F.when(F.col("weight") > 0, F.col(c)).alias(c) for c in ("topic", "weight")])
-    return best.join(F.broadcast(topics), "topic", "left").select("id_str", "topic", "weight", "topic_terms")
+    kept = F.filter(text_words(F.col("text")), lambda w: ~is_stop_word(w))
+    posts = materialize(_latest_texts(read_table(spark, folder, "tweets")).select(F.col("id_str").alias("id"), kept.alias("words")))
+    words, best = learn_topics(posts.where(F.size("words") > 0), k, max_iter, seed)
+    by_topic = words.select("word", F.posexplode(F.array(*words.columns[1:])).alias("topic", "uses"))
+    top = top_k_per_group(by_topic, 5, ["topic"], [F.col("uses").desc(), F.col("word")], rank_col="pos")
+    terms = top.groupBy("topic").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda x: x["word"]).alias("topic_terms"))
+    without = posts.where(F.size("words") == 0).select(
+        "id", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("weight"))
+    return best.unionByName(without).join(F.broadcast(terms), "topic", "left").select(
+        F.col("id").alias("id_str"), "topic", "weight", "topic_terms")
 
 
 # ----------------------------------------------------------------- stories

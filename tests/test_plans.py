@@ -5,9 +5,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from conftest import data_root
 from postpulse.operators import sentiment
-from postpulse.plans import archive, learn, topics
+from postpulse.operators.topic_model import learn_topics
+from postpulse.plans import archive, topics
 from postpulse.tables import read_table
 
 
@@ -50,7 +54,29 @@ def test_changelog_top_k_expands_only_leaders(spark):
 
 
 def test_topics_learn_from_rare_words_and_all_posts(spark):
-    texts = spark.createDataFrame([(f"alpha{i} beta{i % 10}",) for i in range(17_000)], "text string")
-    model = learn.topic_pipeline(k=2, max_iter=1, seed=7).fit(texts)
-    assert len(model.stages[2].vocabulary) == 17_010
-    assert model.stages[3].getSubsamplingRate() == 1.0
+    texts = spark.createDataFrame([(i, [f"alpha{i}", f"beta{i % 10}"]) for i in range(17_000)], "id long, words array<string>")
+    words, topics = learn_topics(texts, k=2, steps=1, seed=7)
+    assert words.count() == 17_010
+    assert words.agg(F.sum(F.col("t0") + F.col("t1"))).first()[0] == pytest.approx(34_000)
+    assert topics.select("id").distinct().count() == topics.count() == 17_000
+
+
+def test_learning_topics_keeps_the_vocabulary_off_the_driver(spark):
+    texts = spark.range(40_000).select("id", F.array(F.concat(F.lit("word"), "id"), F.lit("all")).alias("words"))
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "1m")
+    try:
+        words, _ = learn_topics(texts, k=8, steps=2, seed=7)
+        assert words.count() == 40_001
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+
+
+def test_topics_part_texts_without_common_words(spark):
+    # Made-up texts of two subjects.
+    subjects = [["goal", "keeper", "match"], ["rain", "cloud", "storm"]]
+    texts = spark.createDataFrame([(str(i), subjects[i % 2]) for i in range(200)], "id string, words array<string>")
+    _, topics = learn_topics(texts, k=2, steps=20, seed=7)
+    found = {(int(r.id) % 2, r.topic) for r in topics.collect()}
+    assert len(found) == 2 and len({topic for _, topic in found}) == 2
