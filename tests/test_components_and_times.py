@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from postpulse.functions.timestamps import format_utc, parse_created_at
+from postpulse.operators import components
 from postpulse.operators.components import connected_components
 from postpulse.plans.learn import connected_labels
 
@@ -15,6 +16,26 @@ def test_a_long_chain_is_one_component(spark):
     assert found == {**{i: 0 for i in range(301)}, 900: 900, 901: 900}
 
 
+def test_few_links_take_few_tasks(spark):
+    links = spark.createDataFrame([(i + 1, i) for i in range(300)], "a long, b long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.sparkContext.setJobGroup("few links", "components of a small graph")
+    try:
+        assert connected_components(links).count() == 301
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("few links") for s in tracker.getJobInfo(j).stageIds]
+    tasks = sum(s.numCompletedTasks for s in stages if s)
+    assert 0 < tasks < 200, tasks
+
+
+def test_many_links_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_OF_A_TASK", 10)
+    test_a_long_chain_is_one_component(spark)
+
+
 def test_no_links_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
