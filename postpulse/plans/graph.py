keyword_cooccurrence: send out only the rare keywords, not every keyword of every text

Symptom: the job shuffled five times the size of its input, and the most for finding keywords too rare to form a pair.
Evidence: each keyword of each text was shuffled to its count and then back to its text: 122 of 202 MB written, for 460,000 posts.
Fix: a task sends at most min_posts texts of each keyword, which settle whether it is rare; only rare keywords go back to their texts. Copies of a text are no longer split into keywords, and hashtag_cooccurrence first drops texts without a "#".
Effect: at 1 GB of input CPU 1052 -> 780 s, shuffle 1.62 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 371 -> 285 MB; at 6 GB of input CPU 5107 -> 3892 s, shuffle 8.67 -> 5.23 GB, spill 0.29 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 47 -> 71 s, peak JVM execution memory of a task 840 -> 906 MB; with hot keys, at 1 GB of input CPU 883 -> 787 s, shuffle 1.62 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 371 -> 285 MB.

@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import is_stop_word, tokens
+from postpulse.operators.ordering import top_k_per_group
 from postpulse.sources.storage import ensure_checkpoint_dir
 from postpulse.tables import read_table
 
@@ -52,23 +53,32 @@ def text_keyword_sets(tweets: DataFrame, keep: Callable[[Column], Column] | None
     return texts.select("text", "text_rows", F.array_distinct(kw).alias("kw"))
 
 
+def rare_keywords(sets: DataFrame, min_posts: int) -> DataFrame:
+    """``text_id, rare``: the keywords of ``sets`` that fewer than ``min_posts`` rows hold, by text.
+
+    Each text stands for at least one row, so the first ``min_posts`` texts of a
+    keyword settle whether it is rare, and a rare one has no others.  Only
+    these leave a task, however often a keyword occurs.
+    """
+    # For a plain explode, Spark would first split every copy of a text to see whether it has keywords.
+    occ = sets.select("text_id", "text_rows", F.explode_outer("kw").alias("keyword")).where(F.col("keyword").isNotNull())
+    first = top_k_per_group(occ, min_posts, ["keyword"], [F.col("text_id")])
+    rare = first.withColumn("_df", F.sum("text_rows").over(Window.partitionBy("keyword"))).where(F.col("_df") < min_posts)
+    return rare.groupBy("text_id").agg(F.collect_set("keyword").alias("rare"))
+
+
 def cooccurrence(tweets: DataFrame, min_posts: int = 5, keep: Callable[[Column], Column] | None = None) -> DataFrame:
     """``keyword_a, keyword_b, posts`` for pairs mentioned together in at least ``min_posts`` rows."""
     sets = text_keyword_sets(tweets, keep).withColumn("text_id", F.xxhash64("text"))
-    occ = sets.select("text_id", "text_rows", F.explode("kw").alias("keyword"))
-    frequent = occ.groupBy("keyword").agg(F.sum("text_rows").alias("_df")).where(F.col("_df") >= min_posts)
-    kept = (
-        occ.join(frequent.select("keyword"), "keyword", "left_semi")
-        .groupBy("text_id", "text_rows")
-        .agg(F.array_sort(F.collect_list("keyword")).alias("kw"))
-    )
+    kept = sets.join(rare_keywords(sets, min_posts), "text_id", "left").select(
+        "text_rows", F.array_sort(F.array_except("kw", F.coalesce("rare", F.array().cast("array<string>")))).alias("kw"))
     n = F.size("kw")
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
         lambda i: F.transform(F.slice("kw", i + 1, F.greatest(n - i, F.lit(0))),
                               lambda b: F.struct(F.element_at("kw", i).alias("a"), b.alias("b"))),
     ))
-    exploded = kept.where(n >= 2).select("text_rows", F.explode(pairs).alias("_p"))
+    exploded = kept.select("text_rows", F.explode(pairs).alias("_p"))
     return (
         exploded.groupBy(F.col("_p.a").alias("keyword_a"), F.col("_p.b").alias("keyword_b"))
         .agg(F.sum("text_rows").alias("posts"))
@@ -83,7 +93,8 @@ def keyword_cooccurrence(spark: SparkSession, folder: str, min_posts: int = 5) -
 
 def hashtag_cooccurrence(spark: SparkSession, folder: str, min_posts: int = 5) -> DataFrame:
     """Rows using each pair of distinct hashtags together (at least ``min_posts``): ``keyword_a, keyword_b, posts``."""
-    return cooccurrence(read_table(spark, folder, "tweets"), min_posts, keep=is_hashtag)
+    tweets = read_table(spark, folder, "tweets").where(F.col("text").contains("#"))
+    return cooccurrence(tweets, min_posts, keep=is_hashtag)
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE,

@@ -116,6 +116,17 @@ def test_cooccurrence_and_centrality(spark):
         assert abs(s - score[index[wd]]) < 1e-8
 
 
+def test_cooccurrence_counts_copies_and_skips_odd_texts(spark):
+    # Made-up texts: copies, a keyword at and one just below the bound, and texts without pairs.
+    texts = ["sun sea sun #hot"] * 4 + ["sea sun rare1"] + ["wind rain"] * 4 + ["rain"] * 3 + [None, "", "  ", "the of", "alone"] * 2
+    tweets = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = lambda *a, **b: {(r.keyword_a, r.keyword_b): r.posts for r in graph.cooccurrence(tweets, *a, **b).collect()}
+    assert found(5) == {("sea", "sun"): 5}
+    assert found(4) == {("sea", "sun"): 5, ("#hot", "sea"): 4, ("#hot", "sun"): 4, ("rain", "wind"): 4}
+    assert found(1) == found(4) | {("rare1", "sea"): 1, ("rare1", "sun"): 1} == found(0)
+    assert found(1, keep=graph.is_hashtag) == {}
+
+
 def test_classifier_quality_and_output(spark, scratch):
     for name in ("sf0.01", "sf0.1"):
         folder = _folder(name)

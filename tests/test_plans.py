@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from postpulse.operators import sentiment
 from postpulse.operators.topic_model import learn_topics
-from postpulse.plans import archive, topics
+from postpulse.plans import archive, graph, topics
 from postpulse.tables import read_table
 
 
@@ -47,6 +47,12 @@ def test_lexicon_scoring_needs_no_shuffle(spark):
     assert "hashpartitioning" not in _plan(scored)
 
 
+def test_cooccurrence_shuffles_a_few_texts_of_each_keyword(spark):
+    plan = _plan(graph.keyword_cooccurrence(spark, _folder())).splitlines()
+    below = [plan[i + 1] for i, line in enumerate(plan) if "Exchange hashpartitioning(keyword#" in line]
+    assert below and all("WindowGroupLimit" in line for line in below)
+
+
 def test_changelog_top_k_expands_only_leaders(spark):
     plan = _plan(archive.top_keyword_updates(spark, _folder()))
     assert "TakeOrderedAndProject" in plan
