topic_timeline: shuffle keywords without their texts, and only the columns a timeline needs

Symptom: the job shuffled sixteen times the size of its input.
Evidence: of 647 MB written for 460,000 posts, 278 MB were texts repeated beside each of their keywords for the summaries, 278 MB whole posts with authors and entities, and 73 MB the same matches, dealt out anew for each use.
Fix: a summary gives each distinct text a number, which goes with its keywords instead; a timeline takes only the columns that decide it; the posts of its moments are found once and stored.
Effect: at 1 GB of input CPU 1126 -> 867 s, shuffle 6.98 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.63 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 437 -> 371 MB; at 6 GB of input CPU 4790 -> 3534 s, shuffle 42.45 -> 11.21 GB, spill 1.54 -> 0.03 GB, read 5.81 -> 3.78 GB, longest task 46 -> 36 s, peak JVM execution memory of a task 1746 -> 1313 MB; with hot keys, at 1 GB of input CPU 1197 -> 878 s, shuffle 6.98 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.63 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 437 -> 371 MB.

@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from postpulse.operators import keywords
 from postpulse.operators.ordering import top_k_per_group
 from postpulse.operators.sentiment import LABELS
+from postpulse.sources.storage import materialize
 
 SUMMARY_TEXTS = 3
 SUMMARY_MAX_CHARS = 1000
@@ -74,15 +75,15 @@ def collection_stats(matched: DataFrame, group: str = "search_id") -> DataFrame:
 
 def extractive_summary(matched: DataFrame, group: str = "search_id", n_texts: int = SUMMARY_TEXTS) -> DataFrame:
     """``group, summary``: the most representative distinct texts of each group."""
-    kw = keywords.keywords_of(matched, keep=(group, "text"))
-    weights = keywords.keyword_counts(kw, group=(group,))
-    text_kw = kw.select(group, "text", "keyword").distinct()
+    weights = keywords.keyword_counts(keywords.keywords_of(matched, keep=(group,)), group=(group,))
+    # A keyword meets its weight with its text's number, not with the text; the numbers are stored, so that they stay.
+    texts = matched.select(group, "text").where(F.col("text") != "").distinct()
+    texts = materialize(texts.withColumn("_text_no", F.monotonically_increasing_id()))
     scored = (
-        text_kw.join(weights, [group, "keyword"])
-        .groupBy(group, "text").agg(F.sum("mentions").alias("_score"))
+        keywords.keywords_of(texts, keep=(group, "_text_no"), distinct=True).join(weights, [group, "keyword"])
+        .groupBy("_text_no").agg(F.sum("mentions").alias("_score"))
     )
-    texts = matched.select(group, "text").where(F.col("text") != "").distinct()
-    scored = texts.join(scored, [group, "text"], "left").withColumn("_score", F.coalesce("_score", F.lit(0)))
+    scored = texts.join(scored, "_text_no", "left").withColumn("_score", F.coalesce("_score", F.lit(0)))
     best = top_k_per_group(scored, n_texts, [group], [F.col("_score").desc(), F.col("text").asc()])
     joined = best.groupBy(group).agg(
         F.array_join(

@@ -29,10 +29,14 @@ def drop_stopwords(token_rows: DataFrame, stop_words: Sequence[str] = STOP_WORDS
 
 
 def keywords_of(posts: DataFrame, text_col: str = "text", stop_words: Sequence[str] = STOP_WORDS,
-                keep: Sequence[str] = ()) -> DataFrame:
-    """Keyword occurrences of ``posts`` (one row each), keeping columns ``keep``."""
+                keep: Sequence[str] = (), distinct: bool = False) -> DataFrame:
+    """Keyword occurrences of ``posts`` (one row each), keeping columns ``keep``.
+
+    With ``distinct``, a keyword has one row for each post that holds it.
+    """
+    found = tokens(F.col(text_col))
     return posts.where(F.col(text_col).isNotNull()).select(
-        *keep, F.explode(tokens(F.col(text_col))).alias("keyword")
+        *keep, F.explode(F.array_distinct(found) if distinct else found).alias("keyword")
     ).where(~is_stop_word(F.col("keyword"), stop_words))
 
 

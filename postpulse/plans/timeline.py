@@ -46,14 +46,18 @@ def topic_timeline(spark: SparkSession, folder: str) -> DataFrame:
     tweets, searches = read_table(spark, folder, "tweets"), read_table(spark, folder, "searches")
     slot = F.floor(F.unix_seconds("created_at") / SLOT_SECONDS)
     always = searches.select("search_id", "query", F.lit(None).cast("timestamp").alias("since"))
-    found = materialize(latest_matches(always, tweets).select("search_id", slot.alias("slot"), "id_str", "text", "favorite_count"))
+    # Fetches of a post that agree on these columns give the same timeline, whoever the author is.
+    no_author = F.lit(None).cast("struct<screen_name: string, location: string>").alias("user")
+    fetches = tweets.select("id_str", "created_at", "text", no_author, "favorite_count", "retweet_count", "fetched_at")
+    found = materialize(latest_matches(always, fetches).select("search_id", slot.alias("slot"), "id_str", "text", "favorite_count"))
     # One row with one number, whatever the archive's size.
-    first = latest_fetches(tweets).agg(F.min(parse_created_at(F.col("created_at"))).alias("_first")).withColumn("_one", F.lit(1))
+    first = latest_fetches(fetches.drop("user")).agg(F.min(parse_created_at(F.col("created_at"))).alias("_first")).withColumn("_one", F.lit(1))
     start = F.timestamp_seconds(F.col("slot") * SLOT_SECONDS)
     busy = busy_slots(found.groupBy("search_id", "slot").agg(F.count(F.lit(1)).alias("n")))
     busy = (busy.join(searches.select("search_id", "since"), "search_id").withColumn("_one", F.lit(1)).join(F.broadcast(first), "_one")
             .where((F.col("since").isNull() | (start >= F.col("since"))) & (start >= F.col("_first") + F.expr("interval 24 hours"))))
-    told = found.join(moments(busy.select("search_id", "slot")), ["search_id", "slot"]).withColumn("_at", F.struct("search_id", "moment"))
+    told = materialize(found.join(moments(busy.select("search_id", "slot")), ["search_id", "slot"])
+                       .withColumn("_at", F.struct("search_id", "moment")))
     best = F.struct(-F.col("favorite_count"), id_number(F.col("id_str")), "id_str")
     facts = told.groupBy("_at").agg(
         F.timestamp_seconds(F.min("slot") * SLOT_SECONDS).alias("started_at"),

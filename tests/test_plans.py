@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from postpulse.operators import sentiment
+from postpulse.operators import digest, sentiment
 from postpulse.operators.topic_model import learn_topics
 from postpulse.plans import archive, graph, topics
 from postpulse.tables import read_table
@@ -53,6 +53,13 @@ def test_cooccurrence_shuffles_a_few_texts_of_each_keyword(spark):
     assert below and all("WindowGroupLimit" in line for line in below)
 
 
+def test_summaries_shuffle_keywords_without_their_texts(spark):
+    posts = read_table(spark, _folder(), "tweets").select(F.col("lang").alias("search_id"), "text")
+    exchanges = [line for line in _plan(digest.extractive_summary(posts)).splitlines() if "hashpartitioning" in line]
+    assert any("keyword#" in line for line in exchanges)
+    assert not any("keyword#" in line and "text#" in line for line in exchanges)
+
+
 def test_changelog_top_k_expands_only_leaders(spark):
     plan = _plan(archive.top_keyword_updates(spark, _folder()))
     assert "TakeOrderedAndProject" in plan

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from postpulse.operators.digest import BATCH_PROMPT
+from postpulse.operators.digest import BATCH_PROMPT, extractive_summary
 from postpulse.plans.timeline import topic_timeline
 from postpulse.plans.topics import digest_all_posts
 
@@ -34,6 +34,28 @@ def test_a_timeline_tells_surges_after_the_first_day(spark, tmp_path):
     assert all(r[7] and len(r[7]) <= 1000 for r in found)
 
 
+def test_a_timeline_keeps_one_fetch_of_each_post(spark, tmp_path):
+    at = lambda h: START + timedelta(hours=h)
+    row = lambda i, created, text, fetched, who="a": (i, f"{created}+00:00", text, (who, None), 1, 0, fetched)
+    # The first post turns out to be of hour 50 when fetched again, so the surge of hour 60 is within the first day.
+    rows = [row("0", at(0), "other", at(0)), row("0", at(50), "other", at(1))]
+    for hour in (60, 80):
+        for k in range(12):
+            # Of fetches made at one time the smaller text stays, and of equal ones any author's.
+            rows += [row(f"{hour}{k}", at(hour), text, at(90), who) for text, who in ((f"goal {k}", "b"), (f"goal {k}", "a"), ("nothing", "a"))]
+    rows += [row(f"90{k}", at(85), text, at(90)) for k in range(12) for text in (None, "late goal", "early")]
+    spark.createDataFrame(rows, TWEETS).write.parquet(f"{tmp_path}/tweets.parquet")
+    spark.createDataFrame([(1, "goal", 10, None)], "search_id long, query string, max_results int, since timestamp").write.parquet(f"{tmp_path}/searches.parquet")
+    found = [tuple(r)[2:7] for r in topic_timeline(spark, str(tmp_path)).collect()]
+    assert found == [(1, at(80), at(80) + timedelta(minutes=10), 12, "goal 0")]
+
+
+def test_summaries_weigh_each_keyword_of_a_text_once(spark):
+    texts = ["goal goal", "goal keeper", "goal keeper", None, "", "the"]
+    posts = spark.createDataFrame([(1, t) for t in texts] + [(None, "sun sea"), (2, None)], "search_id long, text string")
+    assert {tuple(r) for r in extractive_summary(posts).collect()} == {(1, "goal keeper | goal goal | the"), (None, "sun sea")}
+
+
 def test_digests_of_digests_until_one_prompt_is_left(spark, tmp_path):
     _tables(spark, str(tmp_path), [(timedelta(minutes=k), f"goal {k}", 0) for k in range(201)], [(1, "goal", 10, None), (2, "nothing", None, None)])
     before, after = BATCH_PROMPT
