rank_events_changelog: read and decode the lines of files once for all rankings

Symptom: the job read its files four times and decoded every line five times.
Evidence: with the 170,000 lines written to the files, the run read 850,000 rows; each of the three rankings, and each pass of the last one, decoded the JSON again, and all lines were shuffled twice to look for byte-order marks, which no file had.
Fix: the decoded posts are stored once and all rankings read them; lines are joined with the marked files only if there are any. rank_events_from_files, write_lines and stream_archive_lines share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1119 -> 558 s, shuffle 1.72 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.14 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 109 -> 105 MB; at 6 GB of input CPU 4410 -> 1977 s, shuffle 10.33 -> 8.01 GB, spill 0.00 -> 0.00 GB, read 24.76 -> 18.86 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1045 -> 649 s, shuffle 1.72 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.14 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 109 -> 105 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.operators import engagement, keywords, posts
 from postpulse.plans.archive import summary_sections
 from postpulse.sources import lines as line_io
-from postpulse.sources.storage import fresh_dir
+from postpulse.sources.storage import fresh_dir, materialize
 from postpulse.tables import read_table
 
 
@@ -63,14 +63,19 @@ def write_lines(lines: DataFrame, out_dir: str, max_lines_per_file: int = 1_000_
     return line_io.read_values(lines.sparkSession, out_dir)
 
 
-def _file_sections(spark: SparkSession, input_dir: str):
-    scanned = line_io.with_marks(line_io.scan_lines(spark, input_dir))
+def _file_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    return line_io.with_marks(line_io.scan_lines(spark, input_dir))
+
+
+def _file_sections(scanned: DataFrame):
     keep = ("path", "split_start", "seq_in_task")
-    parsed = posts.parse_posts(scanned, keep=keep)
+    # Every section reads the posts, the last one several times: the lines are read and decoded once.
+    parsed = materialize(posts.parse_posts(scanned, keep=keep).select(
+        *keep, "text", "location", "favorite_count", "screen_name", "retweet_count"))
     kw_counts = keywords.keyword_counts(keywords.keywords_of(posts.post_texts(parsed, keep=())))
     loc_counts = engagement.location_counts(posts.post_locations(parsed, keep=()))
     engaged = posts.post_engagement(parsed, keep=keep)
-    return scanned, kw_counts, loc_counts, engaged
+    return kw_counts, loc_counts, engaged
 
 
 def rank_events_from_files(
@@ -82,9 +87,10 @@ def rank_events_from_files(
     filter independently.  When ``output_dir`` is given, every raw line -
     bad ones included - is archived there first.
     """
-    scanned, kw_counts, loc_counts, engaged = _file_sections(spark, input_dir)
+    scanned = _file_lines(spark, input_dir)
     if output_dir:
         line_io.write_lines(scanned, output_dir)
+    kw_counts, loc_counts, engaged = _file_sections(scanned)
     best = engagement.best_per_text(engaged, line_io.line_order())
     return summary_sections(
         keywords.top_keywords(kw_counts, k), engagement.top_locations(loc_counts, k), engagement.top_posts(best, k)
@@ -97,7 +103,7 @@ def rank_events_changelog(spark: SparkSession, input_dir: str, k: int = 6) -> Da
     Each section holds the ``k`` largest running values of its changelog,
     so keys and whole rows may repeat.  Lines are replayed in file order.
     """
-    _, kw_counts, loc_counts, engaged = _file_sections(spark, input_dir)
+    kw_counts, loc_counts, engaged = _file_sections(_file_lines(spark, input_dir))
     return summary_sections(
         keywords.top_keyword_updates(kw_counts, k),
         engagement.top_location_updates(loc_counts, k),

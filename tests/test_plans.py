@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from postpulse.operators import digest, sentiment
 from postpulse.operators.topic_model import learn_topics
-from postpulse.plans import archive, graph, topics
+from postpulse.plans import archive, files, graph, topics
+from postpulse.sources import lines
 from postpulse.tables import read_table
 
 
@@ -60,6 +61,23 @@ def test_summaries_shuffle_keywords_without_their_texts(spark):
     assert not any("keyword#" in line and "text#" in line for line in exchanges)
 
 
+def test_file_rankings_decode_lines_once(spark, tmp_path):
+    (tmp_path / "posts.jsonl").write_text('{"text":"goal","user":{"location":"Oslo"}}\nno post\n')
+    (tmp_path / "empty.jsonl").write_text("")
+    for ranked in (files.rank_events_changelog, files.rank_events_from_files):
+        rankings = ranked(spark, str(tmp_path))
+        assert "FileScan text" not in _plan(rankings)
+        assert {(r.section, r["rank"], r.item, r.score) for r in rankings.collect()} == {
+            ("keywords", 1, "goal", 1), ("locations", 1, "Oslo", 1), ("posts", 1, "goal", 0)}
+
+
+def test_lines_of_files_without_marks_need_no_shuffle(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    assert "Exchange" not in _plan(lines.read_values(spark, str(tmp_path)))
+    (tmp_path / "b.txt").write_text("\ufeffthree\n", encoding="utf-8")
+    assert {r.value for r in lines.read_values(spark, str(tmp_path)).collect()} == {"one", "two", "\ufeffthree"}
+
+
 def test_changelog_top_k_expands_only_leaders(spark):
     plan = _plan(archive.top_keyword_updates(spark, _folder()))
     assert "TakeOrderedAndProject" in plan
